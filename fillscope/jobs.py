@@ -241,7 +241,8 @@ def probe_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     probes = probe_times(spark, tables_dir).withColumnRenamed("venue", "primary_mic")
     quotes = quality.keyed_quotes(_marketdata(spark, tables_dir), _refdata(spark, tables_dir))
     timed = seconds.with_second(quotes, "event_timestamp")
-    return timed.join(probes, ["isin", "primary_mic", "time"], "left_semi")
+    kept = timed.join(probes, ["isin", "primary_mic", "time"], "left_semi")
+    return kept.select(*timed.columns)
 
 
 def _context(spark: SparkSession, tables_dir: str, neighbours: str) -> DataFrame:

@@ -55,13 +55,13 @@ def coverage_counts(traded: DataFrame, quoted: DataFrame) -> DataFrame:
 
 def quoted_trades(trades: DataFrame, quoted: DataFrame) -> DataFrame:
     """Fills whose non-null ``(isin, venue)`` has a quote at any time."""
-    return trades.join(quoted, list(KEY), "left_semi")
+    return trades.join(quoted, list(KEY), "left_semi").select(*trades.columns)
 
 
 def uncovered_trades(trades: DataFrame, quoted: DataFrame) -> DataFrame:
     """Fills with a null key part or a key that has no quote; the complement of
     :func:`quoted_trades`."""
-    return trades.join(quoted, list(KEY), "left_anti")
+    return trades.join(quoted, list(KEY), "left_anti").select(*trades.columns)
 
 
 def coverage_by_venue(trades: DataFrame, quoted: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def coverage_by_venue(trades: DataFrame, quoted: DataFrame) -> DataFrame:
 def traded_quotes(keyed_quotes: DataFrame, traded: DataFrame) -> DataFrame:
     """Quote updates whose ``(isin, primary_mic)`` was traded."""
     keys = traded.select("isin", F.col("venue").alias("primary_mic"))
-    return keyed_quotes.join(keys, ["isin", "primary_mic"], "left_semi")
+    kept = keyed_quotes.join(keys, ["isin", "primary_mic"], "left_semi")
+    return kept.select(*keyed_quotes.columns)
 
 
 # DuckDB SQL stating what the coverage queries return.
