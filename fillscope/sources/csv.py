@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 
+_READ_NULL_MARKER = "\u0000"
+
 _SHARED_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "nullValue": "",
     "dateFormat": DATE_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -36,7 +37,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Each task writes its own part file, so the write is as parallel as the data.
     """
-    df.write.mode("overwrite").options(**_SHARED_OPTIONS, emptyValue='""', lineSep="\n").csv(path)
+    df.write.mode("overwrite").options(
+        **_SHARED_OPTIONS, nullValue="", emptyValue='""', lineSep="\n"
+    ).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -44,9 +47,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Records may span lines (quoted line breaks), so each part file is read by one
     task; the writer produces one part per task, which keeps the read parallel.
+
+    The parser hands an unquoted empty field over as the null marker and a quoted
+    one (``""``) as the empty string. The marker is a lone NUL character rather
+    than the empty string, so that ``""`` comes back as an empty string, not null.
     """
     return (
         spark.read.schema(schema)
-        .options(**_SHARED_OPTIONS, multiLine="true", mode="FAILFAST")
+        .options(**_SHARED_OPTIONS, nullValue=_READ_NULL_MARKER, multiLine="true", mode="FAILFAST")
         .csv(path)
     )

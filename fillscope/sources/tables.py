@@ -11,6 +11,7 @@ import os
 from collections import Counter
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 EXECUTIONS = "executions"
@@ -61,8 +62,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored Parquet table whole, with every column name lower-cased."""
-    return lowercase_columns(spark.read.parquet(path))
+    """Read a stored Parquet table whole, with every column name lower-cased.
+
+    Fails with ``ValueError`` when two stored names differ only in case: Spark's
+    case-insensitive reader refuses such a file, and a case-sensitive session would
+    otherwise hand both columns to :func:`lowercase_columns`.
+    """
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as err:
+        if "COLUMN_ALREADY_EXISTS" in str(err) or "AMBIGUOUS" in str(err):
+            raise ValueError(f"column names collide after lower-casing in {path}") from err
+        raise
+    return lowercase_columns(df)
 
 
 def read_named_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
