@@ -245,20 +245,25 @@ def probe_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select(*timed.columns)
 
 
-def _context(spark: SparkSession, tables_dir: str, neighbours: str) -> DataFrame:
+def quote_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained quote seconds near continuous fills, with positional neighbours.
+
+    Seconds of all continuous fills serve as probes: a key without quotes retains
+    nothing, so only covered keys appear.
+    """
     best = _best_quotes(spark, tables_dir)
     trades = quality.timed_trades(_executions(spark, tables_dir))
-    covered = coverage.quoted_trades(trades, seconds.quoted_keys(best))
-    ctx = context.quote_context(best, seconds.trade_seconds(covered), neighbours)
+    ctx = context.positional_context(best, seconds.trade_seconds(trades))
     return ctx.select(*context.CONTEXT_COLUMNS)
 
 
-def quote_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _context(spark, tables_dir, "positional")
-
-
 def quote_context_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _context(spark, tables_dir, "exact")
+    """Every second of a covered continuous fill, with exact neighbour seconds."""
+    best = _best_quotes(spark, tables_dir)
+    trades = quality.timed_trades(_executions(spark, tables_dir))
+    covered = coverage.quoted_trades(trades, seconds.quoted_keys(best))
+    ctx = context.exact_context(best, seconds.trade_seconds(covered))
+    return ctx.select(*context.CONTEXT_COLUMNS)
 
 
 # Scoring -----------------------------------------------------------------------------

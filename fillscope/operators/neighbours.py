@@ -1,12 +1,19 @@
 """Previous and next row of the same key, without one task per key.
 
 A plain ``lag``/``lead`` window partitioned by instrument puts every second of the
-busiest instrument into one task. Here rows are windowed per key *and* time
-segment (an hour by default), so a hot instrument spreads over as many tasks as it
-has segments. The first and last row of each segment then take their missing
-neighbour from the nearest non-empty segment of the same key, found by a second,
-small window over one summary row per key and segment. The result equals the
-unsegmented window: a neighbour may lie any distance away, across days.
+busiest instrument into one task. Here the rows of a key are cut into time
+segments (an hour by default) and windowed in two passes, one chain with no join:
+
+1. per key and segment: ``lag``/``lead`` are right for every row except the first
+   and last row of each segment;
+2. per key, over only those boundary rows (at most two per segment), ordered by
+   time: the row before a segment's first row is the last row of the previous
+   non-empty segment, and the row after its last row is the first row of the next
+   one. Interior rows sit in their own segment's partition in this pass.
+
+So no task holds more than one segment of one key, or the boundary rows of one key
+(two per segment, bounded by the time span, not by the row count). The result
+equals the unsegmented window: a neighbour may lie any distance away, across days.
 """
 
 from __future__ import annotations
@@ -37,48 +44,37 @@ def adjacent_values(
     neighbour whose own values are null still counts as the neighbour.
     """
     keys, values = list(keys), list(values)
-    seg = "_segment"
-    marked = df.withColumn(seg, F.floor(epoch_second(order) / F.lit(segment_seconds)))
+    segment = F.floor(epoch_second(order) / F.lit(segment_seconds))
+    marked = df.withColumn("_segment", segment)
 
-    inside = Window.partitionBy(*keys, seg).orderBy(order)
-    windowed = marked.select(
+    inside = Window.partitionBy(*keys, "_segment").orderBy(order)
+    first = F.lag(order).over(inside).isNull()
+    last = F.lead(order).over(inside).isNull()
+    pass_one = marked.select(
         *marked.columns,
-        F.lag(order).over(inside).alias("_prev_order"),
-        F.lead(order).over(inside).alias("_next_order"),
+        first.alias("_first"),
+        last.alias("_last"),
         *(F.lag(v).over(inside).alias(f"_prev_{i}") for i, v in enumerate(values)),
         *(F.lead(v).over(inside).alias(f"_next_{i}") for i, v in enumerate(values)),
     )
 
-    # One row per key and segment: the values of its first and last row. min_by and
-    # max_by combine per task before the shuffle.
-    row = F.struct(*(F.col(v).alias(f"v{i}") for i, v in enumerate(values)))
-    edges = marked.groupBy(*keys, seg).agg(
-        F.min_by(row, F.col(order)).alias("_first"),
-        F.max_by(row, F.col(order)).alias("_last"),
-    )
-    across = Window.partitionBy(*keys).orderBy(seg)
-    edges = edges.select(
-        *keys,
-        seg,
-        F.lag("_last").over(across).alias("_before"),
-        F.lead("_first").over(across).alias("_after"),
-    )
-
-    joined = windowed.join(edges, [*keys, seg])
-    first_in_segment = F.col("_prev_order").isNull()
-    last_in_segment = F.col("_next_order").isNull()
-    return joined.select(
+    boundary = F.col("_first") | F.col("_last")
+    # Boundary rows of a key share one partition (segment null); interior rows stay
+    # in their segment's partition and ignore this pass.
+    group = F.when(boundary, F.lit(None)).otherwise(F.col("_segment"))
+    across = Window.partitionBy(*keys, boundary, group).orderBy(order)
+    return pass_one.select(
         *df.columns,
         *(
-            F.when(first_in_segment, F.col(f"_before.v{i}"))
+            F.when(F.col("_first"), F.lag(v).over(across))
             .otherwise(F.col(f"_prev_{i}"))
             .alias(name)
-            for i, name in enumerate(prev_names)
+            for i, (v, name) in enumerate(zip(values, prev_names))
         ),
         *(
-            F.when(last_in_segment, F.col(f"_after.v{i}"))
+            F.when(F.col("_last"), F.lead(v).over(across))
             .otherwise(F.col(f"_next_{i}"))
             .alias(name)
-            for i, name in enumerate(next_names)
+            for i, (v, name) in enumerate(zip(values, next_names))
         ),
     )

@@ -131,7 +131,10 @@ def score_trades(
     """
     check_time_types(trades, seconds)
     covered = quoted_trades(trades, quoted_keys(seconds))
-    ctx = quote_context(seconds, trade_seconds(covered), neighbours, segment_seconds)
+    # The context is built from the seconds of all continuous fills, not only the
+    # covered ones: a key without quotes retains no second and matches no fill, so
+    # the report is the same, and the plan needs the quoted key set only once.
+    ctx = quote_context(seconds, trade_seconds(trades), neighbours, segment_seconds)
     wall = as_wall_clock(trades.schema["tradetime"].dataType, "tradetime")
     fills = attach_listing(covered, refdata).select(
         *base_columns,
