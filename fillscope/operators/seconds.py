@@ -84,37 +84,6 @@ def within_probes(seconds: DataFrame, probes: DataFrame) -> DataFrame:
     return seconds.join(probes, list(KEY_TIME), "left_semi")
 
 
-def lookup_second(
-    seconds_of_trades: DataFrame,
-    seconds: DataFrame,
-    offset: int,
-    bid_name: str,
-    ask_name: str,
-    found_name: str | None = None,
-) -> DataFrame:
-    """Left-join each trade second to the best quotes ``offset`` seconds away.
-
-    The quote side joins on its own ``(isin, venue, time)`` columns, so it keeps the
-    partitioning of the aggregation and only the (smaller) trade seconds move.
-    """
-    probe = seconds_of_trades.withColumn("_probe", shift_seconds("time", offset))
-    extra = [F.lit(True).alias(found_name)] if found_name else []
-    quotes = seconds.select(
-        F.col("isin").alias("_q_isin"),
-        F.col("venue").alias("_q_venue"),
-        F.col("time").alias("_q_time"),
-        F.col("best_bid").alias(bid_name),
-        F.col("best_ask").alias(ask_name),
-        *extra,
-    )
-    cond = (
-        (probe["isin"] == quotes["_q_isin"])
-        & (probe["venue"] == quotes["_q_venue"])
-        & (probe["_probe"] == quotes["_q_time"])
-    )
-    return probe.join(quotes, cond, "left").drop("_probe", "_q_isin", "_q_venue", "_q_time")
-
-
 # DuckDB SQL stating what the per-second queries return, over views named after the
 # tables; tests compare the Spark plans with it.
 

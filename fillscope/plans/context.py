@@ -16,16 +16,15 @@ Two neighbour modes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions import mid_price
+from fillscope.functions import mid_price, shift_seconds
 from fillscope.operators.neighbours import DEFAULT_SEGMENT_SECONDS, adjacent_values
 from fillscope.operators.seconds import (
     KEY,
     QUOTE_CTES,
     SECONDS_CTES,
-    lookup_second,
     probe_seconds,
     sql_with,
     within_probes,
@@ -102,10 +101,54 @@ def positional_context(
 
 def exact_context(seconds: DataFrame, seconds_of_trades: DataFrame) -> DataFrame:
     """One row per trade second: the best quotes of that second and of exactly one
-    second before and after, each null when that second has no quote."""
-    ctx = lookup_second(seconds_of_trades, seconds, 0, "best_bid", "best_ask", QUOTED_FLAG)
-    ctx = lookup_second(ctx, seconds, -1, "best_bid_min_1s", "best_ask_min_1s")
-    ctx = lookup_second(ctx, seconds, 1, "best_bid_1s", "best_ask_1s")
+    second before and after, each null when that second has no quote.
+
+    Each trade second becomes three probes (offsets -1, 0, +1) that meet the
+    per-second quotes in a single join, keyed on the quotes' own ``(isin, venue,
+    time)`` so the quote side keeps its partitioning; the three matches are folded
+    back into one row per trade second. The quote table is read once.
+    """
+    probes = seconds_of_trades.select(
+        *KEY,
+        "time",
+        F.explode(
+            F.array(
+                *(
+                    F.struct(F.lit(n).alias("offset"), shift_seconds("time", n).alias("probe"))
+                    for n in (-1, 0, 1)
+                )
+            )
+        ).alias("_p"),
+    ).select(*KEY, "time", "_p.offset", "_p.probe")
+    quotes = seconds.select(
+        F.col("isin").alias("_q_isin"),
+        F.col("venue").alias("_q_venue"),
+        F.col("time").alias("_q_time"),
+        F.col("best_bid").alias("_q_bid"),
+        F.col("best_ask").alias("_q_ask"),
+    )
+    cond = (
+        (probes["isin"] == quotes["_q_isin"])
+        & (probes["venue"] == quotes["_q_venue"])
+        & (probes["probe"] == quotes["_q_time"])
+    )
+    matched = probes.join(quotes, cond, "left")
+
+    def at(offset: int, column: str) -> Column:
+        # At most one quote row matches each probe, so max just picks it.
+        return F.max(F.when(F.col("offset") == offset, F.col(column)))
+
+    ctx = matched.groupBy(*KEY, "time").agg(
+        at(0, "_q_bid").alias("best_bid"),
+        at(0, "_q_ask").alias("best_ask"),
+        at(-1, "_q_bid").alias("best_bid_min_1s"),
+        at(1, "_q_bid").alias("best_bid_1s"),
+        at(-1, "_q_ask").alias("best_ask_min_1s"),
+        at(1, "_q_ask").alias("best_ask_1s"),
+        F.max(
+            F.when((F.col("offset") == 0) & F.col("_q_time").isNotNull(), F.lit(True))
+        ).alias(QUOTED_FLAG),
+    )
     return _with_mids(ctx)
 
 
