@@ -233,7 +233,7 @@ def distinct_trade_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def probe_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     covered = _covered_trades(spark, tables_dir)
-    return seconds.probe_seconds(seconds.trade_seconds(covered))
+    return seconds.probe_seconds(seconds.trade_second_rows(covered))
 
 
 def probe_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def quote_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     best = _best_quotes(spark, tables_dir)
     trades = quality.timed_trades(_executions(spark, tables_dir))
-    ctx = context.positional_context(best, seconds.trade_seconds(trades))
+    ctx = context.positional_context(best, seconds.trade_second_rows(trades))
     return ctx.select(*context.CONTEXT_COLUMNS)
 
 
@@ -262,7 +262,7 @@ def quote_context_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = _best_quotes(spark, tables_dir)
     trades = quality.timed_trades(_executions(spark, tables_dir))
     covered = coverage.quoted_trades(trades, seconds.quoted_keys(best))
-    ctx = context.exact_context(best, seconds.trade_seconds(covered))
+    ctx = context.exact_context(best, seconds.trade_second_rows(covered))
     return ctx.select(*context.CONTEXT_COLUMNS)
 
 

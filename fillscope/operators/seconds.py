@@ -59,19 +59,28 @@ def quoted_keys(seconds: DataFrame) -> DataFrame:
     return seconds.select(*KEY).distinct()
 
 
+def trade_second_rows(trades: DataFrame) -> DataFrame:
+    """``(isin, venue, time)`` of every fill with all three set, repeats kept.
+
+    Consumers that make their own result distinct take this instead of
+    :func:`trade_seconds`, which saves a shuffle.
+    """
+    return trades.where(
+        F.col("isin").isNotNull() & F.col("venue").isNotNull() & F.col("time").isNotNull()
+    ).select(*KEY_TIME)
+
+
 def trade_seconds(trades: DataFrame) -> DataFrame:
     """Distinct ``(isin, venue, time)`` of fills that carry a ``time`` column."""
-    return (
-        trades.where(
-            F.col("isin").isNotNull() & F.col("venue").isNotNull() & F.col("time").isNotNull()
-        )
-        .select(*KEY_TIME)
-        .distinct()
-    )
+    return trade_second_rows(trades).distinct()
 
 
 def probe_seconds(seconds_of_trades: DataFrame) -> DataFrame:
-    """Each trade second with the seconds just before and after, without repeats."""
+    """Each trade second with the seconds just before and after, without repeats.
+
+    ``seconds_of_trades`` may repeat a second; the one distinct at the end (partial
+    aggregation first, so repeats combine map-side) covers both kinds of repeat.
+    """
     offsets = F.array(*(shift_seconds("time", n) for n in (-1, 0, 1)))
     return (
         seconds_of_trades.select(*KEY, F.explode(offsets).alias("time"))

@@ -107,8 +107,9 @@ def exact_context(seconds: DataFrame, seconds_of_trades: DataFrame) -> DataFrame
     per-second quotes in a single join, keyed on the quotes' own ``(isin, venue,
     time)`` so the quote side keeps its partitioning; the three matches are folded
     back into one row per trade second. The quote table is read once.
+    ``seconds_of_trades`` may repeat a second.
     """
-    probes = seconds_of_trades.select(
+    probes = seconds_of_trades.select(*KEY, "time").distinct().select(
         *KEY,
         "time",
         F.explode(
@@ -158,7 +159,11 @@ def quote_context(
     neighbours: str = "positional",
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
 ) -> DataFrame:
-    """Quote context in the chosen neighbour mode, plus the internal quoted flag."""
+    """Quote context in the chosen neighbour mode, plus the internal quoted flag.
+
+    ``seconds_of_trades`` holds ``(isin, venue, time)`` of trades and may repeat a
+    second (see :func:`fillscope.operators.seconds.trade_second_rows`).
+    """
     if neighbours == "positional":
         return positional_context(seconds, seconds_of_trades, segment_seconds)
     if neighbours == "exact":

@@ -31,7 +31,7 @@ from fillscope.operators.seconds import (
     quote_seconds,
     sql_with,
     quoted_keys,
-    trade_seconds,
+    trade_second_rows,
     with_second,
 )
 from fillscope.operators.validation import in_market_state, in_phase, require_same_type
@@ -134,7 +134,7 @@ def score_trades(
     # The context is built from the seconds of all continuous fills, not only the
     # covered ones: a key without quotes retains no second and matches no fill, so
     # the report is the same, and the plan needs the quoted key set only once.
-    ctx = quote_context(seconds, trade_seconds(trades), neighbours, segment_seconds)
+    ctx = quote_context(seconds, trade_second_rows(trades), neighbours, segment_seconds)
     wall = as_wall_clock(trades.schema["tradetime"].dataType, "tradetime")
     fills = attach_listing(covered, refdata).select(
         *base_columns,
