@@ -303,6 +303,11 @@ def report_rows_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.report_rows_per_key(*_diagnostic_inputs(spark, tables_dir))
 
 
+def report_by_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing and day: report rows and rows without a quote in their own second."""
+    return diagnostics.report_by_listing(*_diagnostic_inputs(spark, tables_dir))
+
+
 def venue_slippage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per venue and day: report rows, scored rows, fills at or better than mid, mean slippage."""
     return diagnostics.venue_slippage_summary(*_diagnostic_inputs(spark, tables_dir))
