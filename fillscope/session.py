@@ -15,14 +15,11 @@ from pyspark.sql import SparkSession
 
 # Settings we run the jobs with. Adaptive execution re-plans joins from real sizes
 # (turning joins against small key sets into broadcast joins) and splits skewed
-# shuffle partitions; RocksDB keeps streaming state off the JVM heap.
+# shuffle partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -8,10 +8,11 @@ processes everything present, then returns the final result as a batch
 ``DataFrame`` read from what it landed.
 
 Rows may arrive in any order and any time late, and none may be dropped, so no
-event-time watermark bounds the state. Aggregates keep exactly the groups the
-result needs (venue and day; trade id; instrument and second). Scores that depend
-on quotes which may still arrive are computed from the landed fills and the landed
-per-second quotes whenever the job runs, so they are revised until input ends.
+event-time watermark is used and no state store grows with history: each
+micro-batch lands its own partial aggregate (venue and day; trade id; instrument
+and second), and reading merges the partials. Scores that depend on quotes which
+may still arrive are computed from the landed fills and the landed per-second
+quotes whenever the job runs, so they are revised until input ends.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 
 from fillscope.functions import as_wall_clock, calendar_date
 from fillscope.plans.quality import keyed_quotes, score_own_second, score_trades, timed_trades
-from fillscope.operators.seconds import quote_seconds
+from fillscope.operators.seconds import KEY_TIME, quote_seconds
 from fillscope.session import run_dir
 from fillscope.sources.tables import EXECUTIONS, MARKETDATA, REFDATA, read_named_table, table_path
 from fillscope.streaming.landing import (
+    land_batch_aggregates,
     land_rows,
-    land_updates,
-    read_latest,
+    read_batch_aggregates,
     read_rows,
     stream_source,
 )
@@ -51,15 +52,21 @@ def venue_activity_stream(
     work = _work_dir(spark, work_dir, "venue_activity_stream")
     fills = _fills(spark, tables_dir, max_files_per_trigger)
     date = calendar_date(as_wall_clock(fills.schema["tradetime"].dataType, "tradetime"))
-    counts = (
+    dated = (
         fills.where(F.col("venue").isNotNull())
         .select("venue", date.alias("date"), "trade_id")
         .where(F.col("date").isNotNull())
-        .groupBy("venue", "date")
-        .agg(F.count("trade_id").alias("num_trades"))
     )
-    land_updates(counts, f"{work}/venue_activity", f"{work}/checkpoints/venue_activity", "venue_activity")
-    return read_latest(spark, f"{work}/venue_activity", ["venue", "date"]).orderBy("venue", "date")
+
+    def count_per_venue_day(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("venue", "date").agg(F.count("trade_id").alias("num_trades"))
+
+    out = f"{work}/venue_activity"
+    land_batch_aggregates(
+        dated, count_per_venue_day, out, f"{work}/checkpoints/venue_activity", "venue_activity"
+    )
+    merged = read_batch_aggregates(spark, out).groupBy("venue", "date")
+    return merged.agg(F.sum("num_trades").alias("num_trades")).orderBy("venue", "date")
 
 
 def duplicate_trade_ids_stream(
@@ -70,29 +77,44 @@ def duplicate_trade_ids_stream(
 ) -> DataFrame:
     """Trade ids seen in more than one fill so far, however far apart they arrive."""
     work = _work_dir(spark, work_dir, "duplicate_trade_ids_stream")
-    fills = _fills(spark, tables_dir, max_files_per_trigger)
-    repeats = (
-        fills.groupBy("trade_id")
-        .agg(F.count(F.lit(1)).alias("num_rows"))
-        .where(F.col("num_rows") > 1)
+    fills = _fills(spark, tables_dir, max_files_per_trigger).select("trade_id")
+
+    def count_per_id(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("trade_id").agg(F.count(F.lit(1)).alias("num_rows"))
+
+    out = f"{work}/trade_id_counts"
+    land_batch_aggregates(
+        fills, count_per_id, out, f"{work}/checkpoints/trade_id_counts", "trade_id_counts"
     )
-    land_updates(repeats, f"{work}/repeats", f"{work}/checkpoints/repeats", "repeated_trade_ids")
-    return read_latest(spark, f"{work}/repeats", ["trade_id"])
+    merged = read_batch_aggregates(spark, out).groupBy("trade_id")
+    totals = merged.agg(F.sum("num_rows").alias("num_rows"))
+    return totals.where(F.col("num_rows") > 1)
 
 
 def land_quote_seconds(
     spark: SparkSession, tables_dir: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Maintain per-second best quotes from the quote stream; return their current state.
+    """Land per-second best quotes from the quote stream; return their current value.
 
-    The stream is joined to the (fixed) reference data for its ISIN and reduced to
-    one group per instrument, market and second in the state store.
+    Each micro-batch joins its quotes to the (fixed) reference data for their ISIN
+    and reduces them to one row per instrument, market and second; reading takes the
+    maximum bid and minimum ask over the batches.
     """
     quotes = stream_source(spark, table_path(tables_dir, MARKETDATA), max_files_per_trigger)
     refdata = read_named_table(spark, tables_dir, REFDATA)
-    best = quote_seconds(keyed_quotes(quotes, refdata))
-    land_updates(best, f"{work}/quote_seconds", f"{work}/checkpoints/quote_seconds", "quote_seconds")
-    return read_latest(spark, f"{work}/quote_seconds", ["isin", "venue", "time"])
+
+    def best_per_second(batch: DataFrame) -> DataFrame:
+        return quote_seconds(keyed_quotes(batch, refdata))
+
+    out = f"{work}/quote_seconds"
+    land_batch_aggregates(
+        quotes, best_per_second, out, f"{work}/checkpoints/quote_seconds", "quote_seconds"
+    )
+    return (
+        read_batch_aggregates(spark, out)
+        .groupBy(*KEY_TIME)
+        .agg(F.max("best_bid").alias("best_bid"), F.min("best_ask").alias("best_ask"))
+    )
 
 
 def land_trades(

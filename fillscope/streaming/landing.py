@@ -2,13 +2,16 @@
 
 No input row may be dropped for lateness: a quote or fill can arrive any time
 after rows with later timestamps. An event-time watermark would drop such rows, so
-none is used. Instead:
-
-* aggregations keep their groups in Spark's state store (checkpointed with the
-  source offsets) and emit, in ``update`` mode, the groups each micro-batch
-  changed; :func:`land_updates` writes those to ``<out>/batch_id=<n>``, replacing
-  that folder if a batch is re-run after a failure, so a restarted query never
-  counts a row twice. :func:`read_latest` keeps the newest row per key;
+none is used, and no state store is kept either (it would have to hold every group
+ever seen, growing with all history). Instead:
+
+* every aggregate the jobs keep combines associatively (count, max, min), so each
+  micro-batch aggregates only its own rows and :func:`land_batch_aggregates` writes
+  that partial result to ``<out>/batch_id=<n>``, replacing the folder if the batch
+  is re-run after a failure (a re-run batch reads the same logged offsets), so a
+  restarted query never counts a row twice. Readers merge the partials with the
+  same aggregate (sum of counts, max of maxima, min of minima); a late row simply
+  lands in a later batch and joins its group when read;
 * row streams go through Spark's file sink (:func:`land_rows`), which commits each
   batch's files in a log, so readers never see a half-written or repeated batch.
 
@@ -20,10 +23,10 @@ folders it resumes from the last committed batch.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fillscope.sources.tables import lowercase_columns
 
@@ -52,21 +55,29 @@ def stream_source(
     return lowercase_columns(stream)
 
 
-def land_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str, name: str) -> None:
-    """Run an ``update``-mode aggregation to completion, landing each batch's changes."""
-    empty_schema = StructType([*updates.schema.fields, StructField(BATCH_ID, IntegerType())])
-    spark = updates.sparkSession
+def land_batch_aggregates(
+    rows: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    checkpoint_dir: str,
+    name: str,
+) -> None:
+    """Run a row stream to completion, landing ``aggregate`` of each micro-batch.
+
+    ``aggregate`` must be a grouped aggregation whose results merge by aggregating
+    again; the batch is aggregated with partial combining map-side like any batch job.
+    """
+    spark = rows.sparkSession
     # A committed empty batch -1 lets readers load the folder before any data lands.
-    spark.createDataFrame([], empty_schema).drop(BATCH_ID).write.mode("overwrite").parquet(
+    spark.createDataFrame([], aggregate(rows).schema).write.mode("overwrite").parquet(
         f"{out_dir}/{BATCH_ID}=-1"
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_ID}={batch_id}")
+        aggregate(batch).write.mode("overwrite").parquet(f"{out_dir}/{BATCH_ID}={batch_id}")
 
     query = (
-        updates.writeStream.queryName(name)
-        .outputMode("update")
+        rows.writeStream.queryName(name)
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -75,13 +86,10 @@ def land_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str, name: st
     query.awaitTermination()
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest landed row of each key (the aggregate's final value)."""
-    landed = spark.read.parquet(out_dir)
-    values = [c for c in landed.columns if c not in keys and c != BATCH_ID]
-    # max_by combines per task before the shuffle, so each task sends one row per key.
-    newest = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_newest")
-    return landed.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+def read_batch_aggregates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The partial aggregates landed by :func:`land_batch_aggregates`, one row per batch
+    and group; the caller merges them."""
+    return spark.read.parquet(out_dir).drop(BATCH_ID)
 
 
 def land_rows(rows: DataFrame, out_dir: str, checkpoint_dir: str, name: str) -> None:
