@@ -14,7 +14,10 @@ from fillscope.functions.timing import (
     as_wall_clock,
     calendar_date,
     epoch_second,
+    nanos_to_wall_clock,
+    round_nanos_to_second,
     round_to_second,
+    rounded_second,
     shift_seconds,
 )
 
@@ -28,7 +31,10 @@ __all__ = [
     "instrument_key",
     "mid_price",
     "missing_if_nan",
+    "nanos_to_wall_clock",
+    "round_nanos_to_second",
     "round_to_second",
+    "rounded_second",
     "shift_seconds",
     "spread_capture",
     "trade_side",

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SECONDS_PER_DAY = 86_400
+NANOS_PER_SECOND = 1_000_000_000
+NANOS_PER_MICRO = 1_000
+HALF_SECOND_NANOS = NANOS_PER_SECOND // 2
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,14 +60,65 @@ def epoch_second(c: Column | str) -> Column:
     )
 
 
+def _floor_div(c: Column, n: int) -> Column:
+    """Exact floor division of a long by a positive constant (``div`` truncates)."""
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
+
+
+def _from_epoch(seconds: Column, micros: Column | None = None) -> Column:
+    """Wall-clock timestamp ``seconds`` (+ ``micros``) after 1970-01-01, without a zone."""
+    secs = F.pmod(seconds, F.lit(SECONDS_PER_DAY)).cast("decimal(18,6)")
+    if micros is not None:
+        secs = secs + (micros.cast("decimal(18,6)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
+        days=_floor_div(seconds, SECONDS_PER_DAY).cast("int"), secs=secs
+    )
+
+
+def nanos_to_wall_clock(c: Column | str) -> Column:
+    """Epoch nanoseconds (as Spark reads INT64 nanosecond Parquet timestamps with
+    ``spark.sql.legacy.parquet.nanosAsLong``) as a ``timestamp_ntz``, cut to the
+    microsecond toward the past, so the calendar date is the nanosecond value's date."""
+    c = _col(c)
+    seconds = _floor_div(c, NANOS_PER_SECOND)
+    micros = F.call_function("div", F.pmod(c, F.lit(NANOS_PER_SECOND)), F.lit(NANOS_PER_MICRO))
+    return _from_epoch(seconds, micros)
+
+
+def round_nanos_to_second(c: Column | str) -> Column:
+    """Round epoch nanoseconds to the nearest second, exact halves to the even second.
+
+    Works on the full nanosecond value in integer arithmetic, so ``:02.500000001``
+    rounds up; narrowing to microseconds first would turn it into a tie.
+    """
+    c = _col(c)
+    seconds = _floor_div(c, NANOS_PER_SECOND)
+    rest = F.pmod(c, F.lit(NANOS_PER_SECOND))
+    up = (rest > HALF_SECOND_NANOS) | (
+        (rest == HALF_SECOND_NANOS) & (F.pmod(seconds, F.lit(2)) == 1)
+    )
+    return _from_epoch(seconds + F.when(up, F.lit(1)).otherwise(F.lit(0)))
+
+
 def as_wall_clock(df_type: T.DataType, c: Column | str) -> Column:
     """Coerce a time column to ``timestamp_ntz``.
 
     Text is parsed as offset-free ISO-8601 (a bad value fails the query under ANSI
-    mode); a ``timestamp_ntz`` passes through; any other timestamp type is kept as it
-    is, so that a later type check can reject a mix of zoned and wall-clock times.
+    mode); a long is read as epoch nanoseconds (:func:`nanos_to_wall_clock`); a
+    ``timestamp_ntz`` passes through; any other timestamp type is kept as it is, so
+    that a later type check can reject a mix of zoned and wall-clock times.
     """
     c = _col(c)
     if isinstance(df_type, T.StringType):
         return F.to_timestamp_ntz(c)
+    if isinstance(df_type, T.LongType):
+        return nanos_to_wall_clock(c)
     return c
+
+
+def rounded_second(df_type: T.DataType, c: Column | str) -> Column:
+    """The second a time column rounds to, as ``timestamp_ntz`` (see :func:`as_wall_clock`
+    for the accepted types); epoch nanoseconds are rounded before any narrowing."""
+    if isinstance(df_type, T.LongType):
+        return round_nanos_to_second(c)
+    return round_to_second(as_wall_clock(df_type, c))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions import as_wall_clock, missing_if_nan, round_to_second, shift_seconds
+from fillscope.functions import missing_if_nan, rounded_second, shift_seconds
 
 KEY = ("isin", "venue")
 KEY_TIME = ("isin", "venue", "time")
@@ -25,8 +25,7 @@ def with_second(df: DataFrame, column: str, name: str = "time") -> DataFrame:
     """
     if name in df.columns:
         raise ValueError(f"input already has a column named {name!r}")
-    wall = as_wall_clock(df.schema[column].dataType, column)
-    return df.withColumn(name, round_to_second(wall))
+    return df.withColumn(name, rounded_second(df.schema[column].dataType, column))
 
 
 def quote_seconds(keyed_quotes: DataFrame) -> DataFrame:
@@ -43,9 +42,9 @@ def quote_seconds(keyed_quotes: DataFrame) -> DataFrame:
     ).select(
         "isin",
         F.col("primary_mic").alias("venue"),
-        round_to_second(
-            as_wall_clock(keyed_quotes.schema["event_timestamp"].dataType, "event_timestamp")
-        ).alias("time"),
+        rounded_second(keyed_quotes.schema["event_timestamp"].dataType, "event_timestamp").alias(
+            "time"
+        ),
         missing_if_nan("best_bid_price").alias("bid"),
         missing_if_nan("best_ask_price").alias("ask"),
     )
