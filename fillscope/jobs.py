@@ -308,6 +308,11 @@ def report_by_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.report_by_listing(*_diagnostic_inputs(spark, tables_dir))
 
 
+def order_slippage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parent order: report rows, scored rows, filled quantity, size-weighted slippage."""
+    return diagnostics.order_slippage_summary(*_diagnostic_inputs(spark, tables_dir))
+
+
 def venue_slippage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per venue and day: report rows, scored rows, fills at or better than mid, mean slippage."""
     return diagnostics.venue_slippage_summary(*_diagnostic_inputs(spark, tables_dir))
