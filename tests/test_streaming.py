@@ -96,3 +96,32 @@ def test_stream_reads_a_single_table_file(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     result = stream_jobs.venue_activity_stream(spark, folder, work_dir=os.path.join(scratch, "w"))
     assert_same_rows(result, duckdb_over(folder), profile.VENUE_ACTIVITY_SQL, ordered=True)
+
+
+
+@pytest.mark.parametrize(
+    "name, folder",
+    [
+        ("venue_activity_stream", "venue_activity"),
+        ("duplicate_trade_ids_stream", "trade_id_counts"),
+        ("best_quote_per_second_stream", "quote_seconds"),
+    ],
+)
+def test_rerun_batch_is_not_counted_twice(spark, streamed_tables, scratch, name, folder):
+    """A batch landed but not committed (a crash in between) runs again on restart;
+    its landed partial is replaced, so the merged result still equals the batch one."""
+    tables, rest, src = streamed_tables
+    job, sql = STREAM_CASES[name]
+    work = os.path.join(scratch, "work")
+    for table, slices in rest.items():
+        _add(os.path.join(tables, f"{table}.parquet"), slices)
+    job(spark, tables, work_dir=work, max_files_per_trigger=1).collect()
+    commits = os.path.join(work, "checkpoints", folder, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    assert f"batch_id={last}" in os.listdir(os.path.join(work, folder))
+    # A crash before the commit leaves neither the commit file nor its checksum.
+    for leftover in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, leftover)):
+            os.remove(os.path.join(commits, leftover))
+    result = job(spark, tables, work_dir=work, max_files_per_trigger=1)
+    assert_same_rows(result, duckdb_over(src), sql, ordered=name == "venue_activity_stream")
