@@ -88,7 +88,14 @@ def probe_seconds(seconds_of_trades: DataFrame) -> DataFrame:
 
 
 def within_probes(seconds: DataFrame, probes: DataFrame) -> DataFrame:
-    """Rows of ``seconds`` whose ``(isin, venue, time)`` is a probe second."""
+    """Rows of ``seconds`` whose ``(isin, venue, time)`` is a probe second.
+
+    Over the per-second quote table, Catalyst moves this semi join below the
+    aggregation only when the probe set is small enough to broadcast, so quotes are
+    filtered before anything is shuffled. A probe set too large to broadcast stays
+    above it: quotes are then reduced map-side first, and both sides reach the join
+    already hash-partitioned on ``(isin, venue, time)``.
+    """
     return seconds.join(probes, list(KEY_TIME), "left_semi")
 
 

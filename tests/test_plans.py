@@ -64,3 +64,31 @@ def test_neighbour_windows_are_partitioned_by_key_and_more(spark, folder):
         spec = re.search(r"windowspecdefinition\(([^)]*)\)", w).group(1)
         # Every window partitions by isin and venue before ordering.
         assert spec.startswith("isin") and "venue" in spec, w
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Plan as at full size: nothing small enough to broadcast, no run-time re-planning."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [jobs.execution_quality, jobs.quote_context])
+def test_quotes_are_reduced_before_their_shuffle(spark, folder, no_broadcast, job):
+    """With a probe set too large to broadcast, the per-second quote aggregation
+    combines map-side and the probe filter joins after it, so raw quote updates
+    never pass through a shuffle."""
+    lines = [l for l in _plan(job(spark, folder), mode="simple").splitlines() if l.strip()]
+    partial = [i for i, l in enumerate(lines) if "partial_max(bid" in l]
+    assert partial
+    for i in partial:
+        assert "Exchange hashpartitioning(isin" in lines[i - 1], lines[i - 1]
+    raw_shuffles = [
+        l for l in lines if "Exchange" in l and "hashpartitioning" in l and "best_bid_price" in l
+    ]
+    assert not raw_shuffles
