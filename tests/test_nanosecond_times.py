@@ -5,7 +5,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from fillscope.functions import nanos_to_wall_clock, round_nanos_to_second
 from fillscope.plans import quality
@@ -71,6 +70,7 @@ def test_nanosecond_parquet_scores_against_the_right_second(spark, scratch):
     trade_ns = (BASE + 2) * NS + NS // 2 + 1
     quote_ns = (BASE + 3) * NS + 100
     ns = pa.timestamp("ns")
+    # A made-up listing, fill and quote, only for this test.
     tables = {
         "executions": pa.table(
             {
