@@ -84,9 +84,26 @@ def positional_context(
     The probe filter runs before the window, because which seconds survive it
     decides who is whose neighbour.
     """
-    retained = within_probes(
+    return positional_from_retained(
+        retained_seconds(seconds, seconds_of_trades), segment_seconds
+    )
+
+
+def retained_seconds(seconds: DataFrame, seconds_of_trades: DataFrame) -> DataFrame:
+    """The quoted seconds of each key that lie within one second of one of its trades.
+
+    Every lookup of both neighbour modes lands on such a second, so either mode can
+    be built from this table alone.
+    """
+    return within_probes(
         seconds.where(F.col("time").isNotNull()), probe_seconds(seconds_of_trades)
     )
+
+
+def positional_from_retained(
+    retained: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS
+) -> DataFrame:
+    """Positional context from the retained seconds (see :func:`retained_seconds`)."""
     ctx = adjacent_values(
         retained,
         keys=KEY,
