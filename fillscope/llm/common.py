@@ -69,47 +69,48 @@ def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges (a, b)``: rows ``(node, component)``.
 
     ``component`` is the smallest node reachable. Nodes without edges do not appear.
-    Each round points every node at its smallest neighbour, follows that pointer once
-    more, and contracts the graph along it, which at least halves every path, so
-    the number of rounds follows the logarithm of the longest path. Rounds are
-    written to the shared folder; every join is between two such tables, so adaptive
-    execution can split a node that has very many neighbours.
+    Each round points every node at its smallest neighbour, follows the pointers to their
+    ends (twice as far with each join), and contracts the graph to those ends, which at
+    least halves its nodes. Rounds are written to the shared folder; every join is between
+    two such tables, so adaptive execution can split a node that has very many neighbours.
     """
     edges = staged(edges.where("a <> b").select("a", "b").distinct(), "edges")
-    hops = []
+    rounds = []
     while not edges.isEmpty():
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = staged(
-            both.groupBy("a").agg(F.min("b").alias("m")).select(
-                F.col("a").alias("node"), F.least("a", "m").alias("to")
-            ),
-            "nearest",
-        )
-        far = nearest.select(F.col("node").alias("to"), F.col("to").alias("next"))
-        hop = staged(nearest.join(far, "to").select("node", F.col("next").alias("to")), "hop")
-        hops.append(hop)
-        left = hop.select(F.col("node").alias("a"), F.col("to").alias("x"))
-        right = hop.select(F.col("node").alias("b"), F.col("to").alias("y"))
-        moved = edges.join(left, "a").select("x", "b").join(right, "b").where("x <> y")
-        # The pointers keep a node joined to what its neighbours moved to.
-        kept = nearest.join(left.withColumnRenamed("a", "node"), "node").join(
-            right.withColumnRenamed("b", "to"), "to"
-        )
+        both = edges.union(edges.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.min("b").alias("b"))
+        ends = staged(nearest.select(F.col("a").alias("node"), F.least("a", "b").alias("to")), "ends")
+        while True:
+            ahead = ends.select(F.col("node").alias("to"), F.col("to").alias("next"))
+            further = staged(
+                ends.join(ahead, "to").select(
+                    "node", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")
+                ),
+                "ends",
+            )
+            ends = further.select("node", "to")
+            if further.where("moved").isEmpty():
+                break
+        rounds.append(ends)
+        left = ends.select(F.col("node").alias("a"), F.col("to").alias("x"))
+        right = ends.select(F.col("node").alias("b"), F.col("to").alias("y"))
         edges = staged(
-            moved.union(kept.where("x <> y").select("x", "y"))
+            edges.join(left, "a")
+            .join(right, "b")
+            .where("x <> y")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct(),
             "edges",
         )
-    if not hops:
+    if not rounds:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    found = hops.pop()
-    while hops:
+    found = rounds.pop()
+    while rounds:
         later = found.select(F.col("node").alias("to"), F.col("to").alias("last"))
         found = staged(
-            hops.pop().join(later, "to", "left").select(
-                "node", F.coalesce("last", "to").alias("to")
-            ),
-            "found",
+            rounds.pop()
+            .join(later, "to", "left")
+            .select("node", F.coalesce("last", "to").alias("to")),
+            "ends",
         )
     return found.select("node", F.col("to").alias("component"))
