@@ -1,8 +1,8 @@
 """Session settings the jobs read, and the ones we recommend for running them.
 
-The library never changes session settings. It reads one: the shared folder named
-by the session's checkpoint directory (``spark.checkpoint.dir``), which must be
-reachable from every executor. Jobs that write intermediate results (stream
+The library never changes session settings. It reads where the shared folder is: the
+session's checkpoint directory (``spark.checkpoint.dir``), or where that is unset, its
+warehouse. Every executor must reach it. Jobs that write intermediate results (stream
 checkpoints, landed batches, the report's CSV when no path is given) take a fresh
 sub-folder of it per run.
 """
@@ -24,19 +24,9 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; fails if none is set."""
-    folder = None
-    try:
-        folder = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        folder = None
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
-    return folder.rstrip("/")
+    """The session's checkpoint directory, or else a folder in its warehouse."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs").rstrip("/")
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
