@@ -14,6 +14,7 @@ SECONDS_PER_DAY = 86_400
 NANOS_PER_SECOND = 1_000_000_000
 NANOS_PER_MICRO = 1_000
 HALF_SECOND_NANOS = NANOS_PER_SECOND // 2
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -103,14 +104,17 @@ def round_nanos_to_second(c: Column | str) -> Column:
 def as_wall_clock(df_type: T.DataType, c: Column | str) -> Column:
     """Coerce a time column to ``timestamp_ntz``.
 
-    Text is parsed as offset-free ISO-8601 (a bad value fails the query under ANSI
-    mode); a long is read as epoch nanoseconds (:func:`nanos_to_wall_clock`); a
+    Text is parsed as ISO-8601 and fails the query if it is anything else, has a UTC
+    offset, or has more than six fraction digits (its second could be rounded wrongly); a long is read as epoch nanoseconds (:func:`nanos_to_wall_clock`); a
     ``timestamp_ntz`` passes through; any other timestamp type is kept as it is, so
     that a later type check can reject a mix of zoned and wall-clock times.
     """
     c = _col(c)
     if isinstance(df_type, T.StringType):
-        return F.to_timestamp_ntz(c)
+        bad = F.raise_error(F.concat(F.lit("not an offset-free time to the microsecond: "), c))
+        return F.when(c.isNull() | c.rlike(ISO_TIME), F.to_timestamp_ntz(c)).otherwise(
+            bad.cast("timestamp_ntz")
+        )
     if isinstance(df_type, T.LongType):
         return nanos_to_wall_clock(c)
     return c

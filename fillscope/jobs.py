@@ -14,7 +14,7 @@ from fillscope.functions import calendar_date, instrument_key, mid_price, trade_
 from fillscope.functions.timing import as_wall_clock
 from fillscope.operators import coverage, listings, profile, seconds, validation
 from fillscope.plans import context, diagnostics, quality, report
-from fillscope.session import run_dir
+from fillscope.session import run_dir, staged
 from fillscope.sources import csv as csv_sink
 from fillscope.sources.tables import (
     EXECUTIONS,
@@ -192,17 +192,17 @@ def coverage_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quoted_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     continuous = validation.in_phase(_executions(spark, tables_dir))
-    return coverage.quoted_trades(continuous, _quoted_keys(spark, tables_dir))
+    return coverage.quoted_trades(continuous, staged(_quoted_keys(spark, tables_dir), "keys"))
 
 
 def uncovered_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
     continuous = validation.in_phase(_executions(spark, tables_dir))
-    return coverage.uncovered_trades(continuous, _quoted_keys(spark, tables_dir))
+    return coverage.uncovered_trades(continuous, staged(_quoted_keys(spark, tables_dir), "keys"))
 
 
 def traded_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     quotes = quality.keyed_quotes(_marketdata(spark, tables_dir), _refdata(spark, tables_dir))
-    return coverage.traded_quotes(quotes, _traded_keys(spark, tables_dir))
+    return coverage.traded_quotes(quotes, staged(_traded_keys(spark, tables_dir), "keys"))
 
 
 # Seconds and quotes -----------------------------------------------------------------
@@ -237,8 +237,13 @@ def probe_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probe_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Continuous quote rows whose rounded second is a probe second of their key."""
-    probes = probe_times(spark, tables_dir).withColumnRenamed("venue", "primary_mic")
+    """Continuous quote rows whose rounded second is a probe second of their key.
+
+    All continuous fills give probes: a key without quotes matches no quote.
+    """
+    trades = quality.timed_trades(_executions(spark, tables_dir))
+    probes = seconds.probe_seconds(seconds.trade_second_rows(trades))
+    probes = probes.withColumnRenamed("venue", "primary_mic")
     quotes = quality.keyed_quotes(_marketdata(spark, tables_dir), _refdata(spark, tables_dir))
     timed = seconds.with_second(quotes, "event_timestamp")
     kept = timed.join(probes, ["isin", "primary_mic", "time"], "left_semi")
@@ -289,6 +294,12 @@ def execution_quality_null_spread(spark: SparkSession, tables_dir: str) -> DataF
     return quality.execution_quality(t.executions, t.marketdata, t.refdata, zero_spread="null")
 
 
+def all_phase_quality(spark: SparkSession, tables_dir: str, phase: str | None = None) -> DataFrame:
+    """Score the fills of every phase, or of the one given, against continuous quotes."""
+    t = market_tables(spark, tables_dir)
+    return quality.execution_quality(t.executions, t.marketdata, t.refdata, phase=phase)
+
+
 def _diagnostic_inputs(spark: SparkSession, tables_dir: str):
     t = market_tables(spark, tables_dir)
     trades = quality.timed_trades(t.executions)

@@ -1,9 +1,10 @@
 """Which traded instruments have quotes, and which fills that leaves scoreable.
 
 An instrument key is ``(isin, venue)`` on the trade side and ``(isin, primary_mic)``
-on the quote side; keys with a null part never match. Key sets are small (bounded
-by listings times markets), so the semi and anti joins here are turned into
-broadcast joins by adaptive execution once the key set's real size is known.
+on the quote side; keys with a null part never match. Key sets are bounded by listings
+times markets. Callers that filter wide or very many rows by a key set write the set
+down first (:func:`fillscope.session.staged`): Spark then knows its size while planning and
+broadcasts it if it fits, so the rows themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions import instrument_key
-from fillscope.operators.seconds import KEY
+from fillscope.operators.seconds import KEY, KEY_TIME
 
 
 def _non_null_key(df: DataFrame) -> DataFrame:
@@ -58,6 +59,29 @@ def quoted_trades(trades: DataFrame, quoted: DataFrame) -> DataFrame:
     return trades.join(quoted, list(KEY), "left_semi").select(*trades.columns)
 
 
+def covered_seconds(trades: DataFrame, quoted: DataFrame) -> DataFrame:
+    """Distinct ``(isin, venue, time)`` of fills whose key has a quote at any time.
+
+    A null time counts as a second of its own, so that fills without a trade time
+    keep their place. Only these three columns are shuffled.
+    """
+    return _non_null_key(trades.select(*KEY_TIME)).distinct().join(quoted, list(KEY), "left_semi")
+
+
+def at_second(trades: DataFrame, seconds: DataFrame) -> DataFrame:
+    """Fills whose ``(isin, venue, time)`` is in ``seconds``, with its other columns.
+
+    A null time matches a null time. This is the one shuffle of whole fill rows.
+    """
+    renamed = seconds.withColumnsRenamed({c: f"_at_{c}" for c in KEY_TIME})
+    same = (
+        (F.col("isin") == F.col("_at_isin"))
+        & (F.col("venue") == F.col("_at_venue"))
+        & F.col("time").eqNullSafe(F.col("_at_time"))
+    )
+    return trades.join(renamed, same).drop(*(f"_at_{c}" for c in KEY_TIME))
+
+
 def uncovered_trades(trades: DataFrame, quoted: DataFrame) -> DataFrame:
     """Fills with a null key part or a key that has no quote; the complement of
     :func:`quoted_trades`."""
@@ -65,12 +89,15 @@ def uncovered_trades(trades: DataFrame, quoted: DataFrame) -> DataFrame:
 
 
 def coverage_by_venue(trades: DataFrame, quoted: DataFrame) -> DataFrame:
-    """Per non-null venue: its fills, and how many of them have a quoted key."""
+    """Per non-null venue: its fills, and how many of them have a quoted key.
+
+    Fills are counted per key before anything is joined.
+    """
     marked = quoted.withColumn("_covered", F.lit(1))
-    joined = trades.where(F.col("venue").isNotNull()).join(marked, list(KEY), "left")
-    return joined.groupBy("venue").agg(
-        F.count(F.lit(1)).alias("num_trades"),
-        F.count("_covered").alias("covered_trades"),
+    per_key = trades.where(F.col("venue").isNotNull()).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.join(marked, list(KEY), "left").groupBy("venue").agg(
+        F.sum("_n").alias("num_trades"),
+        F.coalesce(F.sum(F.when(F.col("_covered") == 1, F.col("_n"))), F.lit(0)).alias("covered_trades"),
     )
 
 

@@ -16,6 +16,10 @@ from fillscope.operators.validation import in_phase
 # log2 of the theta sketch size: 2^14 retained hashes, exact below about that many
 # distinct values and about 0.8% relative standard error above it.
 SKETCH_LG_ENTRIES = 14
+# The intersection of two key sets much larger than what they share needs a finer sketch.
+COVERAGE_LG_ENTRIES = 17
+# One-row estimates merge the sketches of many tasks in this many groups first.
+MERGE_GROUPS = 64
 
 
 def execution_totals(executions: DataFrame) -> DataFrame:
@@ -56,11 +60,28 @@ def _sketch(c: Column | str) -> Column:
     return F.theta_sketch_agg(c, SKETCH_LG_ENTRIES)
 
 
+def _sketched(df: DataFrame, values: dict[str, Column], lg_entries: int) -> DataFrame:
+    """One row of sketches, merged in two levels so that no task receives one from every other."""
+    rows = df.select(
+        *(v.alias(n) for n, v in values.items()),
+        F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group"),
+    )
+    parts = rows.groupBy("_group").agg(*(F.theta_sketch_agg(n, lg_entries).alias(n) for n in values))
+    return parts.agg(*(F.theta_union_agg(n, lg_entries).alias(n) for n in values))
+
+
+def _never_empty(df: DataFrame, c: str) -> Column:
+    """Sketches ignore empty strings, so text gets a character in front; null stays null."""
+    return F.concat(F.lit("="), F.col(c)) if dict(df.dtypes)[c] == "string" else F.col(c)
+
+
 def approx_execution_totals(executions: DataFrame) -> DataFrame:
     """Estimated distinct ``trade_id`` values and distinct venues."""
-    return executions.agg(
-        _estimate(_sketch("trade_id")).alias("num_executions"),
-        _estimate(_sketch("venue")).alias("num_venues"),
+    values = {c: _never_empty(executions, c) for c in ("trade_id", "venue")}
+    sketches = _sketched(executions, values, SKETCH_LG_ENTRIES)
+    return sketches.select(
+        F.coalesce(_estimate("trade_id"), F.lit(0)).alias("num_executions"),
+        F.coalesce(_estimate("venue"), F.lit(0)).alias("num_venues"),
     )
 
 
@@ -83,17 +104,16 @@ def approx_coverage_counts(traded_rows: DataFrame, quoted_rows: DataFrame) -> Da
     quoted = quoted_rows.select(
         key_token("isin", "primary_mic").alias("_key"), F.lit(False).alias("_t")
     )
-    sketches = (
-        traded.unionByName(quoted)
-        .agg(
-            _sketch(F.when(F.col("_t"), F.col("_key"))).alias("traded"),
-            _sketch(F.when(~F.col("_t"), F.col("_key"))).alias("quoted"),
-        )
-    )
+    values = {
+        "traded": F.when(F.col("_t"), F.col("_key")),
+        "quoted": F.when(~F.col("_t"), F.col("_key")),
+    }
+    sketches = _sketched(traded.unionByName(quoted), values, COVERAGE_LG_ENTRIES)
+    zero = F.lit(0)
     return sketches.select(
-        _estimate("traded").alias("traded_keys"),
-        _estimate("quoted").alias("quoted_keys"),
-        _estimate(F.theta_intersection("traded", "quoted")).alias("matched_keys"),
+        F.coalesce(_estimate("traded"), zero).alias("traded_keys"),
+        F.coalesce(_estimate("quoted"), zero).alias("quoted_keys"),
+        F.coalesce(_estimate(F.theta_intersection("traded", "quoted")), zero).alias("matched_keys"),
     )
 
 

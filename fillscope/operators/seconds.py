@@ -12,19 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions import missing_if_nan, rounded_second, shift_seconds
+from fillscope.functions import missing_if_nan, round_to_second, rounded_second, shift_seconds
 
 KEY = ("isin", "venue")
 KEY_TIME = ("isin", "venue", "time")
 
 
-def with_second(df: DataFrame, column: str, name: str = "time") -> DataFrame:
+def with_second(
+    df: DataFrame, column: str, name: str = "time", time_format: str | None = None
+) -> DataFrame:
     """Add ``name``: ``column`` parsed to a wall-clock timestamp and rounded to the second.
 
-    Exact halves go to the even second; null stays null; no row is dropped.
+    Exact halves go to the even second; null stays null; no row is dropped. Text is read in
+    ``time_format`` (a Spark datetime pattern) if given; text that does not match fails the query.
     """
     if name in df.columns:
         raise ValueError(f"input already has a column named {name!r}")
+    if time_format:
+        return df.withColumn(name, round_to_second(F.to_timestamp_ntz(column, F.lit(time_format))))
     return df.withColumn(name, rounded_second(df.schema[column].dataType, column))
 
 

@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillscope.session import staged
+
 CONTINUOUS_TRADING = "CONTINUOUS_TRADING"
 
 
-def in_phase(executions: DataFrame, phase: str = CONTINUOUS_TRADING) -> DataFrame:
+def in_phase(executions: DataFrame, phase: str | None = CONTINUOUS_TRADING) -> DataFrame:
     """Fills of one trading phase, compared exactly: case and blanks count, null never matches.
+    Without a phase (``None``), all fills.
 
     Written as a plain equality so that Spark pushes it into the Parquet scan.
     """
-    return executions.where(F.col("phase") == F.lit(phase))
+    return executions if phase is None else executions.where(F.col("phase") == F.lit(phase))
 
 
 def in_market_state(marketdata: DataFrame, state: str = CONTINUOUS_TRADING) -> DataFrame:
@@ -39,8 +42,19 @@ def duplicate_values(
 
 
 def duplicate_rows(df: DataFrame, count_name: str = "num_rows") -> DataFrame:
-    """Whole rows that occur more than once; null equals null and NaN equals NaN."""
-    return duplicate_values(df, df.columns, count_name)
+    """Whole rows that occur more than once; null equals null and NaN equals NaN.
+
+    Few rows repeat, so hashes are counted first and only rows whose hash repeats are
+    compared in full.
+    """
+    # Adding zero turns -0.0 into 0.0, which the full comparison treats as equal.
+    values = [F.col(c) + 0.0 if t in ("float", "double") else F.col(c) for c, t in df.dtypes]
+    repeated = staged(
+        df.select(F.xxhash64(*values).alias("_hash")).groupBy("_hash").count().where("count > 1").select("_hash"),
+        "duplicate_rows",
+    )
+    suspects = df.withColumn("_hash", F.xxhash64(*values)).join(repeated, "_hash", "left_semi")
+    return duplicate_values(suspects, df.columns, count_name)
 
 
 def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,11 +4,10 @@ Plan shape (all instruments at once, no per-instrument loop):
 
 1. quotes in continuous trading get their listing's ISIN (broadcast dimension join)
    and are reduced, combining map-side, to one row per ``(isin, venue, second)``;
-2. fills in continuous trading whose ``(isin, venue)`` has any quote are kept
-   (semi join against the small key set);
-3. the quote context of their seconds is built (see :mod:`fillscope.plans.context`);
-4. fills take their listing's ticker and market, join the context of their own
-   second, and get side, mid prices and slippage.
+2. the distinct seconds of the fills are kept where their ``(isin, venue)`` has any
+   quote, and take the quote context of their second (see :mod:`fillscope.plans.context`);
+3. fills take their listing's ticker and market, join those seconds on ``(isin, venue,
+   time)`` (the only shuffle of whole fill rows), and get side, mid prices and slippage.
 
 Every join is on columns, every expression a built-in, so the whole plan stays in
 the JVM and Catalyst pushes the phase and state filters into the Parquet scans.
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fillscope.functions import calendar_date, instrument_key, spread_capture, trade_side
 from fillscope.functions.timing import as_wall_clock
-from fillscope.operators.coverage import quoted_trades
+from fillscope.operators.coverage import at_second, covered_seconds
 from fillscope.operators.listings import attach_isin, attach_listing
 from fillscope.operators.neighbours import DEFAULT_SEGMENT_SECONDS
 from fillscope.operators.seconds import (
@@ -34,7 +33,12 @@ from fillscope.operators.seconds import (
     trade_second_rows,
     with_second,
 )
-from fillscope.operators.validation import in_market_state, in_phase, require_same_type
+from fillscope.operators.validation import (
+    CONTINUOUS_TRADING,
+    in_market_state,
+    in_phase,
+    require_same_type,
+)
 from fillscope.plans.context import (
     EXACT_CTES,
     MIDS_SQL,
@@ -80,9 +84,9 @@ def best_quotes(marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     return quote_seconds(keyed_quotes(marketdata, refdata))
 
 
-def timed_trades(executions: DataFrame) -> DataFrame:
-    """Continuous-trading fills with ``time``, their trade time rounded to the second."""
-    return with_second(in_phase(executions), "tradetime")
+def timed_trades(executions: DataFrame, phase: str | None = CONTINUOUS_TRADING) -> DataFrame:
+    """Fills of one phase (``None``: all) with ``time``, their trade time rounded to the second."""
+    return with_second(in_phase(executions, phase), "tradetime")
 
 
 def check_time_types(trades: DataFrame, seconds: DataFrame) -> None:
@@ -103,10 +107,8 @@ def own_second_slippage(
 def score_own_second(trades: DataFrame, seconds: DataFrame, zero_spread: str = "signed") -> DataFrame:
     """Own-second slippage from timed continuous fills and per-second best quotes."""
     check_time_types(trades, seconds)
-    covered = quoted_trades(trades, quoted_keys(seconds))
-    scored = covered.join(seconds, list(KEY_TIME), "left").withColumn(
-        "side", trade_side("quantity")
-    )
+    covered = covered_seconds(trades, quoted_keys(seconds)).join(seconds, list(KEY_TIME), "left")
+    scored = at_second(trades, covered).withColumn("side", trade_side("quantity"))
     return scored.select(
         *OWN_SECOND_COLUMNS[:-1],
         spread_capture("side", "price", "best_bid", "best_ask", zero_spread).alias("slippage"),
@@ -130,13 +132,13 @@ def score_trades(
     second holds a quote of its key.
     """
     check_time_types(trades, seconds)
-    covered = quoted_trades(trades, quoted_keys(seconds))
+    covered = covered_seconds(trades, quoted_keys(seconds))
     # The context is built from the seconds of all continuous fills, not only the
     # covered ones: a key without quotes retains no second and matches no fill, so
     # the report is the same, and the plan needs the quoted key set only once.
     ctx = quote_context(seconds, trade_second_rows(trades), neighbours, segment_seconds)
     wall = as_wall_clock(trades.schema["tradetime"].dataType, "tradetime")
-    fills = attach_listing(covered, refdata).select(
+    fills = attach_listing(trades, refdata).select(
         *base_columns,
         calendar_date(wall).alias("date"),
         trade_side("quantity").alias("side"),
@@ -145,7 +147,8 @@ def score_trades(
         "time",
         instrument_key("isin", "venue").alias("isin_venue"),
     )
-    report = fills.join(ctx, list(KEY_TIME), "left")
+    # The report has the key as one string; the columns it joins on are fill columns.
+    report = at_second(fills, covered.join(ctx, list(KEY_TIME), "left"))
     slippage = spread_capture("side", "price", "best_bid", "best_ask", zero_spread)
     flag = [F.col(QUOTED_FLAG).isNotNull().alias(QUOTED_FLAG)] if keep_quoted_flag else []
     return report.select(*base_columns, *REPORT_ADDED[:-1], slippage.alias("slippage"), *flag)
@@ -158,8 +161,12 @@ def execution_quality(
     neighbours: str = "positional",
     zero_spread: str = "signed",
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+    phase: str | None = CONTINUOUS_TRADING,
 ) -> DataFrame:
-    """Score every covered continuous fill against best bid, ask and mid around its second.
+    """Score every covered fill against best bid, ask and mid around its second.
+
+    Fills are those of one ``phase``, or all with ``None``; quotes are always those of
+    continuous trading.
 
     Columns: every executions column, then ``date``, ``side``, ``primary_ticker``,
     ``primary_mic``, ``time``, ``isin_venue``, the nine quote metrics and ``slippage``.
@@ -169,7 +176,7 @@ def execution_quality(
     if clashes:
         raise ValueError(f"executions already has report columns {clashes}")
     return score_trades(
-        timed_trades(executions),
+        timed_trades(executions, phase),
         best_quotes(marketdata, refdata),
         refdata,
         list(executions.columns),
@@ -251,6 +258,7 @@ def report_sql(neighbours: str = "positional", zero_spread: str = "signed",
 EXECUTION_QUALITY_SQL = report_sql()
 EXECUTION_QUALITY_EXACT_SQL = report_sql(neighbours="exact")
 EXECUTION_QUALITY_NULL_SPREAD_SQL = report_sql(zero_spread="null")
+ALL_PHASE_QUALITY_SQL = EXECUTION_QUALITY_SQL.replace(" WHERE phase = 'CONTINUOUS_TRADING'", "")
 
 
 def own_second_slippage_sql(prefix_ctes: list[str] | None = None) -> str:

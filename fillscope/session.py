@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings we run the jobs with. Adaptive execution re-plans joins from real sizes
 # (turning joins against small key sets into broadcast joins) and splits skewed
@@ -32,3 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/fillscope/{purpose}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Later steps then read one fixed result: a lost executor costs a re-read, not a
+    recomputation, and Spark plans with the table's true size.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
