@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.session import run_dir
+from fillscope.session import staged
+
+__all__ = ["WORD", "components", "fold", "labelled_sample", "map_rows", "read", "staged"]
 
 # A word is a run of characters other than blank and the ASCII controls tab to return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,17 +21,6 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the session's shared folder and read it back.
-
-    Later steps then read one fixed result: a lost executor costs a re-read, not a
-    recomputation, and Spark plans with the table's true size.
-    """
-    path = run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(id_column: str, folds: int) -> Column:
     """Stable fold of a row: CRC-32 of its id as text, modulo ``folds``."""
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(folds))

@@ -29,6 +29,7 @@ from fillscope.session import run_dir
 
 MAX_KEY = 400
 MAX_BLOCKS = 100_000
+PART_BYTES = 16 << 20  # compressed bytes of archive that one task reads
 CAPTURE = "key string, url string, page_id long, file string, start long, size long"
 
 
@@ -257,7 +258,9 @@ def read_records(archive: Archive, places: DataFrame, with_payload: bool = True)
                 yield batches_of([(r[0], r[1], r[2] if with_payload else None, *r[3:]) for r in found], schema)
                 places = places[n:]
 
-    ordered = places.repartitionByRange("file", "start").sortWithinPartitions("file", "start")
+    places = staged(places, "places")
+    parts = max(1, -(-(places.agg(F.sum("size")).first()[0] or 0) // PART_BYTES))
+    ordered = places.repartitionByRange(parts, "file", "start").sortWithinPartitions("file", "start")
     return ordered.mapInArrow(fetch, fields)
 
 
