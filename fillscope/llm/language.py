@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.llm.common import fold, map_rows, read
+from fillscope.llm.common import fold, map_rows, read, staged
 
 LETTERS = re.compile(r"[^\W\d_]+")
 ORDERS = (5, 4, 3, 2, 1)
@@ -30,23 +30,24 @@ def grams(word: str, n: int) -> list[str]:
     return [f"{n}{bounded[i : i + n]}" for i in range(len(bounded) - n + 1)]
 
 
-def sampled(docs: DataFrame, max_per_language: int) -> DataFrame:
-    """About ``max_per_language`` documents of each language, chosen by id hash."""
-    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    counts = known.groupBy("lang").count().collect()
-    share = F.create_map(
-        *[F.lit(x) for row in counts for x in (row.lang, min(1.0, max_per_language / row["count"]))]
-    ) if counts else F.create_map().cast("map<string,double>")
+def sampled(docs: DataFrame, sizes: dict[str, int], max_per_language: int) -> DataFrame:
+    """About ``max_per_language`` documents of each language, chosen by id hash.
+
+    ``sizes`` has how many documents each language has.
+    """
+    shares = [F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, max_per_language / n))]
+    share = F.create_map(*shares) if shares else F.create_map().cast("map<string,double>")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    return known.where(draw < share[F.col("lang")])
+    return docs.where(draw < share[F.col("lang")]).select("lang", "text")
 
 
 class Votes(dict):
     """Token -> row of the table of votes, made on first use and forgotten beyond a bound."""
 
-    def __init__(self, known: dict[str, np.ndarray], languages: int, most: int = 1_000_000):
+    def __init__(self, features: list[str], votes: np.ndarray, most: int = 500_000):
         super().__init__()
-        self.known, self.table = known, np.zeros((most, languages), np.float32)
+        self.known = dict(zip(features, votes, strict=True))
+        self.table = np.zeros((most, votes.shape[1]), np.float32)
 
     def word(self, word: str) -> np.ndarray | float:
         if (found := self.known.get(word)) is not None:
@@ -72,7 +73,7 @@ class Votes(dict):
         return total
 
 
-def language_model(docs: DataFrame, max_per_language: int = 4_000, max_features: int = 100_000):
+def language_model(docs: DataFrame, max_per_language: int = 4_000, max_features: int = 50_000):
     """Learn from ``docs (doc_id, text, lang)``; return a function: text -> (lang, score).
 
     ``max_per_language`` bounds the documents learned from, ``max_features`` the words
@@ -97,42 +98,41 @@ def language_model(docs: DataFrame, max_per_language: int = 4_000, max_features:
             "lang": [k[0] for k in keys], "feature": [k[1] for k in keys], "n": list(counts.values())
         }
 
-    per_language = (
-        map_rows(sampled(docs, max_per_language).select("lang", "text"), count,
-                 "lang string, feature string, n long")
-        .groupBy("feature", "lang").agg(F.sum("n").alias("n"))
-        .groupBy("feature").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
-        .withColumn("order", F.coalesce(F.regexp_extract("feature", r"^\d", 0), F.lit("")))
+    taught = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    sizes = dict(sorted(map(tuple, taught.groupBy("lang").count().collect())))
+    languages = list(sizes)
+    found = map_rows(sampled(taught, sizes, max_per_language), count, "lang string, feature string, n long")
+    in_each = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages]
+    # N-grams begin with their length, words with a letter; each order is a model of its own.
+    counted = staged(
+        found.groupBy("feature").agg(F.sum("n").alias("total"), F.array(F.lit(0), *in_each).alias("n")),
+        "language",
     )
-    is_word = F.col("order") == ""
-    best = [F.desc("total"), F.col("feature")]
-    per_language = per_language.persist()
-    rows = [
-        *per_language.where(is_word).orderBy(*best).limit(max_features).collect(),
-        *per_language.where(~is_word).orderBy(*best).limit(max_features).collect(),
-    ]
-    per_language.unpersist()
-    languages = sorted({lang for row in rows for lang in row.n})
-    size = {(o, lang): 0 for o in ["", *map(str, ORDERS)] for lang in languages}
-    for row in rows:
-        for lang, n in row.n.items():
-            size[row.order, lang] += n
-    known = {
-        row.feature: np.array(
-            [np.log((row.n.get(x, 0) + 0.1) / (size[row.order, x] + 1)) for x in languages], np.float32
-        )
-        for row in rows
-    }
+    is_gram = F.col("feature").rlike("^[0-9]")
+    features, votes = [], [np.zeros((0, len(languages)), np.float32)]
+    for kind in (~is_gram, is_gram):
+        best = counted.where(kind).orderBy(F.desc("total"), "feature").limit(max_features)
+        rows = best.select("feature", "n").toArrow()
+        names = rows["feature"].to_pylist()
+        n = rows["n"].combine_chunks().flatten().to_numpy().reshape(len(names), -1)[:, 1:] if names else votes[0]
+        orders = np.array([name[0] if name[0].isdigit() else "" for name in names])
+        shares = np.zeros(n.shape, np.float32)
+        for order in set(orders.tolist()):
+            own = orders == order
+            shares[own] = np.log((n[own] + 0.1) / (n[own].sum(axis=0) + 1))
+        features += names
+        votes.append(shares)
+    votes = np.concatenate(votes)
     name = uuid.uuid4().hex
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        votes = _VOTES.get(name)
-        if votes is None:
+        table = _VOTES.get(name)
+        if table is None:
             _VOTES.clear()
-            votes = _VOTES[name] = Votes(known, max(1, len(languages)))
+            table = _VOTES[name] = Votes(features, votes)
         for texts in batches:
-            yield pd.DataFrame([decide(text, votes, languages) for text in texts], columns=["lang", "score"])
+            yield pd.DataFrame([decide(text, table, languages) for text in texts], columns=["lang", "score"])
 
     return predict
 
