@@ -116,7 +116,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 15_000
     rows = [row for chunk in fitted["ngrams"].chunks for row in np.split(
         chunk.flatten().to_numpy(), chunk.offsets.to_numpy()[1:-1] - chunk.offsets.to_numpy()[0])]
     if len(good) and 0 < good.sum() < len(good):
-        ratios = log_count_ratios(rows, good)
+        ratios = log_count_ratios(rows, good).astype(np.float32)
         scale = [ratios[row] / max(1e-9, np.linalg.norm(ratios[row])) for row in rows]
         balance = np.where(good, len(good) / good.sum(), len(good) / (~good).sum()) / 2
         weights = dual_coordinate_descent(rows, scale, np.where(good, 1, -1), balance, epochs)
