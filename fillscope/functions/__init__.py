@@ -16,9 +16,11 @@ from fillscope.functions.timing import (
     epoch_second,
     nanos_to_wall_clock,
     round_nanos_to_second,
+    round_text_to_second,
     round_to_second,
     rounded_second,
     shift_seconds,
+    text_to_wall_clock,
 )
 
 __all__ = [
@@ -33,9 +35,11 @@ __all__ = [
     "missing_if_nan",
     "nanos_to_wall_clock",
     "round_nanos_to_second",
+    "round_text_to_second",
     "round_to_second",
     "rounded_second",
     "shift_seconds",
     "spread_capture",
+    "text_to_wall_clock",
     "trade_side",
 ]

@@ -101,6 +101,36 @@ def round_nanos_to_second(c: Column | str) -> Column:
     return _from_epoch(seconds + F.when(up, F.lit(1)).otherwise(F.lit(0)))
 
 
+def text_to_wall_clock(c: Column | str, time_format: str) -> Column:
+    """Text in ``time_format`` (a Spark datetime pattern) as a ``timestamp_ntz``.
+
+    Digits beyond the microsecond are cut off. Null stays null; text that does not match
+    the format in full, fraction digits included, fails the query.
+    """
+    c, digits = _col(c), _fraction_digits(time_format)
+    found = F.to_timestamp_ntz(c, F.lit(time_format))
+    whole = c.rlike(rf"(?<!\d)\d{{{digits}}}\z") if digits else F.lit(True)
+    bad = F.raise_error(F.concat(F.lit(f"not a time of the form {time_format}: "), c)).cast("timestamp_ntz")
+    return F.when(c.isNull(), F.lit(None)).when(whole, F.coalesce(found, bad)).otherwise(bad)
+
+
+def round_text_to_second(c: Column | str, time_format: str) -> Column:
+    """The second that text in ``time_format`` rounds to, judged by all its fraction digits."""
+    wall, beyond = text_to_wall_clock(c, time_format), max(0, _fraction_digits(time_format) - 6)
+    if beyond:
+        # Only just above an exact half do the digits past the microsecond matter.
+        above = (F.extract(F.lit("SECOND"), wall) % 1 == 0.5) & ~_col(c).endswith("0" * beyond)
+        wall = wall + F.make_dt_interval(secs=F.when(above, 0.000001).otherwise(0.0))
+    return round_to_second(wall)
+
+
+def _fraction_digits(time_format: str) -> int:
+    head = time_format.rstrip("S")
+    if "S" in head:
+        raise ValueError(f"fraction digits must end the time format, not as in {time_format!r}")
+    return len(time_format) - len(head)
+
+
 def as_wall_clock(df_type: T.DataType, c: Column | str) -> Column:
     """Coerce a time column to ``timestamp_ntz``.
 

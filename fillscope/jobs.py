@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fillscope.functions import calendar_date, instrument_key, mid_price, trade_side
 from fillscope.functions.timing import as_wall_clock
 from fillscope.operators import coverage, listings, profile, seconds, validation
-from fillscope.plans import context, diagnostics, quality, report
-from fillscope.session import run_dir, staged
+from fillscope.plans import best_execution, context, diagnostics, quality, report
+from fillscope.session import run_dir, shared_dir, staged
+from fillscope.sources import versions
 from fillscope.sources import csv as csv_sink
 from fillscope.sources.tables import (
     EXECUTIONS,
@@ -126,6 +127,24 @@ def clean_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.require_unique(continuous, ["trade_id"])
 
 
+def repair_executions(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Fills with one row per trade id: replays are dropped, contradicting rows set aside.
+
+    All rows of an id whose rows differ go to the quarantine table in ``quarantine_dir`` (by
+    default one in the session's shared folder), where they take the place of the last run's.
+    """
+    agreed, contradicting = validation.split_by_agreement(_executions(spark, tables_dir), "trade_id")
+    versions.write_version(contradicting, quarantine_dir or quarantine_path(spark))
+    return agreed
+
+
+def quarantine_path(spark: SparkSession) -> str:
+    """Where :func:`repair_executions` sets rows aside by default; read it with ``read_version``."""
+    return f"{shared_dir(spark)}/fillscope/quarantined_executions"
+
+
 def approx_execution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_execution_totals(_executions(spark, tables_dir))
 
@@ -333,6 +352,27 @@ def neighbour_mode_differences(spark: SparkSession, tables_dir: str) -> DataFram
     return diagnostics.neighbour_mode_differences(*_diagnostic_inputs(spark, tables_dir))
 
 
+def fill_markouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the mid moved for or against covered fills 1, 60 and 300 seconds later."""
+    trades, best, _ = _diagnostic_inputs(spark, tables_dir)
+    return best_execution.fill_markouts(trades, best, staged(_quoted_keys(spark, tables_dir), "keys"))
+
+
+def order_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of each parent order against the mid before its first fill."""
+    return best_execution.order_shortfall(*_diagnostic_inputs(spark, tables_dir))
+
+
+def venue_best_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per venue, fills better than, at and worse than the home market's touch."""
+    return best_execution.venue_best_execution(*_diagnostic_inputs(spark, tables_dir))
+
+
+def quoted_spread_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-weighted quoted spread per instrument, market and day."""
+    return best_execution.quoted_spread_by_day(_best_quotes(spark, tables_dir))
+
+
 # Writing -------------------------------------------------------------------------------
 
 

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions import missing_if_nan, round_to_second, rounded_second, shift_seconds
+from fillscope.functions import (
+    calendar_date,
+    missing_if_nan,
+    round_text_to_second,
+    rounded_second,
+    shift_seconds,
+    text_to_wall_clock,
+)
 
 KEY = ("isin", "venue")
 KEY_TIME = ("isin", "venue", "time")
@@ -29,10 +36,17 @@ def with_second(
     if name in df.columns:
         raise ValueError(f"input already has a column named {name!r}")
     if time_format:
-        return df.withColumn(name, round_to_second(F.to_timestamp_ntz(column, F.lit(time_format))))
+        return df.withColumn(name, round_text_to_second(column, time_format))
     return df.withColumn(name, rounded_second(df.schema[column].dataType, column))
 
 
+def with_text_times(fills: DataFrame, time_format: str) -> DataFrame:
+    """Fills whose ``tradetime`` is text: read it, and add its ``date`` and rounded ``time``."""
+    timed = with_second(fills, "tradetime", time_format=time_format)
+    wall = timed.withColumn("tradetime", text_to_wall_clock("tradetime", time_format))
+    return wall.select(*fills.columns, calendar_date("tradetime").alias("date"), "time")
+
+
 def quote_seconds(keyed_quotes: DataFrame) -> DataFrame:
     """Best bid (maximum) and best ask (minimum) per ``(isin, venue, time)``.
 

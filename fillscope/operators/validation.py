@@ -57,6 +57,27 @@ def duplicate_rows(df: DataFrame, count_name: str = "num_rows") -> DataFrame:
     return duplicate_values(suspects, df.columns, count_name)
 
 
+def split_by_agreement(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """One row per value of ``key`` whose rows are all equal, and all rows of the other values.
+
+    Null is one value; null equals null and NaN equals NaN. Most values have one row, so only
+    repeated ones are grouped; a group is reduced to its smallest and largest row map-side.
+    """
+    repeated = staged(duplicate_values(df.select(key), [key]).select(F.col(key).alias("_key")), "repair")
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    row = F.struct(*df.columns)
+    groups = df.join(repeated, same, "left_semi").groupBy(F.col(key).alias("_key"))
+    judged = staged(
+        groups.agg(F.min(row).alias("row"), F.max(row).alias("last")).select(
+            "_key", "row", (F.col("row") == F.col("last")).alias("agree")
+        ),
+        "repair",
+    )
+    single = df.join(repeated, same, "left_anti")
+    agreed = single.unionByName(judged.where("agree").select("row.*"))
+    return agreed, df.join(judged.where("NOT agree").select("_key"), same, "left_semi")
+
+
 def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fail with ``ValueError`` if a key value repeats, null counting as a value.
 
@@ -91,6 +112,11 @@ CONTINUOUS_QUOTES_SQL = "SELECT * FROM marketdata WHERE market_state = 'CONTINUO
 DUPLICATE_TRADE_IDS_SQL = """SELECT trade_id, count(*) AS num_rows
 FROM executions GROUP BY trade_id HAVING count(*) > 1"""
 
+REPAIR_EXECUTIONS_SQL = """SELECT DISTINCT * FROM executions
+WHERE coalesce(trade_id, -1) IN (
+  SELECT coalesce(trade_id, -1) FROM (SELECT DISTINCT * FROM executions)
+  GROUP BY trade_id HAVING count(*) = 1)"""
+
 DUPLICATE_EXECUTION_ROWS_SQL = """SELECT trade_id, order_id, isin, venue, tradetime, phase, quantity,
        price, trader_note, count(*) AS num_rows
 FROM executions

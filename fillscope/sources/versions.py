@@ -1,0 +1,26 @@
+"""Tables that each run replaces without removing what earlier runs wrote.
+
+A run writes its rows to a folder of their own and then appends that folder's name to a small
+table of versions. Readers take the latest one listed, so they never see half a version.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the newest version of the table at ``path``."""
+    version = time.time_ns()
+    df.write.parquet(f"{path.rstrip('/')}/rows-{version}")
+    listed = df.sparkSession.range(1).select(F.lit(version).alias("version"))
+    listed.write.mode("append").parquet(f"{path.rstrip('/')}/versions")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the table at ``path``."""
+    latest = spark.read.parquet(f"{path.rstrip('/')}/versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/rows-{latest}")

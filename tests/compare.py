@@ -20,11 +20,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return v
+        return v if digits is None else round(v, digits)
     if isinstance(v, bool):
         return v
     if isinstance(v, datetime.datetime):
@@ -32,12 +32,15 @@ def _norm(v):
     return v
 
 
-def _rows(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _rows(rows, digits=None) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+
 
+def assert_same_rows(df, con, sql: str, ordered: bool = False, digits: int | None = None) -> int:
+    """Assert the DataFrame and the SQL give the same columns and the same rows.
 
-def assert_same_rows(df, con, sql: str, ordered: bool = False) -> int:
-    """Assert the DataFrame and the SQL give the same columns and the same rows."""
+    ``digits`` rounds doubles first, for values that depend on the order of a sum.
+    """
     got = df.collect()
     cur = con.execute(sql)
     names = [d[0].lower() for d in cur.description]
@@ -47,7 +50,7 @@ def assert_same_rows(df, con, sql: str, ordered: bool = False) -> int:
         assert [tuple(_norm(v) for v in r) for r in got] == [
             tuple(_norm(v) for v in r) for r in want
         ]
-    g, w = _rows(got), _rows(want)
+    g, w = _rows(got, digits), _rows(want, digits)
     if g != w:
         extra = list((g - w).items())[:5]
         missing = list((w - g).items())[:5]
