@@ -24,6 +24,10 @@ REPORT_JOBS = [
     jobs.quote_context,
     jobs.quote_neighbours,
     jobs.best_quote_per_second,
+    jobs.fill_markouts,
+    jobs.order_shortfall,
+    jobs.venue_best_execution,
+    jobs.quoted_spread_by_day,
 ]
 
 
@@ -92,3 +96,12 @@ def test_quotes_are_reduced_before_their_shuffle(spark, folder, no_broadcast, jo
         l for l in lines if "Exchange" in l and "hashpartitioning" in l and "best_bid_price" in l
     ]
     assert not raw_shuffles
+
+
+@pytest.mark.parametrize("job", [jobs.execution_quality, jobs.execution_quality_exact])
+def test_whole_fills_are_never_shuffled_by_instrument_alone(spark, folder, no_broadcast, job):
+    """Notes travel once by instrument and second, so a busy instrument fills no single task."""
+    nodes = _plan(job(spark, folder)).split("\n\n")
+    wide = [n for n in nodes if re.match(r"\(\d+\) Exchange", n.strip()) and "trader_note" in n]
+    keys = [re.sub(r"#\d+", "", re.search(r"hashpartitioning\((.*), \d+\)", n).group(1)) for n in wide]
+    assert [k for k in keys if "venue" in k] == ["isin, venue, coalesce(time, 1970-01-01 00:00:00), isnull(time)"]
