@@ -104,10 +104,15 @@ def own_second_slippage(
     return score_own_second(timed_trades(executions), best_quotes(marketdata, refdata), zero_spread)
 
 
-def score_own_second(trades: DataFrame, seconds: DataFrame, zero_spread: str = "signed") -> DataFrame:
-    """Own-second slippage from timed continuous fills and per-second best quotes."""
+def score_own_second(
+    trades: DataFrame, seconds: DataFrame, zero_spread: str = "signed", scored: DataFrame | None = None
+) -> DataFrame:
+    """Own-second slippage from timed continuous fills and per-second best quotes.
+
+    ``scored`` holds the ``(isin, venue)`` whose fills are scored; by default those quoted.
+    """
     check_time_types(trades, seconds)
-    covered = covered_seconds(trades, quoted_keys(seconds)).join(seconds, list(KEY_TIME), "left")
+    covered = covered_seconds(trades, scored or quoted_keys(seconds)).join(seconds, list(KEY_TIME), "left")
     scored = at_second(trades, covered).withColumn("side", trade_side("quantity"))
     return scored.select(
         *OWN_SECOND_COLUMNS[:-1],
@@ -124,15 +129,17 @@ def score_trades(
     zero_spread: str = "signed",
     keep_quoted_flag: bool = False,
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+    scored: DataFrame | None = None,
 ) -> DataFrame:
     """The execution report from timed continuous fills and per-second best quotes.
 
     ``base_columns`` are the fill columns passed through, in order. With
     ``keep_quoted_flag`` the result also carries ``_quoted``: true when the fill's own
-    second holds a quote of its key.
+    second holds a quote of its key. ``scored`` holds the ``(isin, venue)`` whose fills are
+    reported; by default those quoted.
     """
     check_time_types(trades, seconds)
-    covered = covered_seconds(trades, quoted_keys(seconds))
+    covered = covered_seconds(trades, scored or quoted_keys(seconds))
     # The context is built from the seconds of all continuous fills, not only the
     # covered ones: a key without quotes retains no second and matches no fill, so
     # the report is the same, and the plan needs the quoted key set only once.

@@ -10,9 +10,9 @@ processes everything present, then returns the final result as a batch
 Rows may arrive in any order and any time late, and none may be dropped, so no
 event-time watermark is used and no state store grows with history: each
 micro-batch lands its own partial aggregate (venue and day; trade id; instrument
-and second), and reading merges the partials. Scores that depend on quotes which
-may still arrive are computed from the landed fills and the landed per-second
-quotes whenever the job runs, so they are revised until input ends.
+and second), and reading merges the partials. Scores are kept too: each run scores only the
+fills that its new rows can change (:mod:`fillscope.streaming.revisions`), so they are revised
+until input ends.
 """
 
 from __future__ import annotations
@@ -21,17 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillscope.functions import as_wall_clock, calendar_date
+from fillscope.operators.coverage import traded_keys
+from fillscope.operators.seconds import quote_seconds
 from fillscope.plans.quality import keyed_quotes, score_own_second, score_trades, timed_trades
-from fillscope.operators.seconds import KEY_TIME, quote_seconds
 from fillscope.session import run_dir
 from fillscope.sources.tables import EXECUTIONS, MARKETDATA, REFDATA, read_named_table, table_path
 from fillscope.streaming.landing import (
     land_batch_aggregates,
-    land_rows,
     read_batch_aggregates,
-    read_rows,
     stream_source,
 )
+from fillscope.streaming.revisions import ScoreStore, merged_seconds
 
 
 def _work_dir(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
@@ -93,11 +93,11 @@ def duplicate_trade_ids_stream(
 
 def land_quote_seconds(
     spark: SparkSession, tables_dir: str, work: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Land per-second best quotes from the quote stream; return their current value.
+) -> str:
+    """Land per-second best quotes from the quote stream; return the folder of the batches.
 
     Each micro-batch joins its quotes to the (fixed) reference data for their ISIN
-    and reduces them to one row per instrument, market and second; reading takes the
+    and reduces them to one row per instrument, market and second; readers take the
     maximum bid and minimum ask over the batches.
     """
     quotes = stream_source(spark, table_path(tables_dir, MARKETDATA), max_files_per_trigger)
@@ -110,20 +110,17 @@ def land_quote_seconds(
     land_batch_aggregates(
         quotes, best_per_second, out, f"{work}/checkpoints/quote_seconds", "quote_seconds"
     )
-    return (
-        read_batch_aggregates(spark, out)
-        .groupBy(*KEY_TIME)
-        .agg(F.max("best_bid").alias("best_bid"), F.min("best_ask").alias("best_ask"))
-    )
+    return out
 
 
 def land_trades(
     spark: SparkSession, tables_dir: str, work: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Land continuous fills with their rounded second; return all landed so far."""
+) -> str:
+    """Land continuous fills with their rounded second; return the folder of the batches."""
     trades = timed_trades(_fills(spark, tables_dir, max_files_per_trigger))
-    land_rows(trades, f"{work}/trades", f"{work}/checkpoints/trades", "continuous_trades")
-    return read_rows(spark, f"{work}/trades", trades.schema)
+    out = f"{work}/trades"
+    land_batch_aggregates(trades, lambda batch: batch, out, f"{work}/checkpoints/trades", "trades")
+    return out
 
 
 def best_quote_per_second_stream(
@@ -134,7 +131,8 @@ def best_quote_per_second_stream(
 ) -> DataFrame:
     """Per-second best bid and ask per instrument and market, from a quote stream."""
     work = _work_dir(spark, work_dir, "best_quote_per_second_stream")
-    best = land_quote_seconds(spark, tables_dir, work, max_files_per_trigger)
+    landed = land_quote_seconds(spark, tables_dir, work, max_files_per_trigger)
+    best = merged_seconds(read_batch_aggregates(spark, landed))
     return best.where(F.col("time").isNotNull()).select(
         "isin", F.col("venue").alias("primary_mic"), "time", "best_bid", "best_ask"
     )
@@ -148,9 +146,13 @@ def own_second_slippage_stream(
 ) -> DataFrame:
     """Own-second slippage of covered continuous fills, from fill and quote streams."""
     work = _work_dir(spark, work_dir, "own_second_slippage_stream")
-    seconds = land_quote_seconds(spark, tables_dir, work, max_files_per_trigger)
+    quotes = land_quote_seconds(spark, tables_dir, work, max_files_per_trigger)
     trades = land_trades(spark, tables_dir, work, max_files_per_trigger)
-    return score_own_second(trades, seconds)
+
+    def score(fills: DataFrame, seconds: DataFrame) -> DataFrame:
+        return score_own_second(fills, seconds, scored=traded_keys(fills))
+
+    return ScoreStore(spark, f"{work}/scores", quotes, trades, score, reach=0).update()
 
 
 def _quality_stream(
@@ -162,11 +164,16 @@ def _quality_stream(
     purpose: str,
 ) -> DataFrame:
     work = _work_dir(spark, work_dir, purpose)
-    seconds = land_quote_seconds(spark, tables_dir, work, max_files_per_trigger)
+    quotes = land_quote_seconds(spark, tables_dir, work, max_files_per_trigger)
     trades = land_trades(spark, tables_dir, work, max_files_per_trigger)
     refdata = read_named_table(spark, tables_dir, REFDATA)
-    base = [c for c in trades.columns if c != "time"]
-    return score_trades(trades, seconds, refdata, base, neighbours=neighbours)
+
+    def score(fills: DataFrame, seconds: DataFrame) -> DataFrame:
+        base = [c for c in fills.columns if c != "time"]
+        return score_trades(fills, seconds, refdata, base, neighbours, scored=traded_keys(fills))
+
+    reach = 1 if neighbours == "exact" else None
+    return ScoreStore(spark, f"{work}/scores", quotes, trades, score, reach).update()
 
 
 def execution_quality_stream(

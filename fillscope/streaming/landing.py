@@ -7,13 +7,12 @@ ever seen, growing with all history). Instead:
 
 * every aggregate the jobs keep combines associatively (count, max, min), so each
   micro-batch aggregates only its own rows and :func:`land_batch_aggregates` writes
-  that partial result to ``<out>/batch_id=<n>``, replacing the folder if the batch
+  that partial result to ``<out>/_batch_id=<n>``, replacing the folder if the batch
   is re-run after a failure (a re-run batch reads the same logged offsets), so a
   restarted query never counts a row twice. Readers merge the partials with the
   same aggregate (sum of counts, max of maxima, min of minima); a late row simply
   lands in a later batch and joins its group when read;
-* row streams go through Spark's file sink (:func:`land_rows`), which commits each
-  batch's files in a log, so readers never see a half-written or repeated batch.
+* fills land the same way, each batch as it is.
 
 Each query runs with ``availableNow``: it processes everything present, in as
 many micro-batches as the source allows, and stops; run again on the same
@@ -24,13 +23,15 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fillscope.sources.tables import lowercase_columns
 
-BATCH_ID = "batch_id"
+BATCH_ID = "_batch_id"
 
 
 def stream_source(
@@ -45,9 +46,10 @@ def stream_source(
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = batch.inputFiles()
     name = posixpath.basename(path.rstrip("/"))
-    if len(files) == 1 and posixpath.basename(files[0]) == name:
+    some_row = batch.select("_metadata.file_path").first()
+    some_file = some_row[0] if some_row else "".join(batch.inputFiles()[:1])
+    if unquote(some_file).endswith(f"/{'/'.join(path.rstrip('/').split('/')[-2:]).lstrip('/')}"):
         # A single file: watch its folder, restricted to that file name.
         stream = reader.option("pathGlobFilter", name).parquet(posixpath.dirname(path.rstrip("/")))
     else:
@@ -55,6 +57,12 @@ def stream_source(
     return lowercase_columns(stream)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0, numPartitions=1).select(*columns)
+
+
 def land_batch_aggregates(
     rows: DataFrame,
     aggregate: Callable[[DataFrame], DataFrame],
@@ -64,14 +72,12 @@ def land_batch_aggregates(
 ) -> None:
     """Run a row stream to completion, landing ``aggregate`` of each micro-batch.
 
-    ``aggregate`` must be a grouped aggregation whose results merge by aggregating
-    again; the batch is aggregated with partial combining map-side like any batch job.
+    ``aggregate`` is a grouped aggregation whose results merge by aggregating again,
+    or returns the rows as they are.
     """
     spark = rows.sparkSession
     # A committed empty batch -1 lets readers load the folder before any data lands.
-    spark.createDataFrame([], aggregate(rows).schema).write.mode("overwrite").parquet(
-        f"{out_dir}/{BATCH_ID}=-1"
-    )
+    empty_table(spark, aggregate(rows).schema).write.mode("ignore").parquet(f"{out_dir}/{BATCH_ID}=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         aggregate(batch).write.mode("overwrite").parquet(f"{out_dir}/{BATCH_ID}={batch_id}")
@@ -86,25 +92,12 @@ def land_batch_aggregates(
     query.awaitTermination()
 
 
+def read_batches(spark: SparkSession, out_dir: str, after: int = -1) -> DataFrame:
+    """Rows landed by batches later than ``after``, with the batch in ``BATCH_ID``."""
+    return spark.read.parquet(out_dir).where(F.col(BATCH_ID) > after)
+
+
 def read_batch_aggregates(spark: SparkSession, out_dir: str) -> DataFrame:
     """The partial aggregates landed by :func:`land_batch_aggregates`, one row per batch
     and group; the caller merges them."""
-    return spark.read.parquet(out_dir).drop(BATCH_ID)
-
-
-def land_rows(rows: DataFrame, out_dir: str, checkpoint_dir: str, name: str) -> None:
-    """Append a row stream to a Parquet folder through the exactly-once file sink."""
-    query = (
-        rows.writeStream.queryName(name)
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def read_rows(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """Rows landed by :func:`land_rows` (only committed batches)."""
-    return spark.read.schema(schema).parquet(out_dir)
+    return read_batches(spark, out_dir).drop(BATCH_ID)

@@ -3,13 +3,17 @@
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_over
 from fillscope.operators import profile, seconds, validation
 from fillscope.plans import quality
 from fillscope.streaming import jobs as stream_jobs
+from fillscope.streaming import revisions
+from fillscope.streaming.landing import BATCH_ID
 
 SOURCE = "odd"
 PARTS = 4
@@ -91,6 +95,47 @@ def test_stream_resumes_to_batch_result(spark, streamed_tables, scratch, name):
     assert_same_rows(result, duckdb_over(src), sql)
 
 
+@pytest.mark.parametrize("name", ["execution_quality_stream", "execution_quality_exact_stream"])
+def test_a_run_scores_only_what_new_rows_can_change(spark, streamed_tables, scratch, name):
+    """One quote that comes late revises its own surroundings and leaves other scores alone."""
+    tables, rest, src = streamed_tables
+    for table, slices in rest.items():
+        _add(os.path.join(tables, f"{table}.parquet"), slices)
+    job, _ = STREAM_CASES[name]
+    work = os.path.join(scratch, "work")
+    before = job(spark, tables, work_dir=work).where("best_bid IS NOT NULL AND time IS NOT NULL")
+    fill = before.orderBy("trade_id", "time").first()
+    quotes = pq.read_table(os.path.join(src, "marketdata.parquet"))
+    refdata = pq.read_table(os.path.join(src, "refdata.parquet")).to_pylist()
+    listings = [r["Id"] for r in refdata if r["ISIN"] == fill.isin]
+    late = {  # made up for this test: a bid above all others of that second
+        "listing_id": listings[0], "event_timestamp": fill.time, "primary_mic": fill.venue,
+        "market_state": "CONTINUOUS_TRADING", "best_bid_price": fill.best_bid + 1000, "best_ask_price": None,
+    }
+    _add(os.path.join(tables, "marketdata.parquet"), [(90, pa.Table.from_pylist([late], quotes.schema))])
+    after = job(spark, tables, work_dir=work)
+    same = (F.col("isin") == fill.isin) & (F.col("venue") == fill.venue) & (F.col("time") == F.lit(fill.time))
+    assert {r.best_bid for r in after.where(same).collect()} == {fill.best_bid + 1000}
+    revised = spark.read.parquet(os.path.join(work, "scores", "revised")).collect()
+    assert {(r.isin, r.venue) for r in revised} == {(fill.isin, fill.venue)}
+    if name != "execution_quality_stream":
+        assert all(abs((r.time - fill.time).total_seconds()) <= 1 for r in revised)
+
+
+def test_merged_pieces_give_the_same_result(spark, streamed_tables, scratch, monkeypatch):
+    monkeypatch.setattr(revisions, "MAX_PIECES", 1)
+    tables, rest, src = streamed_tables
+    job, sql = STREAM_CASES["own_second_slippage_stream"]
+    work = os.path.join(scratch, "work")
+    job(spark, tables, work_dir=work)
+    for i in range(PARTS // 2):
+        for table, slices in rest.items():
+            _add(os.path.join(tables, f"{table}.parquet"), slices[i : i + 1])
+        result = job(spark, tables, work_dir=work)
+    assert len(os.listdir(os.path.join(work, "scores", "seconds"))) == 1 + PARTS // 2
+    assert_same_rows(result, duckdb_over(src), sql)
+
+
 def test_stream_reads_a_single_table_file(spark, data_root, scratch):
     """A table stored as one file streams as one batch and gives the batch result."""
     folder = os.path.join(data_root, "sf0.001")
@@ -118,7 +163,7 @@ def test_rerun_batch_is_not_counted_twice(spark, streamed_tables, scratch, name,
     job(spark, tables, work_dir=work, max_files_per_trigger=1).collect()
     commits = os.path.join(work, "checkpoints", folder, "commits")
     last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
-    assert f"batch_id={last}" in os.listdir(os.path.join(work, folder))
+    assert f"{BATCH_ID}={last}" in os.listdir(os.path.join(work, folder))
     # A crash before the commit leaves neither the commit file nor its checksum.
     for leftover in (last, f".{last}.crc"):
         if os.path.exists(os.path.join(commits, leftover)):
