@@ -105,3 +105,51 @@ def test_whole_fills_are_never_shuffled_by_instrument_alone(spark, folder, no_br
     wide = [n for n in nodes if re.match(r"\(\d+\) Exchange", n.strip()) and "trader_note" in n]
     keys = [re.sub(r"#\d+", "", re.search(r"hashpartitioning\((.*), \d+\)", n).group(1)) for n in wide]
     assert [k for k in keys if "venue" in k] == ["isin, venue, coalesce(time, 1970-01-01 00:00:00), isnull(time)"]
+
+
+@pytest.fixture()
+def small_broadcasts(spark):
+    """Plan as for large tables: only what is known to be small may be broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100KB")
+    yield
+    spark.conf.set(key, before)
+
+
+def _shuffled(df) -> list[str]:
+    """The shuffles of a plan, each with its columns."""
+    return [n for n in _plan(df).split("\n\n") if re.match(r"\(\d+\) Exchange", n.strip())]
+
+
+@pytest.mark.parametrize(
+    "job, wide",
+    [
+        (jobs.traded_quotes, "best_bid_price"),
+        (jobs.quoted_trades, "trader_note"),
+        (jobs.uncovered_executions, "trader_note"),
+    ],
+)
+def test_rows_filtered_by_a_small_key_set_are_not_shuffled(spark, folder, small_broadcasts, job, wide):
+    """The key set is written down first, so its true size is known and it is broadcast."""
+    assert not [n for n in _shuffled(job(spark, folder)) if wide in n]
+
+
+def test_probe_quotes_reads_quotes_once(spark, folder):
+    plan = _plan(jobs.probe_quotes(spark, folder))
+    scans = [s for s in re.findall(r"ReadSchema: (struct<[^>]*>)", plan) if "event_timestamp" in s or "listing_id" in s]
+    assert len(scans) == 1
+
+
+def test_coverage_by_venue_counts_before_it_shuffles(spark, folder, no_broadcast):
+    lines = [l for l in _plan(jobs.coverage_by_venue(spark, folder), mode="simple").splitlines() if l.strip()]
+    counted = [i for i, l in enumerate(lines) if "partial_count(1)" in l]
+    assert counted and all("Exchange hashpartitioning(isin" in lines[i - 1] for i in counted)
+
+
+def test_duplicate_rows_shuffles_only_suspects(spark, folder, small_broadcasts):
+    """Whole rows meet the repeated hashes in a broadcast join before anything is shuffled."""
+    lines = _plan(jobs.duplicate_execution_rows(spark, folder), mode="simple").splitlines()
+    shuffles = [i for i, l in enumerate(lines) if "Exchange hashpartitioning" in l]
+    joins = [i for i, l in enumerate(lines) if "BroadcastHashJoin" in l and "LeftSemi" in l]
+    assert len(shuffles) == len(joins) == 1 and shuffles[0] < joins[0]
