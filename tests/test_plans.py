@@ -112,7 +112,7 @@ def small_broadcasts(spark):
     """Plan as for large tables: only what is known to be small may be broadcast."""
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
-    spark.conf.set(key, "100KB")
+    spark.conf.set(key, "30KB")
     yield
     spark.conf.set(key, before)
 
