@@ -16,6 +16,9 @@ import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -32,9 +35,13 @@ LOOKALIKES = {
 }
 SEPARATORS = " .-_*~'/\\,"
 SYMBOLS = 64
-NOISE = re.compile(r"([^\W\d_])\1\1|[^\W\d_][\d@$!|+(€£¡.*~_/\\-]+[^\W\d_]|^[@$!|+(€£¡\d][^\W\d_]{2}")
-SPACED = re.compile(r"(?<!\S)(?:\S[ ]){3,}\S(?!\S)")
+# Letters that each differ from the next can only stand for themselves, and what surrounds
+# them is dropped unless it may be a letter.
+AROUND = rf"(?:[^\w{re.escape(''.join(LOOKALIKES))}]|_)*+"
+PLAIN = re.compile(rf"{AROUND}(?:([^\W\d_])(?!\1))*{AROUND}")
+SPACED = re.compile(r"(?<![^\W_])(?:\S[ ]){3,}\S(?![^\W_])")
 LETTERS = re.compile(r"[^\W\d_]+")
+RUN = re.compile(r"(.)\1*", re.S)
 PREFIXES = (4, 5, 6)
 
 
@@ -51,6 +58,7 @@ def symbol_classes() -> np.ndarray:
 
 
 CLASSES = symbol_classes()
+CLASS_LIST, LAST_CLASS = CLASSES.tolist(), len(CLASSES) - 1
 
 
 def classes_of(text: str) -> np.ndarray:
@@ -92,44 +100,54 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(smooth / smooth.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def lattice(token: str) -> list[list[tuple[str, float]]]:
-    """For each run of equal characters, what it may stand for and at what cost.
+@lru_cache(maxsize=100_000)
+def readings(char: str, n: int, edge: bool) -> list[tuple[str, float]]:
+    """What a run of ``n`` equal characters (3 for more) may stand for and at what cost.
 
     ``#`` ends a word, the empty string drops the run.
     """
-    steps = []
-    for run in re.finditer(r"(.)\1*", token, re.S):
-        char, n = run[1], len(run[0])
-        if char in SEPARATORS:
-            steps.append([("", 0.5), ("#", 2.0)] if n == 1 else [("#", 0.0)])
-        elif char.isalpha():
-            once, twice = (char, 0.0 if n == 1 else 1.0), (char * 2, 0.0 if n == 2 else 2.0)
-            steps.append([once] if n == 1 else [once, twice])
-        else:
-            options = [(letter, 1.0) for letter in LOOKALIKES.get(char, "")]
-            edge = run.start() == 0 or run.end() == len(token)
-            away = 4.0 if edge and not char.isdigit() else 12.0
-            steps.append([*options, ("#", away), ("", away + 1)])
-    return steps
-
-
-def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest words behind a disguised lower-case token, joined by blanks."""
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for options in [*lattice(token), [("#", 0.0)]]:
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (before, last), (cost, out) in best.items():
+    if char in SEPARATORS:
+        return [("", 0.5), ("#", 2.0)] if n == 1 else [("#", 0.0)]
+    if char.isalpha():
+        once, twice = (char, 0.0 if n == 1 else 1.0), (char * 2, 0.0 if n == 2 else 2.0)
+        return [once] if n == 1 else [once, twice]
+    away = 4.0 if edge and not char.isdigit() else 12.0
+    return [*((letter, 1.0) for letter in LOOKALIKES.get(char, "")), ("#", away), ("", away + 1)]
+
+
+def lattice(token: str) -> Iterator[list[tuple[str, float]]]:
+    """The readings of each run of equal characters."""
+    for run in RUN.finditer(token):
+        start, end = run.span()
+        yield readings(run[1], min(end - start, 3), start == 0 or end == len(token))
+
+
+def restore(token: str, model: list[float]) -> str:
+    """The likeliest words behind a disguised lower-case token, joined by blanks.
+
+    ``model`` is the character model as a flat list. What all paths share is put aside
+    from time to time, so that the work grows only with the token's length.
+    """
+    done: list[str] = []
+    best: dict[int, tuple[float, str]] = {0: (0.0, "")}  # last two letter classes -> cheapest path
+    for step, options in enumerate(chain(lattice(token), [[("#", 0.0)]]), 1):
+        after: dict[int, tuple[float, str]] = {}
+        for letters, (cost, out) in best.items():
             for emitted, price in options:
-                a, b, total = before, last, cost + price
+                state, total = letters, cost + price
                 for char in emitted:
-                    c = 0 if char == "#" else int(CLASSES[min(ord(char), len(CLASSES) - 1)])
-                    if not (b == 0 and c == 0):
-                        total -= float(model[a, b, c])
-                    a, b = b, c
-                if (a, b) not in after or total < after[a, b][0]:
-                    after[a, b] = (total, out + emitted)
+                    c = 0 if char == "#" else CLASS_LIST[min(ord(char), LAST_CLASS)]
+                    if c or state % SYMBOLS:
+                        total -= model[state * SYMBOLS + c]
+                    state = state % SYMBOLS * SYMBOLS + c
+                if state not in after or total < after[state][0]:
+                    after[state] = (total, out + emitted)
         best = after
-    return min(best.values())[1].replace("#", " ").strip()
+        if step % 64 == 0:
+            shared = commonprefix([out for _, out in best.values()])
+            done.append(shared)
+            best = {state: (cost, out[len(shared) :]) for state, (cost, out) in best.items()}
+    return "".join([*done, min(best.values())[1]]).replace("#", " ").strip()
 
 
 def features(word: str) -> list[str]:
@@ -142,11 +160,11 @@ class Restorer(dict):
 
     def __init__(self, model: np.ndarray, most: int = 300_000):
         super().__init__()
-        self.model, self.most = model, most
+        self.model, self.most = model.ravel().tolist(), most
 
     def __missing__(self, token: str) -> tuple[str, ...]:
         words = LETTERS.findall(token)
-        if len(token) <= 60 and NOISE.search(token):
+        if not PLAIN.fullmatch(token):
             words += restore(token, self.model).split()
         if len(self) >= self.most:
             self.clear()

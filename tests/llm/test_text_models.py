@@ -21,6 +21,7 @@ def labelled(spark, docs_of, prose):
         rows.append((i, f"{prose(30, i)} {insult} {prose(30, i + 1000)}", "en", "a"))
         labels.append((i, int(bool(insult)), i % 2))
     tests = ["z0rgw1t", "zoooorgwit", "z.o.r.g.w.i.t", "z o r g w i t", "plumk0f!!", "PLUMKOF,"]
+    tests += ["zzoorrggwwiitt", "20r9w17", "zorgwi7", "z,o,r,g,w,i,t", "z o r g w i t.", "(p l u m k o f)", "x1_" * 30 + "--z0rgw1t"]
     rows += [(1000 + i, f"{prose(20, i)} {t} {prose(20, i + 5)}", "en", "a") for i, t in enumerate(tests)]
     rows += [(2000, None, None, None), (2001, "", "en", "a"), (2002, prose(60_000, 3), "en", "a")]
     return docs_of(rows), spark.createDataFrame(labels, "doc_id long, toxic int, quality int"), len(tests)
