@@ -30,12 +30,21 @@ def drop_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; repeated rows count once."""
-    found = staged(simhash.near_duplicates(docs, shingle=3, max_bits=2), "pipeline")
-    others = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group; repeated rows count once.
+
+    Ids may be null or stand for several texts, so rows are told apart by id and text.
+    """
+    key = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"),
+    )
+    found = staged(simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, max_bits=2), "pipeline")
+    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("key")).distinct()
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
+    kept = keyed.join(others, "key", "left_anti")
     repeated = not found.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    return (kept.dropDuplicates(["key"]) if repeated else kept).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fillscope.llm import embedding_dedup, simhash
 from fillscope.llm.common import components
 from fillscope.llm.graph import local_components
@@ -49,6 +50,16 @@ def test_simhash_groups(spark, docs_of, prose):
     assert simhash.near_duplicates(docs_of([])).count() == 0
 
 
+def test_null_and_repeated_ids_lose_no_text(spark, docs_of, prose):
+    a, b, c, d, e = (prose(300, i) for i in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (3, c), (8, e), (8, e), (None, e), (9, None), (9, "")]
+    docs = docs_of([(i, text, "en", "a") for i, text in rows])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted((r.text or "", r.doc_id) for r in kept.collect())
+    assert found == sorted([(a, None), (b, None), (c, 3), (d, 7), (e, 8), ("", 9)])
+
+
 @pytest.mark.parametrize("block_rows", [16, 1024])
 def test_embedding_links(spark, block_rows):
     draw = np.random.default_rng(3)
