@@ -28,6 +28,8 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, task int"
 )
+# Has an id of its own, the one after the ranks, wherever it stands in a text.
+END_OF_TEXT = "<|endoftext|>"
 
 
 def vocabulary(path: str) -> dict[bytes, int]:
@@ -45,7 +47,8 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], most: int = 400_000):
         super().__init__()
-        self.bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        special = {END_OF_TEXT: len(ranks)}
+        self.bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.most = most
 
     def __missing__(self, part: str) -> bytes:
@@ -57,7 +60,7 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self.bpe.encode_ordinary(text))
+        return b"".join(i.to_bytes(4, "little") for i in self.bpe.encode(text, allowed_special="all"))
 
     def encode(self, text: str) -> bytes:
         parts = text.split()

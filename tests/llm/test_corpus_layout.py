@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fillscope.llm import chat, mixing, packing, quality_rules, web_archive
 
@@ -43,16 +44,17 @@ def test_packing_round_trip(docs_of, prose):
     ranks = packing.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = [prose(3 + i * 7 % 400, i) for i in range(150)]
     texts += [None, "", " ", "  two  blanks \n\n  and\tmore ", "it's 12 o'clock", prose(9000, 1), texts[0], "ééé ñ 漢字 <|endoftext|>"]
+    texts += ["a <|endoftext|> b", "a<|endoftext|>b  <|endoftext|><|endoftext|>\n", "<|endoftext|>"]
     docs = docs_of([(i, t, "en", "a") for i, t in enumerate(texts)]).repartition(4)
     pieces = packing.pack(docs, ranks, with_ids=True, open_windows=4).collect()
     whole, windows = defaultdict(list), defaultdict(list)
     for p in pieces:
         whole[p.doc_id].append((p.start, bytes(p.ids)))
         windows[p.sequence_id].append((p.offset, p.length))
-    bpe = packing.Encoder(ranks).bpe
+    bpe = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for i, text in enumerate(texts):
         ids = np.frombuffer(b"".join(part for _, part in sorted(whole[i])), "<u4").tolist()
-        assert ids == [*bpe.encode_ordinary(text or ""), 1]
+        assert ids == [*bpe.encode(text or "", add_special_tokens=False).ids, 1]
     for parts in windows.values():
         ends = 0
         for offset, length in sorted(parts):
