@@ -60,6 +60,8 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor, bands: tuple,
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     ratio = len(compressor.compress(raw)) / len(raw) if raw else 1.0
     chunks = [raw[i : i + CHUNK] for i in range(0, len(raw) - CHUNK + 1, CHUNK)]
+    if chunks and len(raw) % CHUNK:
+        chunks.append(raw[-CHUNK:])
     bad = sum(not in_band(CHUNK, len(compressor.compress(c)) / CHUNK, bands) for c in chunks)
     bad_share = bad / len(chunks) if chunks else 0.0
     return (
@@ -78,7 +80,8 @@ def quality_rules(bands: tuple = BANDS, max_bad_chunks: float = 0.25, level: int
     """A function from a text column to the struct ``RULES``.
 
     ``in_band`` is false where the whole text leaves the band of its length or more than
-    ``max_bad_chunks`` of its full chunks leave theirs. A null text counts as empty; an
+    ``max_bad_chunks`` of its chunks leave theirs; the last chunk ends with the text and may
+    overlap the one before. A null text counts as empty; an
     empty or very short text is in band.
     """
 

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -84,6 +85,18 @@ def test_quality_rules(docs_of, prose):
     assert found[1].n_words == 0
 
 
+def test_noise_after_the_last_full_chunk_counts(prose):
+    words = prose(2000, 3).encode()[:4096].decode()
+    noise = base64.b64encode(np.random.default_rng(0).bytes(4000)).decode()
+    compressor = zstandard.ZstdCompressor(level=3)
+
+    def kept(text):
+        return quality_rules.judge(text, compressor, quality_rules.BANDS, 0.25)[-1]
+
+    assert kept(words) and kept(words + words[::-1][:1000])
+    assert not kept(words + noise[:4095]) and not kept(words + noise[:4096])
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://h{i % 7}.example.com/p/{i}?q={i}", f"<p>é {i // 3}</p>" * 50) for i in range(300)]
     pages += [(900, None, None), (901, "http://[bad", ""), (902, "two words\r\n", "x"), (903, "http://a.b/" + "y" * 3000, "z"),
