@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.llm.common import read, staged
+from fillscope.llm.common import map_rows, read, staged
 from fillscope.session import run_dir
 
 MAX_KEY = 400
@@ -33,8 +33,8 @@ PART_BYTES = 16 << 20  # compressed bytes of archive that one task reads
 CAPTURE = "key string, url string, page_id long, file string, start long, size long"
 
 
-def url_key(url: str | None, page_id: int) -> str:
-    """Sort key of a capture: reversed host, path and query, then the page's number."""
+def url_key(url: str | None, page_id: int | None) -> str:
+    """Sort key of a capture: reversed host, path and query, then the page's number if it has one."""
     try:
         parts = urlsplit(url or "")
         host = ",".join(reversed((parts.hostname or "").removeprefix("www.").split(".")))
@@ -42,10 +42,14 @@ def url_key(url: str | None, page_id: int) -> str:
     except ValueError:  # not a valid address, such as an unclosed bracket in the host
         place = f"){url}"
     place = "".join(c if c > " " else "%20" for c in place)
-    return f"{place[:MAX_KEY]} {page_id + (1 << 63):020d}"
+    return f"{place[:MAX_KEY]} {'-' if page_id is None else f'{page_id + (1 << 63):020d}'}"
 
 
-def warc_record(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
+def page_urn(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def warc_record(page_id: int | None, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
     """One record, compressed: a response, or a revisit of the page it refers to."""
     payload = (html or "").encode("utf-8", "replace")
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -53,11 +57,11 @@ def warc_record(page_id: int, url: str | None, html: str | None, refers_to: int
     block = http.encode() + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": page_urn(page_id),
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else "".join(c if c > " " else "%20" for c in url),
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
+        "WARC-Refers-To": None if refers_to is None else page_urn(refers_to),
         "WARC-Profile": None if refers_to is None
         else "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "Content-Type": "application/http; msgtype=response",
@@ -75,15 +79,15 @@ def headers(block: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}, rest
 
 
-def parsed(record: bytes) -> tuple[int, str, bytes, int, str, int | None]:
+def parsed(record: bytes) -> tuple[int | None, str, bytes, int, str, int | None]:
     """Of a compressed record: page, type, payload, and its full payload's size and digest;
     the page it refers to."""
     fields, block = headers(zlib.decompress(record, wbits=31))
     http, payload = headers(block[: int(fields["content-length"])])
-    page, refers = (
-        int(fields[n].removeprefix("<urn:page:").removesuffix(">")) if n in fields else None
-        for n in ("warc-record-id", "warc-refers-to")
+    numbers = (
+        fields.get(n, "").removeprefix("<urn:page:").removesuffix(">") for n in ("warc-record-id", "warc-refers-to")
     )
+    page, refers = (int(number) if number else None for number in numbers)
     if fields["warc-type"] == "revisit":
         size, digest = int(http["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
     else:
@@ -186,7 +190,7 @@ def write_archive(
         .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "payloads",
     )
-    refers = F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to")
+    refers = F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept")).alias("refers_to")
     captures = write_records(
         pages.join(repeated, "digest", "left").select("page_id", "url", "html", refers), folder, date
     )
@@ -195,16 +199,20 @@ def write_archive(
 
 
 def located(archive: Archive, wanted: DataFrame) -> DataFrame:
-    """Places of the records of ``wanted (url, page_id)``, by binary search in directory and block."""
+    """Places of the records of ``wanted (url, page_id)``, by binary search in directory and block.
+
+    Captures with equal keys may fill several blocks; all that can hold a key are searched.
+    """
     directory = sorted(map(tuple, archive.directory.collect()))
     firsts, folder = [row[0] for row in directory], archive.folder
 
-    @F.pandas_udf("struct<key: string, block: int>")
-    def sought(urls, pages):
-        import pandas as pd
-
-        keys = [url_key(url, page) for url, page in zip(urls, pages, strict=True)]
-        return pd.DataFrame({"key": keys, "block": [max(0, bisect_right(firsts, k) - 1) for k in keys]})
+    def sought(rows: dict) -> dict:
+        keys = [url_key(url, page) for url, page in zip(rows["url"], rows["page_id"], strict=True)]
+        return {
+            "key": keys,
+            "first": [max(0, bisect_left(firsts, k) - 1) for k in keys],
+            "last": [max(0, bisect_right(firsts, k) - 1) for k in keys],
+        }
 
     schema = pa.schema([("file", pa.string()), ("start", pa.int64()), ("size", pa.int64())])
 
@@ -226,7 +234,8 @@ def located(archive: Archive, wanted: DataFrame) -> DataFrame:
             yield batches_of(rows, schema)
 
     return (
-        wanted.distinct().select(sought("url", "page_id").alias("at")).select("at.key", "at.block")
+        map_rows(wanted.select("url", "page_id").distinct(), sought, "key string, first int, last int")
+        .select("key", F.explode(F.sequence("first", "last")).alias("block"))
         .repartition("block").sortWithinPartitions("block", "key")
         .mapInArrow(search, "file string, start long, size long")
     )

@@ -6,7 +6,7 @@ import base64
 import hashlib
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -97,6 +97,17 @@ def test_noise_after_the_last_full_chunk_counts(prose):
     assert not kept(words + noise[:4095]) and not kept(words + noise[:4096])
 
 
+def test_archive_finds_repeated_and_unnumbered_pages(spark):
+    big = (1 << 60) + 1
+    pages = [(5, "http://a.b/1", "x")] * 23 + [(big, "http://a.b/0", "y"), (None, "http://a.b/2", "x"), (None, None, "z")]
+    pages += [(i, f"http://a.b/{i}", "w") for i in range(10, 20)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    archive = web_archive.write_archive(df, block_lines=4)
+    found = web_archive.read_records(archive, web_archive.located(archive, df.select("url", "page_id"))).collect()
+    assert Counter(r.page_id for r in found) == Counter(page for page, _, _ in pages)
+    assert sorted(r.refers_to or 0 for r in found if r.page_id is None) == [0, 5]
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://h{i % 7}.example.com/p/{i}?q={i}", f"<p>é {i // 3}</p>" * 50) for i in range(300)]
     pages += [(900, None, None), (901, "http://[bad", ""), (902, "two words\r\n", "x"), (903, "http://a.b/" + "y" * 3000, "z"),
