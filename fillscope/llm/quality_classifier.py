@@ -26,7 +26,7 @@ REPEATED = 7
 
 def form(token: str) -> str:
     """The token with runs of capitals, other letters and digits each put as one sign."""
-    token = re.sub(r"\d+", "0", token[:64])
+    token = re.sub(r"\d+", "0", token)
     token = "".join("X" if c.isupper() else "x" if c.isalpha() else c for c in token)
     return re.sub(r"(.)\1+", r"\1\1", re.sub(r"(X|x)\1+", r"\1", token))
 

@@ -55,6 +55,10 @@ def test_language_of_held_out_texts(spark, docs_of, prose):
     assert {r.p.lang for r in asked.select(nothing("text").alias("p")).collect()} == {"und"}
 
 
+def test_form_covers_the_whole_token():
+    assert quality_classifier.form("Ab" + "c" * 100 + "!!!12") == "Xx!!0"
+
+
 def test_quality_learns_the_form_of_poor_texts(spark, docs_of, prose):
     def text(i):
         return prose(60, i) if i % 3 else prose(60, i).upper().replace(" ", "!! ")
