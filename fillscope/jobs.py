@@ -44,9 +44,11 @@ def _quoted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _covered_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _covered_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct seconds of covered continuous fills. Only these meet the quoted keys, so the fills
+    of a busy instrument never gather in one task."""
     trades = quality.timed_trades(_executions(spark, tables_dir))
-    return coverage.quoted_trades(trades, _quoted_keys(spark, tables_dir))
+    return coverage.covered_seconds(trades, _quoted_keys(spark, tables_dir)).where("time IS NOT NULL")
 
 
 # Loading and single-column derivations ------------------------------------------
@@ -251,8 +253,7 @@ def distinct_trade_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probe_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    covered = _covered_trades(spark, tables_dir)
-    return seconds.probe_seconds(seconds.trade_second_rows(covered))
+    return seconds.probe_seconds(_covered_seconds(spark, tables_dir))
 
 
 def probe_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,10 +284,7 @@ def quote_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_context_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every second of a covered continuous fill, with exact neighbour seconds."""
-    best = _best_quotes(spark, tables_dir)
-    trades = quality.timed_trades(_executions(spark, tables_dir))
-    covered = coverage.quoted_trades(trades, seconds.quoted_keys(best))
-    ctx = context.exact_context(best, seconds.trade_second_rows(covered))
+    ctx = context.exact_context(_best_quotes(spark, tables_dir), _covered_seconds(spark, tables_dir))
     return ctx.select(*context.CONTEXT_COLUMNS)
 
 

@@ -107,6 +107,19 @@ def test_whole_fills_are_never_shuffled_by_instrument_alone(spark, folder, no_br
     assert [k for k in keys if "venue" in k] == ["isin, venue, coalesce(time, 1970-01-01 00:00:00), isnull(time)"]
 
 
+@pytest.mark.parametrize("job", [jobs.probe_times, jobs.quote_context_exact])
+def test_fills_become_distinct_seconds_before_they_meet_by_instrument(spark, folder, no_broadcast, job):
+    """What is shuffled by ``(isin, venue)`` alone has been made distinct by second first."""
+    lines = [l for l in _plan(job(spark, folder), mode="simple").splitlines() if l.strip()]
+    depth = [re.search(r"[A-Z*]", l).start() for l in lines]
+    gathered = [i for i, l in enumerate(lines) if re.search(r"hashpartitioning\(isin#\d+L?, venue#\d+, \d+\)", l)]
+    assert gathered
+    for i in gathered:
+        end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        below = "\n".join(lines[i + 1 : end])
+        assert "tradetime" not in below or re.search(r"hashpartitioning\(isin#\d+, venue#\d+, time#\d+", below), below
+
+
 @pytest.fixture()
 def small_broadcasts(spark):
     """Plan as for large tables: only what is known to be small may be broadcast."""
