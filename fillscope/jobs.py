@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fillscope.functions import calendar_date, instrument_key, mid_price, trade_side
 from fillscope.functions.timing import as_wall_clock
 from fillscope.operators import coverage, listings, profile, seconds, validation
-from fillscope.plans import best_execution, context, diagnostics, quality, report
-from fillscope.session import run_dir, shared_dir, staged
-from fillscope.sources import versions
+from fillscope.plans import best_execution, context, diagnostics, positions, quality, report
+from fillscope.session import replace_table, run_dir, staged
 from fillscope.sources import csv as csv_sink
 from fillscope.sources.tables import (
     EXECUTIONS,
@@ -130,23 +129,18 @@ def clean_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_executions(
-    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, tables_dir: str, quarantine: str = "quarantined_executions"
 ) -> DataFrame:
     """Fills with one row per trade id: replays are dropped, contradicting rows set aside.
 
-    All rows of an id whose rows differ go to the quarantine table in ``quarantine_dir`` (by
-    default one in the session's shared folder), where they take the place of the last run's.
+    All rows of an id whose rows differ can be read as the table ``quarantine``, in place of the last
+    run's.
     """
     agreed, contradicting = validation.split_by_agreement(_executions(spark, tables_dir), "trade_id")
-    versions.write_version(contradicting, quarantine_dir or quarantine_path(spark))
+    replace_table(contradicting, quarantine)
     return agreed
 
 
-def quarantine_path(spark: SparkSession) -> str:
-    """Where :func:`repair_executions` sets rows aside by default; read it with ``read_version``."""
-    return f"{shared_dir(spark)}/fillscope/quarantined_executions"
-
-
 def approx_execution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_execution_totals(_executions(spark, tables_dir))
 
@@ -371,6 +365,21 @@ def quoted_spread_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_execution.quoted_spread_by_day(_best_quotes(spark, tables_dir))
 
 
+def _repaired_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per trade id, without those whose rows contradict each other."""
+    return validation.split_by_agreement(_executions(spark, tables_dir), "trade_id")[0]
+
+
+def daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Realised profit and open position per instrument, currency and day."""
+    return positions.daily_profit(_repaired_fills(spark, tables_dir), _refdata(spark, tables_dir))
+
+
+def self_crossing_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fills in which the desk may have bought from itself within a second."""
+    return positions.self_crossing_fills(_repaired_fills(spark, tables_dir))
+
+
 # Writing -------------------------------------------------------------------------------
 
 

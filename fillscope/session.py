@@ -43,3 +43,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_table(df: DataFrame, name: str) -> None:
+    """Write ``df`` to a new folder under the shared folder and let the catalog's ``name`` mean it.
+
+    ``name`` becomes a view of plain Parquet files, so readers see either the old rows or the new ones.
+    Earlier files stay, and a table of that name is not touched: the job then fails.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")

@@ -31,7 +31,7 @@ from fillscope.streaming.landing import (
     read_batch_aggregates,
     stream_source,
 )
-from fillscope.streaming.revisions import ScoreStore, merged_seconds
+from fillscope.streaming.revisions import current_scores, merged_seconds
 
 
 def _work_dir(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
@@ -152,7 +152,7 @@ def own_second_slippage_stream(
     def score(fills: DataFrame, seconds: DataFrame) -> DataFrame:
         return score_own_second(fills, seconds, scored=traded_keys(fills))
 
-    return ScoreStore(spark, f"{work}/scores", quotes, trades, score, reach=0).update()
+    return current_scores(spark, work, quotes, trades, score, reach=0)
 
 
 def _quality_stream(
@@ -173,7 +173,7 @@ def _quality_stream(
         return score_trades(fills, seconds, refdata, base, neighbours, scored=traded_keys(fills))
 
     reach = 1 if neighbours == "exact" else None
-    return ScoreStore(spark, f"{work}/scores", quotes, trades, score, reach).update()
+    return current_scores(spark, work, quotes, trades, score, reach)
 
 
 def execution_quality_stream(

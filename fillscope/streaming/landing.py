@@ -63,24 +63,25 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0, numPartitions=1).select(*columns)
 
 
-def land_batch_aggregates(
+def land_batches(
     rows: DataFrame,
-    aggregate: Callable[[DataFrame], DataFrame],
+    make: Callable[[DataFrame], dict[str, DataFrame]],
     out_dir: str,
     checkpoint_dir: str,
     name: str,
 ) -> None:
-    """Run a row stream to completion, landing ``aggregate`` of each micro-batch.
+    """Run a row stream to completion, landing the tables that ``make`` gives for each micro-batch.
 
-    ``aggregate`` is a grouped aggregation whose results merge by aggregating again,
-    or returns the rows as they are.
+    Each table has a folder of its name in ``out_dir``, with one sub-folder per batch.
     """
     spark = rows.sparkSession
-    # A committed empty batch -1 lets readers load the folder before any data lands.
-    empty_table(spark, aggregate(rows).schema).write.mode("ignore").parquet(f"{out_dir}/{BATCH_ID}=-1")
+    # A committed empty batch -1 lets readers load the folders before any data lands.
+    for table, df in make(empty_table(spark, rows.schema)).items():
+        empty_table(spark, df.schema).write.mode("ignore").parquet(f"{out_dir}/{table}/{BATCH_ID}=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        aggregate(batch).write.mode("overwrite").parquet(f"{out_dir}/{BATCH_ID}={batch_id}")
+        for table, df in make(batch).items():
+            df.write.mode("overwrite").parquet(f"{out_dir}/{table}/{BATCH_ID}={batch_id}")
 
     query = (
         rows.writeStream.queryName(name)
@@ -92,9 +93,25 @@ def land_batch_aggregates(
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, out_dir: str, after: int = -1) -> DataFrame:
-    """Rows landed by batches later than ``after``, with the batch in ``BATCH_ID``."""
-    return spark.read.parquet(out_dir).where(F.col(BATCH_ID) > after)
+def land_batch_aggregates(
+    rows: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    checkpoint_dir: str,
+    name: str,
+) -> None:
+    """Land ``aggregate`` of each micro-batch in ``out_dir``.
+
+    ``aggregate`` is a grouped aggregation whose results merge by aggregating again,
+    or returns the rows as they are.
+    """
+    folder, table = out_dir.rsplit("/", 1)
+    land_batches(rows, lambda batch: {table: aggregate(batch)}, folder, checkpoint_dir, name)
+
+
+def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All landed rows, with the batch in ``BATCH_ID``."""
+    return spark.read.parquet(out_dir)
 
 
 def read_batch_aggregates(spark: SparkSession, out_dir: str) -> DataFrame:

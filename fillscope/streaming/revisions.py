@@ -1,36 +1,25 @@
-"""Scores kept current in pieces: each run scores only the fills that new rows can change.
+"""Scores kept current while fills and quotes arrive: only what new rows can change is scored again.
 
-A store folder holds, for every run, the scores it made (``scores``), the units they replace
-(``revised``) and the instruments that its new quotes name (``quoted``). A unit is an instrument and
-second, or a whole instrument where a score depends on all its quotes. Readers take each unit
-from the last run that revised it. A small log lists the finished runs with the last batches they
-covered, so a run that stopped half-way is not read and its batches are scored again.
-
-After ``MAX_PIECES`` runs the pieces, the landed quote seconds and the landed fills are merged
-into one new piece, and nothing older is read any more. Older folders stay; whoever owns the
-work folder may remove them.
+The landed quote seconds and fills are themselves read as a stream. Each of its micro-batches names the
+units it touches: an instrument and second, or a whole instrument where a score depends on all its
+quotes. Those units are scored against everything landed, and their scores land under the batch's
+id. Spark's checkpoint records which rows have been dealt with; a unit's current scores are those of the last
+batch that touched it.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fillscope.functions import shift_seconds
 from fillscope.operators.seconds import KEY, KEY_TIME
 from fillscope.session import staged
-from fillscope.streaming.landing import BATCH_ID, empty_table, read_batches
-
-VERSION = "_version"
-MAX_PIECES = 16
-LOG = "version long, merged boolean, quotes long, trades long"
+from fillscope.streaming.landing import BATCH_ID, land_batches, read_batches, stream_source
 
 
 def merged_seconds(partials: DataFrame) -> DataFrame:
@@ -44,11 +33,6 @@ def same_unit(left: DataFrame, right: DataFrame, unit: tuple[str, ...]) -> Colum
     return reduce(and_, (left[c].eqNullSafe(right[c]) if c == "time" else left[c] == right[c] for c in unit))
 
 
-def last_batch(rows: DataFrame, before: int) -> int:
-    """The last batch that landed any of these rows, or ``before`` if there are none."""
-    return rows.agg(F.coalesce(F.max(BATCH_ID), F.lit(before))).first()[0]
-
-
 def time_range(touched: DataFrame) -> Column:
     """Condition on ``time`` that spans the touched seconds and the hours around them.
 
@@ -60,125 +44,49 @@ def time_range(touched: DataFrame) -> Column:
     return F.col("time").isNull() | F.col("time").between(F.lit(low).cast(kind), F.lit(high).cast(kind))
 
 
-@dataclass(frozen=True)
-class ScoreStore:
-    """Scores of landed fills against landed quote seconds.
+def touched_units(quotes: DataFrame, trades: DataFrame, reach: int | None) -> DataFrame:
+    """Units whose scores these quote seconds and fills can change; may repeat.
 
-    ``score(fills, seconds)`` scores every fill with an instrument, quoted or not; reading leaves
-    out those whose instrument has no quote yet. ``reach`` is how many seconds away a quote can
-    change a score; ``None`` means anywhere on the same instrument.
+    ``reach`` is how many seconds away a quote can change a score; ``None`` means anywhere on the
+    same instrument.
     """
-
-    spark: SparkSession
-    folder: str
-    quotes_dir: str
-    trades_dir: str
-    score: Callable[[DataFrame, DataFrame], DataFrame]
-    reach: int | None
-
-    @property
-    def unit(self) -> tuple[str, ...]:
-        return KEY if self.reach is None else KEY_TIME
-
-    def runs(self) -> list[Row]:
-        """Finished runs from the last merged piece on, oldest first."""
-        path = f"{self.folder}/log"
-        empty_table(self.spark, StructType.fromDDL(LOG)).write.mode("ignore").parquet(path)
-        log = self.spark.read.schema(LOG).parquet(path)
-        first = log.where("merged").agg(F.max("version")).first()[0]
-        return [] if first is None else log.where(F.col("version") >= first).orderBy("version").collect()
-
-    def read(self, runs: list[Row], table: str) -> DataFrame:
-        paths = [f"{self.folder}/{table}/{VERSION}={run.version}" for run in runs]
-        return self.spark.read.option("basePath", f"{self.folder}/{table}").parquet(*paths)
-
-    def update(self) -> DataFrame:
-        """Score what changed since the last run and return all current scores."""
-        runs = self.runs()
-        if not runs:
-            self._score_all()
-        else:
-            self._score_changes(runs)
-            runs = self.runs()
-            if len(runs) > MAX_PIECES:
-                self._merge(runs)
-        runs = self.runs()
-        scores = self._latest(runs)
-        return scores.join(self._quoted(runs), list(KEY), "left_semi").select(*scores.columns)
-
-    def _latest(self, runs: list[Row]) -> DataFrame:
-        """Every unit's scores from the last run that revised it."""
-        scores = self.read(runs, "scores")
-        if len(runs) > 1:
-            last = self.read(runs[1:], "revised").groupBy(*self.unit).agg(F.max(VERSION).alias("_last"))
-            replaced = same_unit(scores, last, self.unit) & (scores[VERSION] < last["_last"])
-            scores = scores.join(last, replaced, "left_anti")
-        return scores.drop(VERSION)
-
-    def _quoted(self, runs: list[Row]) -> DataFrame:
-        return self.read(runs, "quoted").select(*KEY).distinct()
-
-    def _landed(self, runs: list[Row], table: str) -> DataFrame:
-        """All landed rows of ``seconds`` (partial) or ``trades``: the merged ones and later batches."""
-        folder, after = (
-            (self.quotes_dir, runs[0].quotes) if table == "seconds" else (self.trades_dir, runs[0].trades)
-        )
-        later = read_batches(self.spark, folder, after).drop(BATCH_ID)
-        return self.read(runs[:1], table).drop(VERSION).unionByName(later)
-
-    def _write(self, df: DataFrame, table: str, version: int) -> DataFrame:
-        """Write one table of a new run to a folder of its own, and read it back."""
-        path = f"{self.folder}/{table}/{VERSION}={version}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def _finish(self, version: int, merged: bool, quotes: int, trades: int) -> None:
-        values = {"version": version, "merged": merged, "quotes": quotes, "trades": trades}
-        row = self.spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in values.items()))
-        row.to(StructType.fromDDL(LOG)).write.mode("append").parquet(f"{self.folder}/log")
-
-    def _score_all(self) -> None:
-        version = time.time_ns()
-        quotes, trades = read_batches(self.spark, self.quotes_dir), read_batches(self.spark, self.trades_dir)
-        seconds = self._write(merged_seconds(quotes), "seconds", version)
-        fills = self._write(trades.drop(BATCH_ID), "trades", version)
-        self._write(self.score(fills, seconds), "scores", version)
-        self._write(seconds.select(*KEY).distinct(), "quoted", version)
-        self._finish(version, True, last_batch(quotes, -1), last_batch(trades, -1))
-
-    def _score_changes(self, runs: list[Row]) -> None:
-        done = runs[-1]
-        quotes = read_batches(self.spark, self.quotes_dir, done.quotes)
-        trades = read_batches(self.spark, self.trades_dir, done.trades)
-        last = last_batch(quotes, done.quotes), last_batch(trades, done.trades)
-        if last == (done.quotes, done.trades):
-            return
-        version = time.time_ns()
-        touched = staged(self._touched(quotes, trades), "touched")
-        fills, partials = self._landed(runs, "trades"), self._landed(runs, "seconds")
-        if self.reach is None:
-            partials = partials.join(touched, list(KEY), "left_semi")
-        else:
+    unit = KEY if reach is None else KEY_TIME
+    if reach is not None:
+        around = F.array(*(shift_seconds("time", n) for n in range(-reach, reach + 1)))
+        quotes = quotes.where("time IS NOT NULL").select(*KEY, F.explode(around).alias("time"))
+    found = quotes.select(*unit).unionByName(trades.select(*unit))
+    return found.where("isin IS NOT NULL AND venue IS NOT NULL")
+
+
+def current_scores(
+    spark: SparkSession,
+    work: str,
+    quotes_dir: str,
+    trades_dir: str,
+    score: Callable[[DataFrame, DataFrame], DataFrame],
+    reach: int | None,
+) -> DataFrame:
+    """Score what changed since the last run and return the current scores of all quoted instruments.
+
+    ``score(fills, seconds)`` scores every fill with an instrument, quoted or not.
+    """
+    unit = KEY if reach is None else KEY_TIME
+    units = touched_units(stream_source(spark, quotes_dir), stream_source(spark, trades_dir), reach)
+
+    def rescored(batch: DataFrame) -> dict[str, DataFrame]:
+        touched = staged(batch.distinct(), "touched")
+        quotes, fills = (read_batches(spark, folder).drop(BATCH_ID) for folder in (quotes_dir, trades_dir))
+        if reach is None:
+            quotes = quotes.join(touched, list(KEY), "left_semi")
+        elif not touched.isEmpty():
             near = time_range(touched)
-            fills, partials = fills.where(near), partials.where(near)
-        fills = staged(fills.join(touched, same_unit(fills, touched, self.unit), "left_semi"), "touched")
-        self._write(self.score(fills, merged_seconds(partials)), "scores", version)
-        self._write(fills.select(*self.unit).distinct(), "revised", version)
-        self._write(quotes.select(*KEY).distinct(), "quoted", version)
-        self._finish(version, False, *last)
-
-    def _touched(self, quotes: DataFrame, trades: DataFrame) -> DataFrame:
-        """Units whose scores the new quote seconds and fills can change."""
-        if self.reach is not None:
-            around = F.array(*(shift_seconds("time", n) for n in range(-self.reach, self.reach + 1)))
-            quotes = quotes.where("time IS NOT NULL").select(*KEY, F.explode(around).alias("time"))
-        found = quotes.select(*self.unit).unionByName(trades.select(*self.unit))
-        return found.where("isin IS NOT NULL AND venue IS NOT NULL").distinct()
-
-    def _merge(self, runs: list[Row]) -> None:
-        version = time.time_ns()
-        self._write(merged_seconds(self._landed(runs, "seconds")), "seconds", version)
-        self._write(self._landed(runs, "trades"), "trades", version)
-        self._write(self._latest(runs), "scores", version)
-        self._write(self._quoted(runs), "quoted", version)
-        self._finish(version, True, runs[-1].quotes, runs[-1].trades)
+            quotes, fills = quotes.where(near), fills.where(near)
+        fills = fills.join(touched, same_unit(fills, touched, unit), "left_semi")
+        return {"scores": score(staged(fills, "touched"), merged_seconds(quotes)), "revised": touched}
+
+    land_batches(units, rescored, work, f"{work}/checkpoints/scores", "scores")
+    scores, revised = read_batches(spark, f"{work}/scores"), read_batches(spark, f"{work}/revised")
+    last = revised.groupBy(*unit).agg(F.max(BATCH_ID).alias("_last"))
+    current = scores.join(last, same_unit(scores, last, unit) & (scores[BATCH_ID] == last["_last"]), "left_semi")
+    quoted = read_batches(spark, quotes_dir).select(*KEY).distinct()
+    return current.join(quoted, list(KEY), "left_semi").select(*(c for c in scores.columns if c != BATCH_ID))

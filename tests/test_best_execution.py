@@ -12,7 +12,6 @@ from fillscope import jobs
 from fillscope.operators import validation
 from fillscope.operators.seconds import with_text_times
 from fillscope.plans import best_execution
-from fillscope.sources.versions import read_version
 
 CASES = {
     "fill_markouts": (jobs.fill_markouts, best_execution.FILL_MARKOUTS_SQL),
@@ -32,11 +31,11 @@ def test_agrees_with_sql(spark, data_root, size, name):
     assert assert_same_rows(job(spark, folder), duckdb_over(folder), sql, digits=5) > 0
 
 
-def test_every_fill_is_returned_repeated_or_quarantined(spark, data_root, scratch):
+def test_every_fill_is_returned_repeated_or_quarantined(spark, data_root):
     folder = os.path.join(data_root, "odd")
     for _ in range(2):  # the second run's quarantine takes the place of the first's
-        kept = jobs.repair_executions(spark, folder, scratch)
-    aside = read_version(spark, scratch)
+        kept = jobs.repair_executions(spark, folder, "fills_set_aside")
+    aside = spark.table("fills_set_aside")
     fills = spark.read.parquet(f"{folder}/executions.parquet")
     assert aside.count() > 0
     assert kept.groupBy("trade_id").count().where("count > 1").isEmpty()

@@ -12,7 +12,6 @@ from compare import assert_same_rows, duckdb_over
 from fillscope.operators import profile, seconds, validation
 from fillscope.plans import quality
 from fillscope.streaming import jobs as stream_jobs
-from fillscope.streaming import revisions
 from fillscope.streaming.landing import BATCH_ID
 
 SOURCE = "odd"
@@ -116,26 +115,14 @@ def test_a_run_scores_only_what_new_rows_can_change(spark, streamed_tables, scra
     after = job(spark, tables, work_dir=work)
     same = (F.col("isin") == fill.isin) & (F.col("venue") == fill.venue) & (F.col("time") == F.lit(fill.time))
     assert {r.best_bid for r in after.where(same).collect()} == {fill.best_bid + 1000}
-    revised = spark.read.parquet(os.path.join(work, "scores", "revised")).collect()
+    revised = spark.read.parquet(os.path.join(work, "revised"))
+    last = revised.agg(F.max(BATCH_ID)).first()[0]
+    revised = revised.where(F.col(BATCH_ID) == last).collect()
     assert {(r.isin, r.venue) for r in revised} == {(fill.isin, fill.venue)}
     if name != "execution_quality_stream":
         assert all(abs((r.time - fill.time).total_seconds()) <= 1 for r in revised)
 
 
-def test_merged_pieces_give_the_same_result(spark, streamed_tables, scratch, monkeypatch):
-    monkeypatch.setattr(revisions, "MAX_PIECES", 1)
-    tables, rest, src = streamed_tables
-    job, sql = STREAM_CASES["own_second_slippage_stream"]
-    work = os.path.join(scratch, "work")
-    job(spark, tables, work_dir=work)
-    for i in range(PARTS // 2):
-        for table, slices in rest.items():
-            _add(os.path.join(tables, f"{table}.parquet"), slices[i : i + 1])
-        result = job(spark, tables, work_dir=work)
-    assert len(os.listdir(os.path.join(work, "scores", "seconds"))) == 1 + PARTS // 2
-    assert_same_rows(result, duckdb_over(src), sql)
-
-
 def test_stream_reads_a_single_table_file(spark, data_root, scratch):
     """A table stored as one file streams as one batch and gives the batch result."""
     folder = os.path.join(data_root, "sf0.001")
