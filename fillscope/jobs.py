@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions import calendar_date, instrument_key, mid_price, trade_side
 from fillscope.functions.timing import as_wall_clock
-from fillscope.operators import coverage, listings, profile, seconds, validation
-from fillscope.plans import best_execution, context, diagnostics, positions, quality, report
+from fillscope.operators import coverage, listings, profile, seconds, ticks, validation
+from fillscope.plans import best_execution, context, diagnostics, markets, positions, quality, report
 from fillscope.session import replace_table, run_dir, staged
 from fillscope.sources import csv as csv_sink
 from fillscope.sources.tables import (
@@ -155,6 +155,13 @@ def approx_coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_coverage_counts(traded, quoted)
 
 
+def clean_quotes(spark: SparkSession, tables_dir: str, quarantine: str = "bad_ticks") -> DataFrame:
+    """Continuous quotes, each once, without bad ticks; those can be read as the table ``quarantine``."""
+    kept, bad = ticks.split_bad_ticks(validation.in_market_state(_marketdata(spark, tables_dir)))
+    replace_table(bad, quarantine)
+    return kept
+
+
 # Reference data --------------------------------------------------------------------
 
 
@@ -365,6 +372,27 @@ def quoted_spread_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_execution.quoted_spread_by_day(_best_quotes(spark, tables_dir))
 
 
+def order_life_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of each parent order against the average mid over its life."""
+    return best_execution.order_life_benchmark(*_diagnostic_inputs(spark, tables_dir))
+
+
+def off_market_fills(spark: SparkSession, tables_dir: str, limit_pct: float = 5) -> DataFrame:
+    """Fills of any phase reported at a price far from the market."""
+    fills = quality.timed_trades(_executions(spark, tables_dir), phase=None)
+    return best_execution.off_market_fills(fills, _best_quotes(spark, tables_dir), _refdata(spark, tables_dir), limit_pct)
+
+
+def consolidated_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best bid and ask of an instrument over all markets that list it in one currency."""
+    return markets.consolidated_quotes(_best_quotes(spark, tables_dir), _refdata(spark, tables_dir))
+
+
+def market_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which market of an instrument listed on several moves first."""
+    return markets.market_lead_lag(_best_quotes(spark, tables_dir), _refdata(spark, tables_dir))
+
+
 def _repaired_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per trade id, without those whose rows contradict each other."""
     return validation.split_by_agreement(_executions(spark, tables_dir), "trade_id")[0]

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from fillscope.functions import SELL, epoch_second, mid_price, missing_if_nan, trade_side
 from fillscope.operators.coverage import at_second, covered_seconds
 from fillscope.operators.seconds import KEY, KEY_TIME, QUOTE_CTES, SECONDS_CTES, rounded_second_sql, sql_with
+from fillscope.session import staged
 
 BASIS_POINTS = 10_000
 DIGITS = 6
 HORIZONS = (1, 60, 300)
+EXACT = "decimal(24,12)"
+OFF_MARKET_COLUMNS = ("trade_id", "order_id", "isin", "venue", "tradetime", "phase", "quantity", "price")
 
 
 def with_home_market(trades: DataFrame, refdata: DataFrame, name: str = "market") -> DataFrame:
@@ -93,17 +96,17 @@ def fill_markouts(
     ).withColumn("markout_bps", F.round(_signed("side", _bps(F.col("mid_price") - price, price)), DIGITS))
 
 
-def order_shortfall(trades: DataFrame, best: DataFrame, refdata: DataFrame) -> DataFrame:
-    """Cost of each parent order against the mid that stood before its first fill.
+def parent_orders(trades: DataFrame, refdata: DataFrame) -> DataFrame:
+    """What was filled per order, ISIN, home market (``venue``) and side, over all venues.
 
-    One row per order, ISIN, home market and side, over all venues. Fills without a usable
-    price, size, order or home market are left out; a fill without a time is never the first.
+    Fills without a usable price, size, order or home market are left out. ``start_time`` and
+    ``end_time`` are the seconds of the first and last fill with a time.
     """
     usable = trades.where(
         F.col("order_id").isNotNull() & F.col("isin").isNotNull()
         & missing_if_nan("price").isNotNull() & (F.col("quantity") != 0)
     ).select("order_id", *KEY, "time", "price", F.abs("quantity").alias("size"), trade_side("quantity").alias("side"))
-    orders = (
+    return (
         with_home_market(usable, refdata)
         .where(F.col("market").isNotNull())
         .groupBy("order_id", "isin", "market", "side")
@@ -111,10 +114,19 @@ def order_shortfall(trades: DataFrame, best: DataFrame, refdata: DataFrame) -> D
             F.count(F.lit(1)).alias("num_fills"),
             F.sum("size").alias("filled_quantity"),
             (F.sum(F.col("price") * F.col("size")) / F.sum("size")).alias("avg_price"),
-            F.min("time").alias("time"),
+            F.min("time").alias("start_time"),
+            F.max("time").alias("end_time"),
         )
         .withColumnRenamed("market", "venue")
     )
+
+
+def order_shortfall(trades: DataFrame, best: DataFrame, refdata: DataFrame) -> DataFrame:
+    """Cost of each parent order against the mid that stood before its first fill.
+
+    One row per order, ISIN, home market and side (see :func:`parent_orders`).
+    """
+    orders = parent_orders(trades, refdata).withColumnRenamed("start_time", "time")
     first_seconds = orders.where(F.col("time").isNotNull()).select(*KEY_TIME).distinct()
     arrivals = standing_mids(best, first_seconds, "time", own_second=False)
     cost = _bps(F.col("avg_price") - F.col("mid_price"), "mid_price")
@@ -125,6 +137,89 @@ def order_shortfall(trades: DataFrame, best: DataFrame, refdata: DataFrame) -> D
     )
 
 
+def order_life_benchmark(trades: DataFrame, best: DataFrame, refdata: DataFrame) -> DataFrame:
+    """Cost of each parent order against the average mid over the time it took to fill.
+
+    The average is over whole seconds between a date's first and last quote, so nights carry no weight.
+    It comes from the running total of mids at both ends of the order's life, not from its seconds.
+    """
+    orders = staged(parent_orders(trades, refdata), "orders")
+    before = F.col("start_time") - F.expr("INTERVAL 1 SECOND")
+    ends = orders.where("start_time IS NOT NULL").select(*KEY, F.explode(F.array(before, "end_time")).alias("time"))
+    totals = mid_totals(best, ends.distinct())
+    start, end = (totals.toDF("isin", "venue", at, f"{at}_total", f"{at}_n") for at in ("before", "end_time"))
+    lived = orders.withColumn("before", before).join(start, [*KEY, "before"], "left").join(end, [*KEY, "end_time"], "left")
+    n = F.col("end_time_n") - F.col("before_n")
+    total = (F.col("end_time_total") - F.col("before_total")).cast("double")
+    cost = _bps(F.col("avg_price") - F.col("life_mid"), "life_mid")
+    return lived.withColumn("life_mid", F.when(n > 0, total / n)).select(
+        "order_id", "isin", F.col("venue").alias("market"), "side", "num_fills", "filled_quantity", "avg_price",
+        "start_time", "end_time", "life_mid", F.round(_signed("side", cost), DIGITS).alias("cost_bps"),
+    )
+
+
+def mid_totals(best: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each ``(isin, venue, time)`` asked, the standing mids of all seconds up to it, added up, and their number.
+
+    Seconds count from a date's first quote to its last. Totals run within a date and then over dates.
+    """
+    day = [*KEY, F.to_date("time").alias("date")]
+    mid = mid_price("best_bid", "best_ask").cast(EXACT)  # sums of doubles would not be the same at both ends
+    quotes = best.where("time IS NOT NULL").select(*day, "time", mid.alias("mid")).where("mid IS NOT NULL")
+    both = quotes.withColumn("asked", F.lit(False)).unionByName(
+        asked.select(*day, "time", F.lit(True).alias("asked")), allowMissingColumns=True
+    )
+    whole = Window.partitionBy(*KEY, "date")
+    order = whole.orderBy("time", "asked")
+    quote = F.when(~F.col("asked"), F.struct("time", "mid"))
+    last = F.last(quote, ignorenulls=True)
+    placed = both.select(
+        "*", last.over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        last.over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("own"),
+        F.min(quote["time"]).over(whole).alias("first"), F.max(quote["time"]).over(whole).alias("last"),
+    )
+
+    def seconds(since: Column, until: Column) -> Column:
+        return (epoch_second(until) - epoch_second(since)).cast("int")
+
+    # A quote adds what the one before it stood for; a second asked for adds its own share.
+    stood = F.when(~F.col("asked"), seconds(F.col("before.time"), F.col("time")) * F.col("before.mid"))
+    so_far = F.coalesce(F.sum(stood).over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    until = F.least("time", "last")
+    in_day = placed.select(
+        *KEY, "date", "time", "asked", (F.col("time") == F.col("last")).alias("closing"),
+        F.coalesce(so_far + (seconds(F.col("own.time"), until) + 1) * F.col("own.mid"), F.lit(0)).alias("total"),
+        F.when(F.col("own").isNotNull(), seconds(F.col("first"), until) + 1).otherwise(0).alias("n"),
+    )
+    found = staged(in_day.where("asked OR closing"), "mid_totals")
+    closed = [F.max(F.when(F.col("closing") & ~F.col("asked"), F.col(c))) for c in ("total", "n")]
+    days = found.groupBy(*KEY, "date").agg(closed[0].alias("day_total"), closed[1].alias("day_n"))
+    earlier = Window.partitionBy(*KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        *KEY, "date", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("day_total", "day_n")]
+    )
+    return found.where("asked").join(days, [*KEY, "date"]).select(
+        *KEY, "time", (F.col("total") + F.col("day_total")).alias("total"), (F.col("n") + F.col("day_n")).alias("n")
+    )
+
+
+def off_market_fills(trades: DataFrame, best: DataFrame, refdata: DataFrame, limit_pct: float = 5) -> DataFrame:
+    """Fills priced more than ``limit_pct`` percent away from their home market's standing mid.
+
+    ``trades`` are timed fills of any phase. A mid needs both prices above 0 and stands to the end
+    of its date; fills without one cannot be judged and are left out.
+    """
+    columns = [c for c in OFF_MARKET_COLUMNS if c in trades.columns]
+    priced = trades.where(missing_if_nan("price").isNotNull() & F.col("time").isNotNull()).select(*columns, "time")
+    fills = with_home_market(priced, refdata).where("market IS NOT NULL")
+    asked = fills.select("isin", F.col("market").alias("venue"), "time").distinct()
+    mids = standing_mids(best.where("best_bid > 0 AND best_ask > 0"), asked, "time", own_second=True)
+    found = fills.join(mids.toDF("isin", "market", "time", "market_mid"), ["isin", "market", "time"])
+    deviation = F.round(100 * (F.col("price") - F.col("market_mid")) / F.col("market_mid"), DIGITS)
+    judged = found.where("market_mid IS NOT NULL").withColumn("deviation_pct", deviation)
+    return judged.where(F.abs("deviation_pct") > limit_pct).select(*columns, "market", "market_mid", "deviation_pct")
+
+
 def venue_best_execution(trades: DataFrame, best: DataFrame, refdata: DataFrame) -> DataFrame:
     """Per venue, its fills against the home market's touch in their own second.
 
@@ -211,17 +306,19 @@ FILL_MARKOUTS_SQL = sql_with(
 FROM asked a ASOF LEFT JOIN mids m ON m.isin = a.isin AND m.venue = a.venue AND m.time <= a.target""",
 )
 
-ORDER_SHORTFALL_SQL = sql_with(
-    [*QUOTE_CTES, _MIDS_CTE, *_HOMED_CTES, """parents AS (
+_PARENTS_CTE = """parents AS (
   SELECT order_id, isin, market, CASE WHEN quantity < 0 THEN 2 ELSE 1 END AS side, count(*) AS num_fills,
          CAST(sum(abs(quantity)) AS BIGINT) AS filled_quantity,
          sum(price * abs(quantity)) / sum(abs(quantity)) AS avg_price,
-         coalesce(min(time), TIMESTAMP '0001-01-01') AS first
+         coalesce(min(time), TIMESTAMP '0001-01-01') AS first, min(time) AS start_time, max(time) AS end_time
   FROM homed
   WHERE order_id IS NOT NULL AND isin IS NOT NULL AND market IS NOT NULL AND quantity <> 0
     AND price IS NOT NULL AND NOT isnan(price)
   GROUP BY ALL
-)""", """arrived AS (
+)"""
+
+ORDER_SHORTFALL_SQL = sql_with(
+    [*QUOTE_CTES, _MIDS_CTE, *_HOMED_CTES, _PARENTS_CTE, """arrived AS (
   SELECT p.*, CASE WHEN CAST(m.time AS DATE) = CAST(p.first AS DATE) THEN m.mid END AS arrival_mid
   FROM parents p ASOF LEFT JOIN mids m ON m.isin = p.isin AND m.venue = p.market AND m.time < p.first
 )"""],
@@ -231,6 +328,35 @@ ORDER_SHORTFALL_SQL = sql_with(
 FROM arrived""",
 )
 
+# Each quote stands from its second to the one before the next; an order meets those its life overlaps.
+ORDER_LIFE_BENCHMARK_SQL = sql_with(
+    [*QUOTE_CTES, _MIDS_CTE, *_HOMED_CTES, _PARENTS_CTE, """standing AS (
+  SELECT *, coalesce(lead(time) OVER (PARTITION BY isin, venue, CAST(time AS DATE) ORDER BY time) - INTERVAL 1 SECOND, time)
+         AS until FROM mids
+)""", """lived AS (
+  SELECT p.order_id, p.isin, p.market, p.side,
+         sum(mid * (1 + date_diff('second', greatest(s.time, start_time), least(until, end_time))))
+           / sum(1 + date_diff('second', greatest(s.time, start_time), least(until, end_time))) AS life_mid
+  FROM parents p JOIN standing s ON s.isin = p.isin AND s.venue = p.market AND s.time <= end_time AND until >= start_time
+  GROUP BY ALL
+)"""],
+    f"""SELECT order_id, isin, market, side, num_fills, filled_quantity, avg_price, start_time, end_time, life_mid,
+       round((CASE side WHEN 2 THEN -1 ELSE 1 END) * ({BASIS_POINTS} * (avg_price - life_mid) / nullif(life_mid, 0)), {DIGITS})
+         AS cost_bps
+FROM parents LEFT JOIN lived USING (order_id, isin, market, side)""",
+)
+
+OFF_MARKET_FILLS_SQL = sql_with(
+    [*QUOTE_CTES, _MIDS_CTE.replace("best_bid IS NOT NULL AND best_ask IS NOT NULL", "best_bid > 0 AND best_ask > 0"),
+     *[cte.replace("WHERE e.phase = 'CONTINUOUS_TRADING'", "") for cte in _HOMED_CTES], """judged AS (
+  SELECT h.*, m.mid AS market_mid, round(100 * (price - m.mid) / m.mid, 6) AS deviation_pct
+  FROM homed h ASOF JOIN mids m ON m.isin = h.isin AND m.venue = h.market AND m.time <= h.time
+  WHERE h.time IS NOT NULL AND CAST(m.time AS DATE) = CAST(h.time AS DATE) AND price IS NOT NULL AND NOT isnan(price)
+)"""],
+    f"""SELECT {", ".join(OFF_MARKET_COLUMNS)}, market, market_mid, deviation_pct
+FROM judged WHERE abs(deviation_pct) > 5""",
+)
+
 VENUE_BEST_EXECUTION_SQL = sql_with(
     [*QUOTE_CTES, *_HOMED_CTES, """judged AS (
   SELECT h.venue, h.quantity < 0 AS sells, CASE WHEN isnan(h.price) THEN NULL ELSE h.price END AS paid,
