@@ -42,7 +42,9 @@ def url_key(url: str | None, page_id: int | None) -> str:
     except ValueError:  # not a valid address, such as an unclosed bracket in the host
         place = f"){url}"
     place = "".join(c if c > " " else "%20" for c in place)
-    return f"{place[:MAX_KEY]} {'-' if page_id is None else f'{page_id + (1 << 63):020d}'}"
+    if len(place) > MAX_KEY:  # still one key for each address
+        place = f"{place[:MAX_KEY]}~{hashlib.md5(place.encode('utf-8', 'replace')).hexdigest()}"
+    return f"{place} {'-' if page_id is None else f'{page_id + (1 << 63):020d}'}"
 
 
 def page_urn(page_id: int | None) -> str:
@@ -201,7 +203,8 @@ def write_archive(
 def located(archive: Archive, wanted: DataFrame) -> DataFrame:
     """Places of the records of ``wanted (url, page_id)``, by binary search in directory and block.
 
-    Captures with equal keys may fill several blocks; all that can hold a key are searched.
+    Addresses that differ only in scheme, ``www.`` or letter case have one key, and a key finds all its
+    captures, once however often it is wanted. They may fill several blocks; all that can hold a key are searched.
     """
     directory = sorted(map(tuple, archive.directory.collect()))
     firsts, folder = [row[0] for row in directory], archive.folder
@@ -234,7 +237,7 @@ def located(archive: Archive, wanted: DataFrame) -> DataFrame:
             yield batches_of(rows, schema)
 
     return (
-        map_rows(wanted.select("url", "page_id").distinct(), sought, "key string, first int, last int")
+        map_rows(wanted.select("url", "page_id"), sought, "key string, first int, last int").distinct()
         .select("key", F.explode(F.sequence("first", "last")).alias("block"))
         .repartition("block").sortWithinPartitions("block", "key")
         .mapInArrow(search, "file string, start long, size long")
