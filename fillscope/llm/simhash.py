@@ -4,8 +4,11 @@ A fingerprint is embedded as the vector of bit counts of its 2-bit segments. The
 distance of two such vectors never exceeds the Hamming distance of the fingerprints, so it
 serves as a lower bound: two fingerprints within ``k`` bits lie within distance ``k``, and when the
 segments are dealt into ``k + 3`` groups, at least three groups agree in every count. Joining
-on the grid cells that any three groups span therefore finds every pair; the
-few others found are sorted out by comparing the fingerprints themselves.
+on the grid cells that any three groups span therefore finds every pair. Inside a cell, vectors
+farther apart than ``k`` are skipped, and the fingerprints of the others are compared exactly.
+
+Counts are written in unary (0 as ``00``, 1 as ``01``, 2 as ``11``), so the Manhattan distance of two
+vectors is the number of bits in which their codes differ.
 """
 
 from __future__ import annotations
@@ -68,9 +71,15 @@ def fingerprints(shingle: int):
 
 
 def segment_counts(bits: Column) -> Column:
-    """Bit counts of the 32 two-bit segments, each in its own segment's place."""
+    """Bit counts of the 32 two-bit segments, in unary, each in its own segment's place."""
     low, high = bits.bitwiseAND(LOW_BITS), F.shiftrightunsigned(bits, 1).bitwiseAND(LOW_BITS)
-    return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
+    return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
+
+
+def counts_of(bits: np.ndarray) -> np.ndarray:
+    """:func:`segment_counts` of an array."""
+    low, high = bits & np.uint64(LOW_BITS), bits >> np.uint64(1) & np.uint64(LOW_BITS)
+    return low | high | (low & high) << np.uint64(1)
 
 
 def cell_masks(max_bits: int) -> list[int]:
@@ -85,20 +94,22 @@ def cell_masks(max_bits: int) -> list[int]:
 def pairs_within(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between fingerprints of one cell that connect all that are close.
 
-    Fingerprints within ``max_bits`` agree exactly in one of ``max_bits + 1`` ranges
-    of bits, so only those that do are compared.
+    Count vectors within distance ``max_bits`` agree exactly in one of ``max_bits + 1`` ranges of
+    segments. Sorted by each range in turn, only neighbours that agree in it are compared.
     """
-    roots, width = np.arange(len(bits)), -(-64 // (max_bits + 1))
+    roots, width = np.arange(len(bits)), 2 * -(-32 // (max_bits + 1))
+    counts = counts_of(bits)
     for part in range(max_bits + 1):
-        key = (bits >> np.uint64(part * width)) & np.uint64((1 << width) - 1)
+        key = (counts >> np.uint64(part * width)) & np.uint64((1 << width) - 1)
         order = np.argsort(key, kind="stable")
-        key, sorted_bits = key[order], bits[order]
+        key, sorted_bits, sorted_counts = key[order], bits[order], counts[order]
         for step in range(1, len(bits)):
             same = np.flatnonzero(key[step:] == key[:-step])
             if not len(same):
                 break
-            close = np.bitwise_count(sorted_bits[same] ^ sorted_bits[same + step]) <= max_bits
-            a, b = order[same[close]], order[same[close] + step]
+            near = same[np.bitwise_count(sorted_counts[same] ^ sorted_counts[same + step]) <= max_bits]
+            near = near[np.bitwise_count(sorted_bits[near] ^ sorted_bits[near + step]) <= max_bits]
+            a, b = order[near], order[near + step]
             new = roots[a] != roots[b]
             if new.any():
                 own = np.arange(len(bits))
