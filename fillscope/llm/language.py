@@ -11,6 +11,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,17 @@ from pyspark.sql import functions as F
 
 from fillscope.llm.common import fold, map_rows, read, staged
 
-LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def characters(kinds: str) -> str:
+    """All characters whose Unicode category begins with one of ``kinds``, as ranges for a pattern."""
+    found = "".join("x" if category(chr(code))[0] in kinds else " " for code in range(0x33480))
+    return "".join(f"{chr(run.start())}-{chr(run.end() - 1)}" for run in re.finditer("x+", found))
+
+
+# Vowel signs and accents are marks (M) that continue a word.
+LETTER = re.compile(f"[{characters('L')}]")
+WORDS = re.compile(f"[{characters('L')}][{characters('LM')}]*")
 ORDERS = (5, 4, 3, 2, 1)
 UNDETERMINED = "und"
 
@@ -47,7 +58,7 @@ class Votes(dict):
     def __init__(self, features: list[str], votes: np.ndarray, most: int = 500_000):
         super().__init__()
         self.known = dict(zip(features, votes, strict=True))
-        self.table = np.zeros((most, votes.shape[1]), np.float32)
+        self.table = np.zeros((most, votes.shape[1] + 1), np.float32)
 
     def word(self, word: str) -> np.ndarray | float:
         if (found := self.known.get(word)) is not None:
@@ -59,10 +70,13 @@ class Votes(dict):
 
     def __missing__(self, token: str) -> int:
         row = self[token] = len(self)
-        self.table[row] = sum(map(self.word, LETTERS.findall(token)))
+        words = WORDS.findall(token)
+        self.table[row, :-1] = sum(map(self.word, words))
+        self.table[row, -1] = len(words)
         return row
 
     def of(self, text: str) -> np.ndarray:
+        """Votes for each language, and the number of words that voted."""
         total = np.zeros(self.table.shape[1])
         tokens = text.lower().split()
         for start in range(0, len(tokens), 100_000):
@@ -73,11 +87,11 @@ class Votes(dict):
         return total
 
 
-def language_model(docs: DataFrame, max_per_language: int = 4_000, max_features: int = 50_000):
+def language_model(docs: DataFrame, max_per_language: int = 4_000, least_seen: int = 3):
     """Learn from ``docs (doc_id, text, lang)``; return a function: text -> (lang, score).
 
-    ``max_per_language`` bounds the documents learned from, ``max_features`` the words
-    and the n-grams kept (the most frequent of each). Rows without text or language teach
+    ``max_per_language`` bounds the documents learned from. Words and n-grams seen fewer than
+    ``least_seen`` times in them are left out. Rows without text or language teach
     nothing. A text without letters, a null text, or any text when nothing was learned
     is ``und`` with score 0. The score is the language's posterior probability under
     the mean vote of the words, sharpened with the root of their number.
@@ -87,7 +101,7 @@ def language_model(docs: DataFrame, max_per_language: int = 4_000, max_features:
         counts: Counter = Counter()
         for lang in set(rows["lang"]):
             texts = (t.lower() for t, own in zip(rows["text"], rows["lang"], strict=True) if own == lang)
-            words = Counter(w for t in texts for w in LETTERS.findall(t))
+            words = Counter(w for t in texts for w in WORDS.findall(t))
             for word, n in words.items():
                 counts[lang, word] += n
                 for order in ORDERS:
@@ -111,8 +125,7 @@ def language_model(docs: DataFrame, max_per_language: int = 4_000, max_features:
     is_gram = F.col("feature").rlike("^[0-9]")
     features, votes = [], [np.zeros((0, len(languages)), np.float32)]
     for kind in (~is_gram, is_gram):
-        best = counted.where(kind).orderBy(F.desc("total"), "feature").limit(max_features)
-        rows = best.select("feature", "n").toArrow()
+        rows = counted.where(kind & (F.col("total") >= least_seen)).select("feature", "n").toArrow()
         names = rows["feature"].to_pylist()
         n = rows["n"].combine_chunks().flatten().to_numpy().reshape(len(names), -1)[:, 1:] if names else votes[0]
         orders = np.array([name[0] if name[0].isdigit() else "" for name in names])
@@ -142,10 +155,10 @@ _VOTES: dict[str, Votes] = {}
 
 
 def decide(text: str | None, votes: Votes, languages: list[str]) -> tuple[str, float]:
-    if not languages or not text or not LETTERS.search(text):
+    if not languages or not text or not LETTER.search(text):
         return UNDETERMINED, 0.0
-    total = votes.of(text)
-    words = 1 + text.count(" ")
+    *total, words = votes.of(text)
+    total = np.array(total)
     chance = np.exp((total - total.max()) / np.sqrt(words))
     best = int(total.argmax())
     return languages[best], float(chance[best] / chance.sum())

@@ -39,7 +39,7 @@ SYMBOLS = 64
 # them is dropped unless it may be a letter.
 AROUND = rf"(?:[^\w{re.escape(''.join(LOOKALIKES))}]|_)*+"
 PLAIN = re.compile(rf"{AROUND}(?:([^\W\d_])(?!\1))*{AROUND}")
-SPACED = re.compile(r"(?<![^\W_])(?:\S[ ]){3,}\S(?![^\W_])")
+SPACED = re.compile(r"(?<![^\W_])(?:\S\s+){3,}\S(?![^\W_])")
 LETTERS = re.compile(r"[^\W\d_]+")
 RUN = re.compile(r"(.)\1*", re.S)
 PREFIXES = (4, 5, 6)
@@ -174,7 +174,8 @@ class Restorer(dict):
     def spans(self, text: str) -> Iterator[str]:
         """Stretches behind runs of single characters. Where a spaced-out word begins
         and ends is uncertain next to ordinary one-letter words, so all are tried."""
-        for span in SPACED.findall(text):
+        for found in SPACED.findall(text):
+            span = " ".join(found.split())
             for start in range(0, len(span), 80):
                 joined = restore(span[start : start + 110], self.model).replace(" ", "")
                 for size in range(4, 13):
@@ -245,13 +246,11 @@ def telling_features(
     return taken
 
 
-def learn_lexicon(
-    docs: DataFrame, sample: DataFrame, model: np.ndarray, max_features: int
-) -> dict[str, float]:
+def learn_lexicon(docs: DataFrame, sample: DataFrame, model: np.ndarray) -> dict[str, float]:
     """Toxicity of words and word beginnings, from labelled documents.
 
-    Counts how many toxic and clean documents hold each feature, keeps those with the
-    most evidence, and takes those that tell the toxic documents apart.
+    Counts how many toxic and clean documents hold each feature, keeps all that mark toxic
+    ones, and takes those that tell the toxic documents apart.
     A feature's value is the toxic share of the documents that hold it, discounted by
     how many features would have as much evidence by chance.
     """
@@ -283,7 +282,6 @@ def learn_lexicon(
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= 2) & (share >= 0.8))
         .orderBy(gain.desc(), F.length("feature"), "feature")
-        .limit(max_features)
         .collect()
     )
     number = {row.feature: i for i, row in enumerate(rows)}
@@ -314,9 +312,7 @@ def learn_lexicon(
     }
 
 
-def toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_features: int = 50_000
-):
+def toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000):
     """Learn from ``labels (doc_id, toxic)`` and return a function: text column -> score.
 
     ``max_labelled`` bounds the labelled documents the lexicon is learned from;
@@ -325,7 +321,7 @@ def toxicity_model(
     """
     model = character_model(docs)
     sample = labelled_sample(labels, "toxic", max_labelled)
-    lexicon = learn_lexicon(docs, sample, model, max_features)
+    lexicon = learn_lexicon(docs, sample, model)
     name = uuid.uuid4().hex
 
     @F.pandas_udf("double")
