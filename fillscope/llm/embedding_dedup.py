@@ -4,7 +4,8 @@ Unit vectors are turned onto their leading principal directions and sorted by th
 cells (side epsilon) they fall into there. The sorted sequence is cut into blocks, and the
 join descends a tree of sequence intervals: two intervals whose bounding boxes are farther
 apart than epsilon cannot hold a link, nor can any part of them, so they are skipped.
-Pairs of blocks that remain are compared by one matrix product each.
+Pairs of blocks that remain are compared by one matrix product each. They are dealt out in tiles of
+neighbouring blocks, so that a block is sent once for all its pairs in a tile.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.llm.common import components, map_rows, read, staged
+from fillscope.llm.common import components, read, staged
 from fillscope.llm.graph import local_components
 
 FAN_BITS = 3  # an interval has 8 parts
+TILE_BITS = 3  # a tile compares 8 blocks with 8
+BLOCK_VALUES = 1024 * 64  # vectors of more dimensions come in smaller blocks
 BLOCK = (
     "task int, seq int, low array<double>, high array<double>, first_label long, last_label long, "
     "ids binary, labels binary, counts binary, vectors binary"
@@ -33,6 +36,10 @@ def matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
 
 
+def float_kind(vectors: DataFrame) -> str:
+    return "f8" if "double" in vectors.schema["vector"].dataType.simpleString() else "f4"
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -69,6 +76,7 @@ def principal_directions(vectors: DataFrame, dims: int) -> np.ndarray:
 
 def grid_ordered_blocks(vectors: DataFrame, directions: np.ndarray, epsilon: float, rows: int) -> DataFrame:
     """``vectors (id, label, n, vector)`` sorted by label and grid cells, in blocks of ``rows``."""
+    kind = float_kind(vectors)
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,13 +92,13 @@ def grid_ordered_blocks(vectors: DataFrame, directions: np.ndarray, epsilon: flo
 
         def block(table: pa.Table) -> pa.RecordBatch:
             nonlocal seq
-            vectors = matrix(table["vector"])
+            vectors = matrix(table["vector"]).astype(kind)
             at, labels = unit(vectors) @ directions, table["label"].to_numpy().astype(np.int64)
             seq += 1
             row = [
                 task, seq - 1, at.min(0).tolist(), at.max(0).tolist(), int(labels.min()), int(labels.max()),
                 table["id"].to_numpy().tobytes(), labels.tobytes(),
-                table["n"].to_numpy().tobytes(), vectors.astype(np.float32).tobytes(),
+                table["n"].to_numpy().tobytes(), vectors.tobytes(),
             ]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
@@ -105,7 +113,7 @@ def grid_ordered_blocks(vectors: DataFrame, directions: np.ndarray, epsilon: flo
 
     names = [field.split()[0] for field in BLOCK.split(", ")]
     types = [pa.int32(), pa.int32(), *[pa.list_(pa.float64())] * 2, pa.int64(), pa.int64(), *[pa.binary()] * 4]
-    fields = "id long, label long, n long, vector array<float>, cell long"
+    fields = f"id long, label long, n long, vector {vectors.schema['vector'].dataType.simpleString()}, cell long"
     ordered = vectors.select("id", "label", "n", "vector").mapInArrow(cells, fields)
     return (
         ordered.repartitionByRange("label", "cell", "id")
@@ -161,36 +169,44 @@ def near_intervals(blocks: DataFrame, dims: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def compare_blocks(threshold: float):
-    """For each pair of blocks, links per vector and edges that connect what is linked."""
-
-    def compare(rows: dict) -> dict:
-        out = {"id": [], "links": [], "to": []}
-        for same, *parts in zip(
-            rows["same"], *(rows[f"{side}_{c}"] for side in "ab" for c in ("ids", "labels", "counts", "vectors")),
-            strict=True,
-        ):
-            ids, labels, counts = ([np.frombuffer(parts[i + j], np.int64) for i in (0, 4)] for j in range(3))
-            sides = [np.frombuffer(parts[i], np.float32).reshape(len(ids[i > 3]), -1) for i in (3, 7)]
-            left, right = (unit(side.astype(np.float64)) for side in sides)
-            close = (left @ right.T >= threshold) & (labels[0][:, None] == labels[1])
-            if same:
+def compare_blocks(threshold: float, kind: str):
+    """For the pairs of blocks in a tile, links per vector and edges that connect what is linked."""
+
+    def compare(pairs: pa.Table, blocks: pa.Table) -> pa.Table:
+        found = {}
+        for block in blocks.to_pylist():
+            ids, labels, counts = (np.frombuffer(block[c], np.int64) for c in ("ids", "labels", "counts"))
+            rows = np.frombuffer(block["vectors"], kind).reshape(len(ids), -1)
+            found[block["number"]] = ids, labels, counts, unit(rows.astype(np.float64))
+        out = [np.empty((0, 3), np.int64)]
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            (ids, labels, counts, left), (other_ids, other_labels, other_counts, right) = found[a], found[b]
+            close = (left @ right.T >= threshold) & (labels[:, None] == other_labels)
+            if a == b:
                 np.fill_diagonal(close, False)
-            a, b = np.nonzero(close)
-            links = [(ids[0], close @ counts[1])] + ([] if same else [(ids[1], counts[0] @ close)])
-            nodes = np.concatenate(ids)
-            roots = local_components(len(nodes), a, b + (0 if same else len(ids[0])))
-            to = nodes[roots]
-            for start, (own, n) in zip((0, len(ids[0])), links, strict=False):
-                found = n > 0
-                out["id"] += own[found].tolist()
-                out["links"] += n[found].tolist()
-                out["to"] += to[start : start + len(own)][found].tolist()
-        return out
+            links = [(ids, close @ other_counts)] + ([] if a == b else [(other_ids, counts @ close)])
+            nodes = np.concatenate([ids, other_ids])
+            x, y = np.nonzero(close)
+            to = nodes[local_components(len(nodes), x, y + (0 if a == b else len(ids)))]
+            for start, (own, n) in zip((0, len(ids)), links, strict=False):
+                out.append(np.c_[own, n, to[start : start + len(own)]][n > 0])
+        return pa.table(dict(zip(("id", "links", "to"), np.concatenate(out).T, strict=True)))
 
     return compare
 
 
+def tile_links(pairs: DataFrame, blocks: DataFrame, threshold: float, kind: str) -> DataFrame:
+    """Rows ``(id, links, to)`` from all ``pairs (a, b)`` of ``blocks``; each block goes to a tile once."""
+    tile = ["down", "across"]
+    pairs = pairs.select("*", *[F.shiftright(c, TILE_BITS).alias(t) for c, t in zip("ab", tile, strict=True)])
+    n = max(1, pairs.select(*tile).distinct().count())
+    wanted = pairs.select(*tile, F.explode(F.array("a", "b")).alias("number")).distinct()
+    sent = wanted.join(blocks.select("number", "ids", "labels", "counts", "vectors"), "number")
+    # Both come from the same pairs; new names keep their columns apart.
+    left, right = (side.repartition(n, *tile).groupBy(*tile) for side in (pairs, sent.toDF(*sent.columns)))
+    return left.cogroup(right).applyInArrow(compare_blocks(threshold, kind), "id long, links long, to long")
+
+
 def linked_embeddings(
     vectors: DataFrame, threshold: float = 0.93, dims: int = 8, block_rows: int = 1024
 ) -> DataFrame:
@@ -199,10 +215,9 @@ def linked_embeddings(
     Vectors of equal label are linked when their cosine, in double precision, is at least
     ``threshold``. ``component_id`` is the smallest ``vec_id`` reachable by links. A null label,
     and a vector that is null, zero or has null or non-finite components, links with nothing. Equal
-    vectors are compared once and counted as often as they occur.
+    vectors are compared once and counted as often as they occur. A shorter vector is taken to end in zeros.
     """
-    floats = F.col("embedding").cast("array<float>")
-    keyed = vectors.select("vec_id", F.col("label").cast("long").alias("label"), floats.alias("vector"))
+    keyed = vectors.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector"))
     able = usable(F.col("vector")) & F.col("label").isNotNull()
     # Adding zero turns -0 into 0, so that equal vectors have equal text.
     text = F.concat_ws(",", "label", F.transform("vector", lambda x: (x + F.lit(0.0)).cast("string")))
@@ -217,6 +232,11 @@ def linked_embeddings(
     )
     if distinct.isEmpty():
         return names.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    width, narrow = distinct.agg(F.max(F.size("vector")), F.min(F.size("vector"))).first()
+    if narrow < width:
+        zeros = F.array_repeat(F.lit(0.0), width - F.size("vector")).cast(distinct.schema["vector"].dataType)
+        distinct = distinct.withColumn("vector", F.concat("vector", zeros))
+    block_rows = max(1, min(block_rows, BLOCK_VALUES // width))
     epsilon = float(np.sqrt(2 - 2 * threshold)) + 1e-9
     directions = principal_directions(distinct, dims)
     dims = directions.shape[1]
@@ -227,13 +247,7 @@ def linked_embeddings(
     first = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair])
     blocks = blocks.withColumn("number", (first[F.col("task")] + F.col("seq")).cast("long"))
     pairs = near_intervals(blocks, dims, epsilon)
-    data = ["ids", "labels", "counts", "vectors"]
-    a, b = (blocks.select(F.col("number").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in data]) for s in "ab")
-    joined = (
-        pairs.join(a, "a").join(b, "b").withColumn("same", F.col("a") == F.col("b"))
-        .repartition(max(1, pairs.count() // 4), "a", "b").drop("a", "b")
-    )
-    links = staged(map_rows(joined, compare_blocks(threshold), "id long, links long, to long"), "links")
+    links = staged(tile_links(pairs, blocks, threshold, float_kind(distinct)), "links")
     totals = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(links.select(F.col("id").alias("a"), F.col("to").alias("b")))
     found = staged(
