@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.llm.common import fold, labelled_sample, map_rows, read
+from fillscope.llm.common import fold, labelled_sample, map_rows, read, staged
 
 BUCKETS = 1 << 18
 REPEATED = 7
@@ -97,21 +97,26 @@ def calibrated(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(slope), float(offset)
 
 
-def quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 15_000, epochs: int = 10):
+def quality_model(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 15_000, epochs: int = 10, max_ngrams: int = 30_000_000
+):
     """Learn from ``labels (doc_id, quality)``; return a function: text column -> score.
 
-    ``max_labelled`` bounds the labelled documents the model is fitted to, so they may pass
-    through the driver. Null texts count as empty. With one class only, every score is that
+    ``max_labelled`` bounds the labelled documents the model is fitted to, and ``max_ngrams`` about how many
+    n-grams they hold together, so they may pass through the driver. Null texts count as empty. With one class only, every score is that
     class; without labels it is 0.5.
     """
 
     def read_ngrams(rows: dict) -> dict:
         tokens = Tokens()
-        return {"label": rows["label"], "ngrams": [ngrams(text, tokens) for text in rows["text"]]}
+        return {**{c: rows[c] for c in ("draw", "label")}, "ngrams": [ngrams(text, tokens) for text in rows["text"]]}
 
     sample = F.broadcast(labelled_sample(labels, "quality", max_labelled))
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id").select("label", "text")
-    fitted = map_rows(labelled, read_ngrams, "label int, ngrams array<int>").toArrow()
+    draw = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1_000_003)) / 1_000_003
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id").select(draw.alias("draw"), "label", "text")
+    found = staged(map_rows(labelled, read_ngrams, "draw double, label int, ngrams array<int>"), "quality")
+    held = found.agg(F.sum(F.size("ngrams"))).first()[0] or 1
+    fitted = found.where(F.col("draw") <= max_ngrams / held).select("label", "ngrams").toArrow()
     good = fitted["label"].to_numpy() == 1
     rows = [row for chunk in fitted["ngrams"].chunks for row in np.split(
         chunk.flatten().to_numpy(), chunk.offsets.to_numpy()[1:-1] - chunk.offsets.to_numpy()[0])]
