@@ -2,7 +2,8 @@
 
 A record's layout is known by its fingerprint: a hash of the paths of its nested
 fields. The fingerprint selects a declarative mapping that lists where the turns are, so
-a new layout needs a mapping, not code.
+a new layout needs a mapping, not code. Common fields beside a layout, such as a system
+prompt, add their turns to it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Field paths of a layout -> its turns: (list of messages or "", role, fields of the text).
+# Fields of a layout -> its turns: (list of messages or "", role, fields of the text).
 # A role starting with "." is read from that field.
 LAYOUTS = {
     ("messages[].content", "messages[].role"): [("messages", ".role", ["content"])],
@@ -26,14 +27,13 @@ LAYOUTS = {
     ("content", "role"): [("", ".role", ["content"])],
     ("from", "value"): [("", ".from", ["value"])],
     ("message.author.role", "message.content"): [("", ".message.author.role", ["message.content"])],
-    ("completion", "prompt"): [("", "user", ["prompt"]), ("", "assistant", ["completion"])],
+    ("instruction", "output"): [("", "user", ["instruction", "input"]), ("", "assistant", ["output"])],
     ("prompt", "response"): [("", "user", ["prompt"]), ("", "assistant", ["response"])],
-    ("instruction", "output"): [("", "user", ["instruction"]), ("", "assistant", ["output"])],
-    ("input", "instruction", "output"): [
-        ("", "user", ["instruction", "input"]), ("", "assistant", ["output"])],
-    ("instruction", "output", "system"): [
-        ("", "system", ["system"]), ("", "user", ["instruction"]), ("", "assistant", ["output"])],
-}
+    ("completion", "prompt"): [("", "user", ["prompt"]), ("", "assistant", ["completion"])],
+}
+# Fields that may stand beside any layout, or alone, and add a turn before or after the others.
+BEFORE = {"system": "system", "prompt": "user", "instruction": "user"}
+AFTER = {"response": "assistant", "completion": "assistant", "output": "assistant"}
 # Names that some layouts have for the roles.
 ROLES = {"human": "user", "gpt": "assistant"}
 CONTROL = re.compile(r"\\*</?turn")
@@ -41,11 +41,15 @@ TURN = re.compile(r"<turn ([^>]*)>\n(.*?)\n</turn>\n", re.S)
 
 
 def field_paths(value: object, path: str = "") -> set[str]:
-    """Paths of all fields below ``value``; null fields and empty lists have none."""
+    """Paths of all fields below ``value``; null fields and empty lists have none.
+
+    A text given as a list of parts counts as a text.
+    """
     if isinstance(value, dict):
         return {p for k, v in value.items() for p in field_paths(v, f"{path}.{k}" if path else k)}
     if isinstance(value, list):
-        return {p for item in value for p in field_paths(item, f"{path}[]")}
+        below = {p for item in value for p in field_paths(item, f"{path}[]")}
+        return below | {path} if f"{path}[].text" in below else below
     return set() if value is None else {path}
 
 
@@ -53,30 +57,68 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-def at_path(record: dict, path: str) -> str:
+def at_path(record: dict, path: str) -> str | None:
     value: object = record
     for name in path.split("."):
         value = value.get(name) if isinstance(value, dict) else None
-    return "" if value is None else str(value)
+    if isinstance(value, list):
+        value = "\n".join(p if isinstance(p, str) else str(p.get("text") or "") for p in value if isinstance(p, str | dict))
+    return None if value is None else str(value)
+
+
+class Mappings(dict):
+    """Fingerprint of a record's fields -> its turns, as in ``LAYOUTS``; none for an unknown layout."""
 
+    def __init__(self, layouts: dict[tuple[str, ...], list]):
+        super().__init__()
+        self.layouts = layouts
+        # Fields that no layout uses, such as ids and scores, do not count.
+        self.known = {path for paths in layouts for path in paths} | BEFORE.keys() | AFTER.keys()
 
-def canonical_turns(record: str | None, mappings: dict[str, list], known: set[str]) -> list[tuple[str, str]] | None:
-    """Turns ``(role, text)`` of a JSON record; none if its layout has no mapping."""
+    def of(self, fields: object) -> list | None:
+        paths = field_paths(fields) & self.known
+        name = fingerprint(paths)
+        if name not in self:
+            self[name] = self.chosen(paths)
+        return self[name]
+
+    def chosen(self, paths: set[str]) -> list | None:
+        """The first layout whose fields are all there, with the turns that other fields add.
+
+        Single messages may lack a text, and lists of messages texts or roles.
+        """
+        fits = [fields for fields in self.layouts if paths.issuperset(fields)]
+        fits += [fields for fields in self.layouts if any("[]" in f or "role" in f for f in fields) and paths.intersection(fields)]
+        used = fits[0] if fits else ()
+        before, after = ([("", role, [name]) for name, role in extra.items() if name in paths - set(used)] for extra in (BEFORE, AFTER))
+        return [*before, *(self.layouts[used] if fits else []), *after] or None
+
+
+def canonical_turns(record: str | None, mappings: Mappings) -> list[tuple[str, str]] | None:
+    """Turns ``(role, text)`` of a JSON record; none if its layout has no mapping.
+
+    Messages always give a turn. Other fields give none where they are null, or where they stand
+    beside messages that say the same.
+    """
     try:
         fields = json.loads(record or "")
     except ValueError:
         return None
-    # Fields that no layout uses, such as ids and scores, do not count.
-    mapping = mappings.get(fingerprint(field_paths(fields) & known))
+    mapping = mappings.of(fields)
     if mapping is None:
         return None
-    turns = []
-    for items, role, texts in mapping:
+    turns, said = [], set()
+    for items, role, texts in sorted(mapping, key=lambda turn: not turn[0]):
+        found = []
         for item in fields[items] if items else [fields]:
-            name = at_path(item, role[1:]) if role.startswith(".") else role
-            text = "\n".join(filter(None, (at_path(item, path) for path in texts)))
-            turns.append((ROLES.get(name, name) if role == ".from" else name, text))
-    return turns
+            parts = [part for path in texts if (part := at_path(item, path)) is not None]
+            name = at_path(item, role[1:]) or "" if role.startswith(".") else role
+            text = "\n".join(filter(None, parts))
+            if role.startswith(".") or (parts and text not in said):
+                found.append((ROLES.get(name, name) if role == ".from" else name, text))
+        said |= {text for _, text in found} if items else set()
+        turns.append((mapping.index((items, role, texts)), found))
+    return [turn for _, found in sorted(turns, key=lambda t: t[0]) for turn in found]
 
 
 def escape(text: str) -> str:
@@ -112,13 +154,12 @@ def format_chats(records: DataFrame, layouts: dict[tuple[str, ...], list] = LAYO
     per turn, each row gives one piece, and a conversation's pieces in order are its text. Both are
     null where the record is null, is not JSON, or has a layout without mapping.
     """
-    mappings = {fingerprint(paths): turns for paths, turns in layouts.items()}
-    known = {path for paths in layouts for path in paths}
+    mappings = Mappings(layouts)
 
     @F.pandas_udf("formatted string, loss array<struct<start: int, stop: int>>")
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            turns = [canonical_turns(record, mappings, known) for record in batch]
+            turns = [canonical_turns(record, mappings) for record in batch]
             rows = [(None, None) if t is None else formatted(t) for t in turns]
             yield pd.DataFrame(rows, columns=["formatted", "loss"])
 
