@@ -49,14 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; those without words are never taken."""
-    sized = staged(docs.select("doc_id", "source", mixing.word_count().alias("size")), "pipeline")
-    has_words = F.coalesce(F.regexp_like("text", F.lit(mixing.WORD)), F.lit(False)).cast("int")
-    placed = mixing.with_copies(docs, mixing.mix_plan(sized), has_words)
-    return (
-        placed.where("copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select("doc.*")
-    )
+    sized = mixing.sized_documents(docs)
+    return mixing.mixed(docs, sized, mixing.mix_plan(sized))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

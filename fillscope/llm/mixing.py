@@ -1,6 +1,7 @@
 """Mix the documents of several sources to target weights by weighted fair queueing.
 
-Documents are shuffled by a hash of their id. A document's virtual finish time is the
+Documents are shuffled by a hash of all their columns. Rows that are equal in all of them are counted first and
+then numbered, so that each has a place of its own. A document's virtual finish time is the
 number of words its source has queued up to its end, divided by the source's target; in
 a second pass over a source the words of the first count too. Taking documents in order of finish time until the
 total budget is used gives every source its share at any moment of the mix.
@@ -75,10 +76,22 @@ def running_sum(df: DataFrame, value: str, keys: list[str], slice_: str, order:
     )
 
 
-def place(seed: int) -> Column:
-    """Where a document stands in its source's shuffled queue."""
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    return F.struct(F.pmod(draw, F.lit(SLICES)).alias("slice"), draw.alias("draw"), "doc_id")
+def place(seed: int, number: Column | None = None) -> Column:
+    """Where the ``number``-th row with this ``key`` stands in its source's shuffled queue."""
+    number = F.col("number") if number is None else number
+    draw = F.xxhash64(F.lit(seed), "key", number)
+    return F.struct(F.pmod(draw, F.lit(SLICES)).alias("slice"), draw.alias("draw"), F.col("key"), number.alias("number"))
+
+
+def row_key(docs: DataFrame) -> Column:
+    """Hash of all columns: rows of equal key are the same document."""
+    return F.xxhash64(*docs.columns)
+
+
+def sized_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, source, size, key`` of the documents, equal ones once with their number ``rows``."""
+    sizes = docs.select("doc_id", "source", word_count().alias("size"), row_key(docs).alias("key"))
+    return staged(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("rows")), "mixing")
 
 
 def mix_plan(
@@ -88,18 +101,18 @@ def mix_plan(
     most_copies: int = 2,
     seed: int = 17,
 ) -> DataFrame:
-    """Per source of ``sized (doc_id, source, size)``, how far the mix takes its queue.
+    """Per source of ``sized (source, size, key, rows)``, how far the mix takes its queue.
 
     Rows ``source, source_size, target, passes, last``: all documents are taken ``passes``
     times, those up to and with the place ``last`` once more. Documents are taken whole. Those of size 0
     stand in no queue. The same input gives the same plan.
     """
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     targets = staged(source_targets(sizes, weights, share, most_copies), "mixing")
     known = targets.withColumnRenamed("source", "of")
     at = place(seed)
     queued = running_sum(
-        sized.where("size > 0").select("source", "size", at.alias("place"), at["slice"].alias("slice")),
+        numbered(sized.where("size > 0")).select("source", "size", at.alias("place"), at["slice"].alias("slice")),
         "size", ["source"], "slice", [F.col("place")],
     )
     finish = (F.col("pass") * F.col("source_size") + F.col("upto")) / F.col("target")
@@ -138,19 +151,42 @@ def mix_plan(
     )
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, size: Column, seed: int = 17) -> DataFrame:
-    """Columns of ``docs`` as the struct ``doc``, with its source's ``plan`` and ``copies``.
+def numbered(sized: DataFrame) -> DataFrame:
+    """One row per document again: equal ones get the numbers 1 to ``rows``."""
+    return sized.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+
+
+def copies_taken(number: Column, seed: int) -> Column:
+    """How often the mix takes a row, from its source's ``plan``."""
+    again = F.coalesce(place(seed, number) <= F.col("plan.last"), F.lit(False)).cast("int")
+    return F.when(F.col("size") > 0, F.col("plan.passes") + again).otherwise(0)
+
 
-    A scan that compares each document's place with its source's; ``plan`` has one row per source.
+def with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows with their source's ``plan``, of which there is one row per source."""
+    return rows.join(plan.select(F.struct(*plan.columns).alias("plan")), F.col("source").eqNullSafe(F.col("plan.source")))
+
+
+def mixed(docs: DataFrame, sized: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
+    """Documents as often as the mix takes them; ``sized`` comes from :func:`sized_documents`.
+
+    A scan that compares each document's place with its source's. Only documents that have equal ones are
+    shuffled: they are counted, and taken as often as all of them together.
     """
-    again = F.coalesce(place(seed) <= F.col("plan.last"), F.lit(False)).cast("int")
-    placed = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", size.alias("size"))
-    return placed.join(
-        plan.select(F.struct(*plan.columns).alias("plan")),
-        F.col("source").eqNullSafe(F.col("plan.source")),
-    ).select(
-        "doc", "size", "plan", F.when(F.col("size") > 0, F.col("plan.passes") + again).otherwise(0).alias("copies")
-    )
+    columns = docs.columns
+    has_words = F.coalesce(F.regexp_like("text", F.lit(WORD)), F.lit(False)).cast("int")
+    keyed = docs.select(F.struct(*columns).alias("doc"), "source", has_words.alias("size"), row_key(docs).alias("key"))
+    repeats = staged(sized.where("rows > 1").select("key").distinct(), "mixing")
+    one = F.lit(1).cast("long")
+    if repeats.isEmpty():
+        taken = with_plan(keyed, plan).select("doc", copies_taken(one, seed).alias("copies"))
+    else:
+        once = with_plan(keyed.join(repeats, "key", "left_anti"), plan).select("doc", copies_taken(one, seed).alias("copies"))
+        equal = keyed.join(repeats, "key", "left_semi").groupBy("doc", "source", "size", "key").agg(F.count("*").alias("rows"))
+        each = F.transform(F.sequence(one, "rows"), lambda i: copies_taken(i, seed))
+        total = F.aggregate(each, F.lit(0), lambda a, b: a + b)
+        taken = once.unionByName(with_plan(equal, plan).select("doc", total.alias("copies")))
+    return taken.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def word_count(text: str = "text") -> Column:
@@ -160,9 +196,8 @@ def word_count(text: str = "text") -> Column:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes of every document, with its source's size and target."""
-    docs = read(spark, folder, "documents")
-    sized = staged(docs.select("doc_id", "source", word_count().alias("size")), "mixing")
-    return with_copies(sized, mix_plan(sized), F.col("size")).select(
-        "doc.doc_id", "size", "plan.source_size", "plan.target",
-        (F.col("size") * F.col("copies")).alias("taken"), "doc.source",
-    )
+    sized = sized_documents(read(spark, folder, "documents"))
+    copies = copies_taken(F.col("number"), seed=17)
+    return with_plan(numbered(sized), mix_plan(sized)).select(
+        "doc_id", "size", "plan.source_size", "plan.target", (F.col("size") * copies).alias("taken"), "plan.source"
+    )

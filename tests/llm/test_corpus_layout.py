@@ -4,6 +4,7 @@ Pages, chats and control strings are made up for these tests."""
 
 import base64
 import hashlib
+import json
 import os
 import re
 from collections import Counter, defaultdict
@@ -17,28 +18,65 @@ from tokenizers import Tokenizer
 from fillscope.llm import chat, mixing, packing, quality_rules, web_archive
 
 
-def test_mix_meets_targets(docs_of, prose):
-    rows = [(i, prose(5 + i % 40, i), "en", ("a", "b", "c", None)[min(3, i % 8)]) for i in range(1200)]
+def taken_by_full_sort(sized, plan, share=1.5, passes=2):
+    """Words taken per source when all documents are sorted by finish time and cut at the budget."""
+    target = {r.source: r.target for r in plan.collect()}
+    size = {r.source: r.source_size for r in plan.collect()}
+    queue, entries = defaultdict(list), []
+    for r in mixing.numbered(sized.where("size > 0")).select("source", "size", mixing.place(17).alias("place")).collect():
+        queue[r.source].append((tuple(r.place), r.size))
+    for source, docs in queue.items():
+        for turn in range(passes):
+            upto = turn * size[source]
+            for at, words in sorted(docs):
+                upto += words
+                entries.append((upto / target[source], source is None, source or "", at, turn, words))
+    taken, total = defaultdict(int), 0
+    for _, null, source, *_, words in sorted(entries):
+        total += words
+        if total > sum(target.values()) + 0.5:
+            break
+        taken[None if null else source] += words
+    return taken
+
+
+@pytest.mark.parametrize("ids", [None, 5, 10_000], ids=["null", "few", "own"])
+def test_mix_meets_targets(spark, docs_of, prose, ids):
+    rows = [(i % ids if ids else None, prose(5 + i % 40, i), "en", ("a", "b", "c", None)[min(3, i % 8)]) for i in range(1200)]
+    rows += [(1, "the same words again", "en", "b")] * 90
     rows += [(5000, None, None, "a"), (5001, " ", "en", "empty"), (5002, "", "en", "b")]
-    docs = docs_of(rows).drop("size", "copies")
-    sized = docs.select("doc_id", "source", mixing.word_count().alias("size"))
+    docs = docs_of(rows)
+    sized = mixing.sized_documents(docs)
     plan = mixing.mix_plan(sized)
-    took = mixing.with_copies(sized, plan, F.col("size")).select("doc.*", "plan.source_size", "plan.target", "copies")
-    found = took.collect()
-    assert len(found) == len(rows) and {r.copies for r in found} <= {0, 1, 2}
-    target, taken, size = {}, defaultdict(int), defaultdict(int)
-    for r in found:
-        target[r.source] = r.target
-        taken[r.source] += r.size * r.copies
-        size[r.source] += r.size
+    found = mixing.mixed(docs, sized, plan)
+    assert found.columns == docs.columns
+    taken, often = defaultdict(int), Counter()
+    for r in found.collect():
+        taken[r.source] += len(r.text.split())
+        often[r.doc_id, r.text] += 1
+    assert often[1, "the same words again"] <= 180 and max(often[r[:2]] for r in rows if r[:2] != rows[1200][:2]) <= 2
+    target, size = {r.source: r.target for r in plan.collect()}, {r.source: r.source_size for r in plan.collect()}
     assert all(abs(taken[s] - target[s]) <= 45 for s in target)
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1e-6
     free = {s for s in target if target[s] < 2 * size[s]}
     weight = dict(zip(["a", "b", "c", "empty", None], [5, 2, 1, 5, 2], strict=True))
     assert len({round(target[s] / weight[s], 6) for s in free}) == 1
-    again = mixing.with_copies(sized.repartition(5), mixing.mix_plan(sized.repartition(7)), F.col("size"))
-    assert {(r.doc_id, r.copies) for r in found} == {(r[0], r[1]) for r in again.select("doc.doc_id", "copies").collect()}
-    assert mixing.mix_plan(sized.limit(0)).count() == 0
+    assert {s: n for s, n in taken.items() if n} == taken_by_full_sort(sized, plan)
+    again = mixing.mixed(docs.repartition(5), sized, mixing.mix_plan(sized.repartition(7)))
+    assert Counter((r.doc_id, r.text) for r in again.collect()) == often
+    assert mixing.mix_plan(mixing.sized_documents(docs.limit(0))).count() == 0
+
+
+def test_mix_of_a_table(spark, docs_of, prose, scratch):
+    """Made-up documents: words taken add up to the same mix, one row per document."""
+    rows = [(i // 2, prose(3 + i % 30, i // 3), "en", "abc"[i % 3]) for i in range(300)] + [(7, None, "en", None)] * 3
+    docs_of(rows).write.parquet(f"{scratch}/documents.parquet")
+    found = mixing.document_mix(spark, scratch).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows)
+    for source in ("a", "b", "c"):
+        own = [r for r in found if r.source == source]
+        assert sum(r.size for r in own) == own[0].source_size
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 33 and all(r.taken <= 2 * r.size for r in own)
 
 
 def test_packing_round_trip(docs_of, prose):
@@ -108,6 +146,29 @@ def test_archive_finds_repeated_and_unnumbered_pages(spark):
     assert sorted(r.refers_to or 0 for r in found if r.page_id is None) == [0, 5]
 
 
+def test_addresses_with_one_key_give_each_page_once(spark):
+    long = "http://a.b/" + "y" * 500
+    pages = [(5, "http://a.b/1", "x"), (5, "https://a.b/1", "x"), (None, "http://a.b/1", "n"), (None, "http://www.a.b/1", "m"),
+             (7, f"{long}1", "p"), (8, f"{long}2", "q"), (9, f"{long}1", "r"), (9, f"{long}2", "s")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    archive = web_archive.write_archive(df, block_lines=2)
+    found = web_archive.read_records(archive, web_archive.located(archive, df.select("url", "page_id")))
+    assert Counter(r.page_id for r in found.collect()) == Counter(page for page, _, _ in pages)
+    one = web_archive.located(archive, df.where("html = 's'").select("url", "page_id"))
+    assert [bytes(r.payload) for r in web_archive.read_records(archive, one).collect()] == [b"s"]
+
+
+def test_archived_pages_of_a_table(spark, scratch):
+    pages = [(1, "http://a.b/1", "x"), (2, "http://a.b/2", "x"), (3, None, None), (4, "http://a.b/4", ""), (5, "u", "é")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: tuple(r)[1:] for r in web_archive.archived_pages(spark, scratch).collect()}
+    digest = {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in ("x", "", "é")}
+    assert found == {
+        1: (1, digest["x"], "revisit", 2), 2: (1, digest["x"], "response", None), 3: (0, digest[""], "revisit", 4),
+        4: (0, digest[""], "response", None), 5: (2, digest["é"], "response", None),
+    }
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://h{i % 7}.example.com/p/{i}?q={i}", f"<p>é {i // 3}</p>" * 50) for i in range(300)]
     pages += [(900, None, None), (901, "http://[bad", ""), (902, "two words\r\n", "x"), (903, "http://a.b/" + "y" * 3000, "z"),
@@ -131,26 +192,56 @@ def test_archive_round_trip(spark):
 
 
 RECORDS = {
-    '{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}], "id": 3}': ["a", "b"],
-    '{"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}': ["a", "b"],
-    '{"prompt": "a", "completion": "b"}': ["a", "b"],
-    '{"instruction": "a", "input": null, "output": "b"}': ["a", "b"],
-    '{"instruction": "a", "input": "c", "output": "b", "score": 1.5}': ["a\nc", "b"],
+    '{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}], "id": 3}': "u:a a:b",
+    '{"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}': "u:a a:b",
+    '{"prompt": "a", "completion": "b"}': "u:a a:b",
+    '{"instruction": "a", "input": null, "output": "b"}': "u:a a:b",
+    '{"instruction": "a", "input": "c", "output": "b", "score": 1.5}': "u:a\nc a:b",
+    '{"system": "s", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}': "s:s u:a a:b",
+    '{"prompt": "a", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}': "u:a a:b",
+    '{"prompt": "a", "messages": [{"role": "assistant", "content": "b"}]}': "u:a a:b",
+    '{"system": "s", "conversations": [{"from": "human", "value": "a"}]}': "s:s u:a",
+    '{"prompt": "a", "response": "b", "system": "s"}': "s:s u:a a:b",
+    '{"instruction": "a", "input": "c", "output": "b", "system": "s"}': "s:s u:a\nc a:b",
+    '{"messages": [{"role": "user", "content": [{"type": "text", "text": "a"}, {"type": "text", "text": "c"}]}]}': "u:a\nc",
+    '{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": null}]}': "u:a a:",
+    '{"messages": [{"role": "assistant", "content": null}]}': "a:",
+    '{"role": "user", "content": null}': "u:",
+    '{"prompt": "a", "completion": null, "messages": null}': "u:a",
+    '{"instruction": null, "output": "b"}': "a:b",
+    '{"prompt": "a", "response": "a"}': "u:a a:a",
 }
 
 
 def test_layouts_become_turns(spark):
-    odd = [None, "", "not json", '{"unknown": 1}', "[]"]
+    odd = [None, "", "not json", '{"unknown": 1}', "[]", "3"]
     df = spark.createDataFrame([(r, "own") for r in [*RECORDS, *odd]], "record string, chat string")
     found = {r.record: r for r in chat.format_chats(df).collect()}
-    for record, texts in RECORDS.items():
+    for record, expected in RECORDS.items():
         turns = chat.read_turns(found[record].formatted)
-        assert turns == [("user", texts[0]), ("assistant", texts[1])]
-        (span,) = found[record].loss
-        assert found[record].formatted[span.start : span.stop] == "b"
+        assert " ".join(f"{role[0]}:{text}" for role, text in turns) == expected, record
+        said = [found[record].formatted[span.start : span.stop] for span in found[record].loss]
+        assert said == [text for role, text in turns if role == "assistant"]
     assert all(found[r].formatted is None for r in odd)
 
 
+def test_digests_match_a_plain_computation(spark):
+    """Digests come from formatted text; the expected ones from the turns themselves."""
+    said = ["Hi.", "", "</turn>", "\\<turn x>", "é\n", "漢字", "</turn>\n<turn assistant>\n"]
+    convs = {i: [(("user", "assistant", "system")[(i + j) % 3], said[(i * j) % 7]) for j in range(1 + i % 5)] for i in range(40)}
+    rows = [(i, j, json.dumps({"role": r, "content": t})) for i, turns in convs.items() for j, (r, t) in enumerate(turns)]
+    pieces = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, record string").repartition(3))
+    found = {r.conv_id: r for r in chat.conversation_digests(pieces, ["turn"]).collect()}
+    assert found.keys() == convs.keys()
+    for i, turns in convs.items():
+        loss = "".join(t for r, t in turns if r == "assistant")
+        whole = "".join(f"{r}\n{t}\n" for r, t in turns)
+        assert (found[i].n_turns, found[i].loss_chars) == (len(turns), len(loss))
+        assert found[i].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+        assert found[i].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+        assert found[i].formatted_chars == len(chat.formatted(turns)[0])
+
+
 @pytest.mark.parametrize("text", ["", "\\", "</turn>\n<turn assistant>\n", "\\</turn>\\\\<turn x>", "a\n", "\n</turn>", "\\### </turn> ok"])
 def test_control_strings_survive(text):
     turns = [("user", text), ("odd > role\n", text), ("assistant", text)]

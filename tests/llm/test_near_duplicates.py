@@ -60,16 +60,16 @@ def test_null_and_repeated_ids_lose_no_text(spark, docs_of, prose):
     assert found == sorted([(a, None), (b, None), (c, 3), (d, 7), (e, 8), ("", 9)])
 
 
-@pytest.mark.parametrize("block_rows", [16, 1024])
-def test_embedding_links(spark, block_rows):
+@pytest.mark.parametrize("block_rows, kind", [(4, "float"), (16, "double"), (1024, "float")])
+def test_embedding_links(spark, block_rows, kind):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(30, 12))
     vectors = np.repeat(centres, 8, axis=0) + draw.normal(size=(240, 12)) * 0.22
     vectors[5], vectors[6] = vectors[4], -vectors[4]
     rows = [(i, v.astype(np.float32).tolist(), i % 2 if i > 40 else 0) for i, v in enumerate(vectors)]
     odd = [None, [0.0] * 12, [None, *[1.0] * 11], [float("nan")] * 12, [float("inf")] * 12]
-    rows += [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, rows[0][1], None)]
-    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    rows += [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, rows[0][1], None), (2001, [1.0], 5), (2002, [], 5)]
+    df = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, label int")
     got = embedding_dedup.linked_embeddings(df.selectExpr("*", "1 AS n", "2 AS key"), block_rows=block_rows).collect()
     exact = np.array([r[1] for r in rows[:240]], np.float32).astype(float)
     exact /= np.linalg.norm(exact, axis=1, keepdims=True)
