@@ -2,6 +2,11 @@
 
 Insults, their disguises and all labels are made up for these tests."""
 
+import math
+import zlib
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +26,7 @@ def labelled(spark, docs_of, prose):
         rows.append((i, f"{prose(30, i)} {insult} {prose(30, i + 1000)}", "en", "a"))
         labels.append((i, int(bool(insult)), i % 2))
     tests = ["z0rgw1t", "zoooorgwit", "z.o.r.g.w.i.t", "z o r g w i t", "plumk0f!!", "PLUMKOF,"]
-    tests += ["zzoorrggwwiitt", "20r9w17", "zorgwi7", "z,o,r,g,w,i,t", "z o r g w i t.", "(p l u m k o f)", "x1_" * 30 + "--z0rgw1t"]
+    tests += ["z  o\tr \n g\u00a0w  i  t", "zzoorrggwwiitt", "20r9w17", "zorgwi7", "z,o,r,g,w,i,t", "z o r g w i t.", "(p l u m k o f)", "x1_" * 30 + "--z0rgw1t"]
     rows += [(1000 + i, f"{prose(20, i)} {t} {prose(20, i + 5)}", "en", "a") for i, t in enumerate(tests)]
     rows += [(2000, None, None, None), (2001, "", "en", "a"), (2002, prose(60_000, 3), "en", "a")]
     return docs_of(rows), spark.createDataFrame(labels, "doc_id long, toxic int, quality int"), len(tests)
@@ -55,6 +60,104 @@ def test_language_of_held_out_texts(spark, docs_of, prose):
     assert {r.p.lang for r in asked.select(nothing("text").alias("p")).collect()} == {"und"}
 
 
+def test_restored_words_are_the_cheapest_path():
+    """Every path through the lattice of short disguised words is tried."""
+    texts = ["idiot stupid ladies list total solid", "it is a list of lost idols", "sit still"]
+    counts = toxicity.count_trigrams(texts).reshape([toxicity.SYMBOLS] * 3) + 0.02
+    model = np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
+
+    def cost(path):
+        total, letters = sum(price for _, price in path), [0, 0]
+        for char in "".join(letter for letter, _ in path):
+            c = 0 if char == "#" else int(toxicity.CLASSES[min(ord(char), toxicity.LAST_CLASS)])
+            if c or letters[-1]:
+                total -= float(model[letters[-2], letters[-1], c])
+            letters.append(c)
+        return total
+
+    for token in ["1d10t", "i.d.i.o.t", "5tup1d", "ll1st", "s-t-1", "!!", "1", "a..b", "500"]:
+        costs = {}
+        for path in product(*toxicity.lattice(token), [("#", 0.0)]):
+            words = "".join(letter for letter, _ in path).replace("#", " ").strip()
+            costs[words] = min(cost(path), costs.get(words, math.inf))
+        assert costs[toxicity.restore(token, model.ravel().tolist())] == pytest.approx(min(costs.values()), abs=1e-4)
+
+
+def test_votes_match_a_plain_count(docs_of, prose):
+    taught = [(i, prose(30, i, lang), lang, "a") for i in range(40) for lang in ("de", "en")]
+    counts = {lang: Counter() for lang in ("de", "en")}
+    for _, text, lang, _ in taught:
+        for word in text.split():
+            counts[lang][word] += 1
+            counts[lang].update(g for n in language.ORDERS for g in language.grams(word, n))
+    seen = {f for f in counts["de"] | counts["en"] if counts["de"][f] + counts["en"][f] >= 3}
+    kind = {f: f[0] if f[0].isdigit() else "" for f in seen}
+    sums = {(lang, k): sum(n for f, n in counts[lang].items() if kind.get(f) == k) for lang in counts for k in {*kind.values()}}
+
+    def vote(word, lang):
+        for found in ([word], *(language.grams(word, n) for n in language.ORDERS)):
+            if known := [f for f in found if f in seen]:
+                return np.mean([math.log((counts[lang][f] + 0.1) / (sums[lang, kind[f]] + 1)) for f in known])
+        return 0.0
+
+    texts = ["the", "unsichtbar\nist", prose(9, 77, "en") + "\n" + prose(5, 78, "de"), prose(12, 79, "de"), "qqq xx"]
+    asked = docs_of([(i, t, None, None) for i, t in enumerate(texts)])
+    predict = language.language_model(docs_of(taught))
+    for r in asked.select("doc_id", predict("text").alias("p")).collect():
+        words = texts[r.doc_id].split()
+        total = {lang: sum(vote(w, lang) for w in words) / math.sqrt(len(words)) for lang in counts}
+        best = max(total, key=total.get)
+        assert r.p.lang == best or math.isclose(*total.values())
+        assert r.p.score == pytest.approx(1 / sum(math.exp(t - total[best]) for t in total.values()), abs=1e-4)
+
+
+@pytest.mark.parametrize("text, words", [("½ ² ①", []), ("हिन्दी में", ["हिन्दी", "में"]), ("e\u0301te\u0301 x9y", ["e\u0301te\u0301", "x", "y"]), ("\u0301", [])])
+def test_words_are_letters_and_their_marks(text, words):
+    assert language.WORDS.findall(text) == words
+    assert language.decide(text, language.Votes([], np.zeros((0, 2))), ["a", "b"])[0] == ("a" if words else "und")
+
+
+def test_coordinate_descent_reaches_the_optimum():
+    """The same problem solved by plain projected gradient steps on the dual."""
+    draw = np.random.default_rng(6)
+    dense = draw.normal(size=(30, 8)) * (draw.random((30, 8)) < 0.6)
+    sign = np.where(dense[:, 0] + 0.5 * draw.normal(size=30) > 0, 1, -1)
+    cost = np.where(sign > 0, 0.7, 1.3)
+    signed = dense * sign[:, None]
+    products, dual = signed @ signed.T, np.zeros(30)
+    for _ in range(50_000):
+        dual = np.clip(dual + (1 - products @ dual) / np.linalg.norm(products, 2), 0, cost)
+    rows = [np.flatnonzero(d) for d in dense]
+    found = quality_classifier.dual_coordinate_descent(rows, [d[r] for d, r in zip(dense, rows, strict=True)], sign, cost, 2000)
+    assert np.allclose(found[:8], dual @ signed, atol=1e-4) and not found[8:].any()
+
+
+QUERIES = {
+    "toxic": (toxicity.document_toxicity, 5, 0, 0.5),
+    "quality": (quality_classifier.document_quality, 4, 2, 0.7),
+    "lang": (language.document_languages, 4, 2, None),
+}
+
+
+@pytest.mark.parametrize("label", sorted(QUERIES))
+def test_labels_of_the_held_out_fold_change_nothing(spark, docs_of, labelled, scratch, label):
+    query, folds, held, least = QUERIES[label]
+    docs, labels, _ = labelled
+    is_held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == held
+    docs = docs.where("doc_id < 200").withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb"))
+    found = []
+    for name, changed in (("as_is", False), ("changed", True)):
+        other = is_held & F.lit(changed)
+        docs.withColumn("lang", F.when(other, "zz").otherwise(F.col("lang"))).write.parquet(f"{scratch}/{name}/documents.parquet")
+        flipped = [F.when(other, 1 - F.col(c)).otherwise(F.col(c)).alias(c) for c in ("toxic", "quality")]
+        labels.select("doc_id", *flipped).write.parquet(f"{scratch}/{name}/labels.parquet")
+        found.append(sorted(map(tuple, query(spark, f"{scratch}/{name}").collect())))
+    assert found[0] == found[1] and len({row[2 if label == "lang" else 3] for row in found[0]}) > 1
+    for row in found[0]:
+        assert row[1] == (zlib.crc32(str(row[0]).encode()) % folds == held)
+        assert least is None or row[3] == int(row[2] >= least)
+
+
 def test_form_covers_the_whole_token():
     assert quality_classifier.form("Ab" + "c" * 100 + "!!!12") == "Xx!!0"
 
