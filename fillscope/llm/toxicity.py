@@ -276,14 +276,15 @@ def learn_lexicon(docs: DataFrame, sample: DataFrame, model: np.ndarray) -> dict
     gain = F.col("toxic") * F.log(share / base) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))
     ).otherwise(0.0)
-    rows = (
+    found = (
         map_rows(labelled.select("text", "label"), count, "feature string, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= 2) & (share >= 0.8))
-        .orderBy(gain.desc(), F.length("feature"), "feature")
+        .select("*", gain.alias("gain"))
         .collect()
     )
+    rows = sorted(found, key=lambda row: (-row.gain, len(row.feature), row.feature))
     number = {row.feature: i for i, row in enumerate(rows)}
 
     def held(rows: dict) -> dict:
