@@ -28,6 +28,12 @@ REPORT_JOBS = [
     jobs.order_shortfall,
     jobs.venue_best_execution,
     jobs.quoted_spread_by_day,
+    jobs.order_life_benchmark,
+    jobs.off_market_fills,
+    jobs.consolidated_quotes,
+    jobs.market_lead_lag,
+    jobs.daily_profit,
+    jobs.self_crossing_fills,
 ]
 
 
