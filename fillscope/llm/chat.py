@@ -209,4 +209,4 @@ def conversation_digests(pieces: DataFrame, order: list[str]) -> DataFrame:
     return (
         pieces.repartition("conv_id").sortWithinPartitions("conv_id", *order)
         .select("conv_id", "formatted", "loss").mapInArrow(digest, DIGESTS)
-    )
+    )

@@ -99,7 +99,7 @@ def grid_ordered_blocks(vectors: DataFrame, directions: np.ndarray, epsilon: flo
                 task, seq - 1, at.min(0).tolist(), at.max(0).tolist(), int(labels.min()), int(labels.max()),
                 table["id"].to_numpy().tobytes(), labels.tobytes(),
                 table["n"].to_numpy().tobytes(), vectors.tobytes(),
-            ]
+            ]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
         for batch in batches:
@@ -136,7 +136,7 @@ def near_intervals(blocks: DataFrame, dims: int, epsilon: float) -> DataFrame:
             *[F.col("high")[i].alias(f"high{i}") for i in range(dims)],
         ),
         "intervals",
-    )
+    )
     last = bounds.agg(F.max("number")).first()[0] or 0
     level = -(-int(last).bit_length() // FAN_BITS)
     pairs = blocks.sparkSession.range(1).select(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
@@ -144,14 +144,14 @@ def near_intervals(blocks: DataFrame, dims: int, epsilon: float) -> DataFrame:
         F.pow(F.greatest(F.lit(0.0), F.col(f"b_low{i}") - F.col(f"a_high{i}"),
                          F.col(f"a_low{i}") - F.col(f"b_high{i}")), 2)
         for i in range(dims)
-    )
+    )
     while level > 0:
         level -= 1
         intervals = bounds.groupBy(F.shiftright("number", FAN_BITS * level).alias("at")).agg(
             F.min("first_label").alias("first_label"), F.max("last_label").alias("last_label"),
             *[F.min(f"low{i}").alias(f"low{i}") for i in range(dims)],
             *[F.max(f"high{i}").alias(f"high{i}") for i in range(dims)],
-        )
+        )
         intervals = staged(intervals.withColumn("up", F.shiftright("at", FAN_BITS)), "intervals")
         a, b = (intervals.select([F.col(c).alias(f"{side}_{c}") for c in intervals.columns]) for side in "ab")
         pairs = staged(
@@ -229,7 +229,7 @@ def linked_embeddings(
             F.first("label").alias("label"), F.first("vector").alias("vector"),
         ),
         "embeddings",
-    )
+    )
     if distinct.isEmpty():
         return names.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     width, narrow = distinct.agg(F.max(F.size("vector")), F.min(F.size("vector"))).first()

@@ -126,7 +126,7 @@ def best_found(anchors: DataFrame, rows: DataFrame, judge: Judge, heaps_each: in
         return pa.table({
             "anchor": own["id"].to_numpy()[row // heaps_each], "place": (row % heaps_each).astype(np.int32),
             "score": heaps.scores[row, rank], "id": heaps.ids[row, rank],
-        })
+        })
 
     cells = ["down", "across"]
     left, right = (side.repartition(down * across, *cells).groupBy(*cells) for side in (left, right))
@@ -182,7 +182,7 @@ def hard_negatives(
             whole_numbers(F.col("embedding"), scale).alias("vector"), F.coalesce(anchors, F.lit(False)).alias("is_anchor"),
         ).where("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL"),
         "hard_negatives",
-    )
+    )
     rows, chosen = able.drop("is_anchor"), able.where("is_anchor").drop("is_anchor")
     best = staged(best_found(chosen, rows, same_label, 1, positives), "hard_negatives")
     tops = best.select(F.col("anchor").alias("id"), F.col("found.score").alias("tops"))
@@ -194,4 +194,4 @@ def hard_negatives(
     ).select(
         "anchor_id", "positive_id", (F.col("at") + 1).alias("rank"), F.col("negative.id").alias("negative_id"),
         "positive_score", F.col("negative.score").alias("negative_score"),
-    )
+    )

@@ -114,7 +114,7 @@ def mix_plan(
     queued = running_sum(
         numbered(sized.where("size > 0")).select("source", "size", at.alias("place"), at["slice"].alias("slice")),
         "size", ["source"], "slice", [F.col("place")],
-    )
+    )
     finish = (F.col("pass") * F.col("source_size") + F.col("upto")) / F.col("target")
     entries = (
         queued.join(known, F.col("source").eqNullSafe(F.col("of")))
@@ -131,7 +131,7 @@ def mix_plan(
         entries.groupBy("slice").agg(F.sum("size").alias("words"))
         .withColumn("upto", running).where(F.col("upto") > budget + 0.5)
         .orderBy("slice").select("slice", (F.col("upto") - F.col("words")).alias("before")).first()
-    )
+    )
     if beyond:
         order = Window.partitionBy("slice").orderBy("finish", F.col("source").asc_nulls_last(), "place", "pass")
         run = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
@@ -148,7 +148,7 @@ def mix_plan(
             F.coalesce("last.pass", F.lit(0)).alias("passes"), F.col("last.place").alias("last"),
         ),
         "mixing",
-    )
+    )
 
 
 def numbered(sized: DataFrame) -> DataFrame:

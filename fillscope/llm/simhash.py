@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     masks = F.array(*[
         F.struct(F.lit(i).cast("long").alias("mask"), counts.bitwiseAND(F.lit(mask)).alias("cell"))
         for i, mask in enumerate(cell_masks(max_bits))
-    ])
+    ])
     cells = (
         distinct.select("bits", F.explode(masks).alias("at"))
         .select("at.mask", "at.cell", "bits")

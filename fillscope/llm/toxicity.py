@@ -32,7 +32,7 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
     "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
     "€": "e", "£": "l", "¡": "i",
-}
+}
 SEPARATORS = " .-_*~'/\\,"
 SYMBOLS = 64
 # Letters that each differ from the next can only stand for themselves, and what surrounds

@@ -34,7 +34,7 @@ SPOKEN_NEXT = (USER, USER, ASSISTANT, USER)
 NAMES = {USER: "user", ASSISTANT: "assistant"}
 KEEPS = {
     (START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (ASSISTANT, "u"): USER, (USER, "a"): ASSISTANT,
-}
+}
 AT_END = (0, 2 * INSERT, INSERT, 0)
 LEGAL = {"su", "ua", "au"}
 
@@ -189,14 +189,14 @@ def faulty_lines(rows: DataFrame) -> DataFrame:
     rows = rows.select(
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"),
-    )
+    )
     at, said = F.struct("turn"), F.md5(F.concat(F.length("role"), F.lit(":"), "role", "text").cast("binary"))
     repeats = staged(
         rows.select("conv_id", said.alias("said"), at.alias("at")).groupBy("conv_id", "said")
         .agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last")
         .select(F.col("conv_id").alias("in"), F.col("said").alias("again"), "first"),
         "turn_repair",
-    )
+    )
     lines = rows.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies"))
     same = F.col("conv_id").eqNullSafe(F.col("in")) & (said == F.col("again"))
     repeated = F.coalesce(at > F.col("first"), F.lit(False))
@@ -258,7 +258,7 @@ def costs_onward(segments: DataFrame) -> DataFrame:
     return (
         parts.select("conv_id", "segment", "transition").repartition("conv_id")
         .sortWithinPartitions("conv_id", F.desc("segment")).mapInArrow(back, "at long, onward array<long>, last boolean")
-    )
+    )
 
 
 def repair(rows: DataFrame, segment_rows: int = 4096) -> DataFrame:
@@ -295,7 +295,7 @@ def repair(rows: DataFrame, segment_rows: int = 4096) -> DataFrame:
                     "first_role": initials[0], "last_role": initials[-1],
                     "first_turn": min(numbers, default=None), "last_turn": max(numbers, default=None),
                     "numbers": len(numbers),
-                }
+                }
                 yield pa.RecordBatch.from_pylist([piece], schema)
 
     parts = segments.drop("transition").join(onward, F.col("segment") == F.col("at"), "left").drop("at")
@@ -358,4 +358,4 @@ def repair_report(pieces: DataFrame, conversations: DataFrame) -> DataFrame:
     return joined.select(
         F.col("of").alias("conv_id"), *zeros, F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("repaired_sha256", F.lit(hashlib.sha256().hexdigest())).alias("repaired_sha256"),
-    )
+    )

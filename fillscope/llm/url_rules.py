@@ -103,7 +103,7 @@ def mined_rules(labelled: DataFrame, min_support: float, min_confidence: float)
     verdict = F.get("consequent", F.lit(0))
     found = model.associationRules.where(verdict.startswith("=")).select(
         "antecedent", F.substring(verdict, 2, 99).alias("verdict"), "confidence", F.round(F.col("support") * total).cast("long")
-    )
+    )
     rules = [TokenRule(frozenset(tokens), *rest) for tokens, *rest in map(tuple, found.collect())]
     return without_refinements(rules)
 

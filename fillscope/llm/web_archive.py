@@ -68,7 +68,7 @@ def warc_record(page_id: int | None, url: str | None, html: str | None, refers_t
         else "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
-    }
+    }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     packer = zlib.compressobj(wbits=31)
     return packer.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n") + packer.flush()
@@ -191,7 +191,7 @@ def write_archive(
         pages.where("digest IS NOT NULL").groupBy("digest")
         .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "payloads",
-    )
+    )
     refers = F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept")).alias("refers_to")
     captures = write_records(
         pages.join(repeated, "digest", "left").select("page_id", "url", "html", refers), folder, date
@@ -241,14 +241,14 @@ def located(archive: Archive, wanted: DataFrame) -> DataFrame:
         .select("key", F.explode(F.sequence("first", "last")).alias("block"))
         .repartition("block").sortWithinPartitions("block", "key")
         .mapInArrow(search, "file string, start long, size long")
-    )
+    )
 
 
 def read_records(archive: Archive, places: DataFrame, with_payload: bool = True) -> DataFrame:
     """Read records by range; neighbours in a file are read together."""
     fields = "page_id long, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
     schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("payload", pa.binary()),
-                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
+                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
     folder = archive.folder
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -149,7 +149,7 @@ def test_archive_finds_repeated_and_unnumbered_pages(spark):
 def test_addresses_with_one_key_give_each_page_once(spark):
     long = "http://a.b/" + "y" * 500
     pages = [(5, "http://a.b/1", "x"), (5, "https://a.b/1", "x"), (None, "http://a.b/1", "n"), (None, "http://www.a.b/1", "m"),
-             (7, f"{long}1", "p"), (8, f"{long}2", "q"), (9, f"{long}1", "r"), (9, f"{long}2", "s")]
+             (7, f"{long}1", "p"), (8, f"{long}2", "q"), (9, f"{long}1", "r"), (9, f"{long}2", "s")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     archive = web_archive.write_archive(df, block_lines=2)
     found = web_archive.read_records(archive, web_archive.located(archive, df.select("url", "page_id")))
@@ -166,13 +166,13 @@ def test_archived_pages_of_a_table(spark, scratch):
     assert found == {
         1: (1, digest["x"], "revisit", 2), 2: (1, digest["x"], "response", None), 3: (0, digest[""], "revisit", 4),
         4: (0, digest[""], "response", None), 5: (2, digest["é"], "response", None),
-    }
+    }
 
 
 def test_archive_round_trip(spark):
     pages = [(i, f"http://h{i % 7}.example.com/p/{i}?q={i}", f"<p>é {i // 3}</p>" * 50) for i in range(300)]
     pages += [(900, None, None), (901, "http://[bad", ""), (902, "two words\r\n", "x"), (903, "http://a.b/" + "y" * 3000, "z"),
-              (904, pages[0][1], pages[0][2])]
+              (904, pages[0][1], pages[0][2])]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 AS key", "2 AS kept")
     archive = web_archive.write_archive(df, block_lines=20)
     assert archive.directory.count() >= 15

@@ -31,7 +31,7 @@ def expected(rows, anchors, scale=256):
     able = {
         (i, label, tuple(math.floor(scale * x) for x in v)) for i, v, label in rows
         if i is not None and label is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)
-    }
+    }
     found = set()
     for i, label, v in (r for r in able if r[0] in anchors):
         scored = [(-sum(map(int.__mul__, v, w)), j, other) for j, other, w in able]

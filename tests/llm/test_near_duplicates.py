@@ -38,7 +38,7 @@ def test_simhash_groups(spark, docs_of, prose):
     rows += [(100 + 20 * i + j, t.replace(" ", "\n", j).upper(), "en", "a") for i, t in enumerate(base) for j in range(3)]
     rows += [(500 + i, t + " one more", "en", "a") for i, t in enumerate(base)]
     rows += [(900, None, None, None), (901, "", "en", "a"), (902, "two words", "en", "a"), (903, " \n", "en", None),
-             (904, prose(40_000, 77), "en", "a"), (0, base[0], "en", "a")]
+             (904, prose(40_000, 77), "en", "a"), (0, base[0], "en", "a")]
     found = simhash.near_duplicates(docs_of(rows)).collect()
     assert len(found) == len(rows)
     prints = {r.doc_id: r.fingerprint for r in found}

@@ -56,7 +56,7 @@ def expected(rows):
         *(faults.count(f) for f in "bdt"),
         sum(pair not in ("su", "ua", "au") for pair in pairs),
         cost, audit, hashlib.sha256("\n".join(f"{r}:{t}" for r, t in turns).encode()).hexdigest(),
-    )
+    )
 
 
 @pytest.mark.parametrize("segment_rows", [2, 4096])
@@ -67,7 +67,7 @@ def test_repairs_are_the_cheapest(spark, segment_rows):
     table = [
         (conv, draw.choice([None, *range(6)]), draw.choices(roles, [6, 6, 2, 1, 1, 1, 1])[0], draw.choice(texts))
         for conv in [None, *range(60)] for _ in range(draw.randint(1, 9))
-    ]
+    ]
     table += [(100, i, "user" if i % 2 else "assistant", f"turn {i}.") for i in range(40)] + [(101, 0, "user", "Hi.")] * 30
     rows = spark.createDataFrame(table, "conv_id long, turn long, role string, text string")
     rows = rows.selectExpr("*", "1 AS segment", "2 AS copies", "'own' AS fault").repartition(4)

@@ -21,7 +21,7 @@ URLS = {
     "http://a\n.com/de/\nx": ("a\n.com", "/de/\nx", "com/de/"),
     "no address": ("", "", None), "": ("", "", None), None: ("", "", None),
     "http://a.com/de/" + "y/" * 40_000: ("a.com", "/de/" + "y/" * 40_000, "com/de/"),
-}
+}
 
 
 def test_longest_site_rule_wins(spark):
@@ -54,7 +54,7 @@ def test_mined_rules_match_counting_every_combination(spark):
     want = {
         (v, t): c for (v, t), c in sure.items()
         if not any(w == v and u < t and d[0] >= c[0] for (w, u), d in sure.items())
-    }
+    }
     assert {(r.verdict, r.tokens): (pytest.approx(r.confidence), r.support) for r in found} == want
     assert (BLOCK, frozenset({"a:1", "b:2"})) in want
 
