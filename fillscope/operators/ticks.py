@@ -44,7 +44,7 @@ def split_bad_ticks(
     distinct = quotes.distinct().select(
         "*", F.when(usable, mid).alias("_mid"), F.to_date("event_timestamp").alias("_date"),
         F.when(usable, F.floor(second / segment_seconds)).alias("_segment"),
-    )
+    )
     order = ["event_timestamp", F.col("primary_mic").asc_nulls_first(), "best_bid_price", "best_ask_price"]
     # Quotes that are not judged would gather under a null segment, so they take another way.
     inside = Window.partitionBy(*SERIES, "_segment").orderBy(*order)

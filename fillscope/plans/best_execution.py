@@ -93,7 +93,7 @@ def fill_markouts(
     return marked.select(
         "trade_id", *KEY, "tradetime", "quantity", "price", trade_side("quantity").alias("side"),
         "_mark.horizon_seconds", "_mark.mid_price",
-    ).withColumn("markout_bps", F.round(_signed("side", _bps(F.col("mid_price") - price, price)), DIGITS))
+    ).withColumn("markout_bps", F.round(_signed("side", _bps(F.col("mid_price") - price, price)), DIGITS))
 
 
 def parent_orders(trades: DataFrame, refdata: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def parent_orders(trades: DataFrame, refdata: DataFrame) -> DataFrame:
     usable = trades.where(
         F.col("order_id").isNotNull() & F.col("isin").isNotNull()
         & missing_if_nan("price").isNotNull() & (F.col("quantity") != 0)
-    ).select("order_id", *KEY, "time", "price", F.abs("quantity").alias("size"), trade_side("quantity").alias("side"))
+    ).select("order_id", *KEY, "time", "price", F.abs("quantity").alias("size"), trade_side("quantity").alias("side"))
     return (
         with_home_market(usable, refdata)
         .where(F.col("market").isNotNull())
@@ -134,7 +134,7 @@ def order_shortfall(trades: DataFrame, best: DataFrame, refdata: DataFrame) -> D
         "order_id", "isin", F.col("venue").alias("market"), "side", "num_fills", "filled_quantity",
         "avg_price", F.col("mid_price").alias("arrival_mid"),
         F.round(_signed("side", cost), DIGITS).alias("shortfall_bps"),
-    )
+    )
 
 
 def order_life_benchmark(trades: DataFrame, best: DataFrame, refdata: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def order_life_benchmark(trades: DataFrame, best: DataFrame, refdata: DataFrame)
     return lived.withColumn("life_mid", F.when(n > 0, total / n)).select(
         "order_id", "isin", F.col("venue").alias("market"), "side", "num_fills", "filled_quantity", "avg_price",
         "start_time", "end_time", "life_mid", F.round(_signed("side", cost), DIGITS).alias("cost_bps"),
-    )
+    )
 
 
 def mid_totals(best: DataFrame, asked: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def mid_totals(best: DataFrame, asked: DataFrame) -> DataFrame:
         "*", last.over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         last.over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("own"),
         F.min(quote["time"]).over(whole).alias("first"), F.max(quote["time"]).over(whole).alias("last"),
-    )
+    )
 
     def seconds(since: Column, until: Column) -> Column:
         return (epoch_second(until) - epoch_second(since)).cast("int")
@@ -190,7 +190,7 @@ def mid_totals(best: DataFrame, asked: DataFrame) -> DataFrame:
         *KEY, "date", "time", "asked", (F.col("time") == F.col("last")).alias("closing"),
         F.coalesce(so_far + (seconds(F.col("own.time"), until) + 1) * F.col("own.mid"), F.lit(0)).alias("total"),
         F.when(F.col("own").isNotNull(), seconds(F.col("first"), until) + 1).otherwise(0).alias("n"),
-    )
+    )
     found = staged(in_day.where("asked OR closing"), "mid_totals")
     closed = [F.max(F.when(F.col("closing") & ~F.col("asked"), F.col(c))) for c in ("total", "n")]
     days = found.groupBy(*KEY, "date").agg(closed[0].alias("day_total"), closed[1].alias("day_n"))
@@ -304,7 +304,7 @@ FILL_MARKOUTS_SQL = sql_with(
          round((CASE a.side WHEN 2 THEN -1 ELSE 1 END) * ({BASIS_POINTS} * (m.mid - a.price) / a.price), {DIGITS})
        END AS markout_bps
 FROM asked a ASOF LEFT JOIN mids m ON m.isin = a.isin AND m.venue = a.venue AND m.time <= a.target""",
-)
+)
 
 _PARENTS_CTE = """parents AS (
   SELECT order_id, isin, market, CASE WHEN quantity < 0 THEN 2 ELSE 1 END AS side, count(*) AS num_fills,
@@ -326,7 +326,7 @@ ORDER_SHORTFALL_SQL = sql_with(
        round((CASE side WHEN 2 THEN -1 ELSE 1 END)
              * ({BASIS_POINTS} * (avg_price - arrival_mid) / arrival_mid), {DIGITS}) AS shortfall_bps
 FROM arrived""",
-)
+)
 
 # Each quote stands from its second to the one before the next; an order meets those its life overlaps.
 ORDER_LIFE_BENCHMARK_SQL = sql_with(
@@ -344,7 +344,7 @@ ORDER_LIFE_BENCHMARK_SQL = sql_with(
        round((CASE side WHEN 2 THEN -1 ELSE 1 END) * ({BASIS_POINTS} * (avg_price - life_mid) / nullif(life_mid, 0)), {DIGITS})
          AS cost_bps
 FROM parents LEFT JOIN lived USING (order_id, isin, market, side)""",
-)
+)
 
 OFF_MARKET_FILLS_SQL = sql_with(
     [*QUOTE_CTES, _MIDS_CTE.replace("best_bid IS NOT NULL AND best_ask IS NOT NULL", "best_bid > 0 AND best_ask > 0"),
@@ -355,7 +355,7 @@ OFF_MARKET_FILLS_SQL = sql_with(
 )"""],
     f"""SELECT {", ".join(OFF_MARKET_COLUMNS)}, market, market_mid, deviation_pct
 FROM judged WHERE abs(deviation_pct) > 5""",
-)
+)
 
 VENUE_BEST_EXECUTION_SQL = sql_with(
     [*QUOTE_CTES, *_HOMED_CTES, """judged AS (
@@ -372,7 +372,7 @@ VENUE_BEST_EXECUTION_SQL = sql_with(
        count(*) FILTER (WHERE CASE WHEN sells THEN paid < touch ELSE paid > touch END) AS worse_fills,
        avg(20000 * abs(paid - mid) / mid) AS effective_spread_bps
 FROM judged GROUP BY venue""",
-)
+)
 
 QUOTED_SPREAD_BY_DAY_SQL = sql_with(
     [*QUOTE_CTES, """spans AS (
@@ -388,4 +388,4 @@ QUOTED_SPREAD_BY_DAY_SQL = sql_with(
        sum(held * 20000 * (best_ask - best_bid) / (best_bid + best_ask)) FILTER (WHERE whole)
          / nullif(sum(held) FILTER (WHERE whole), 0) AS spread_bps
 FROM spans GROUP BY isin, venue, date""",
-)
+)

@@ -28,15 +28,15 @@ def consolidated_quotes(best: DataFrame, refdata: DataFrame) -> DataFrame:
     asked = quotes.withColumn("market", F.explode("markets")).select(
         "isin", "currency", "time", "market",
         *[F.when(F.col("market") == F.col("venue"), F.col(side)).alias(side) for side in ("best_bid", "best_ask")],
-    )
+    )
     standing = (
         Window.partitionBy("isin", "currency", "market", F.to_date("time"))
         .orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    )
     shown = asked.select(
         "isin", "currency", "time", "market",
         *[F.last(side, ignorenulls=True).over(standing).alias(side) for side in ("best_bid", "best_ask")],
-    )
+    )
 
     def first_by(price: Column, side: str) -> Column:
         return F.min(F.when(F.col(side).isNotNull(), F.struct(price.alias("order"), F.col("market"), F.col(side).alias("price"))))
@@ -47,7 +47,7 @@ def consolidated_quotes(best: DataFrame, refdata: DataFrame) -> DataFrame:
     ).select(
         "isin", "currency", "time", F.col("bid.price").alias("best_bid"), F.col("bid.market").alias("bid_mic"),
         F.col("ask.price").alias("best_ask"), F.col("ask.market").alias("ask_mic"), "num_markets",
-    )
+    )
 
 
 def market_lead_lag(best: DataFrame, refdata: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
@@ -63,12 +63,12 @@ def market_lead_lag(best: DataFrame, refdata: DataFrame, lags: Sequence[int] = L
     mids = (
         best.select("isin", "venue", "time", mid_price("best_bid", "best_ask").alias("mid"))
         .where("mid > 0 AND time IS NOT NULL").join(listed.join(several, "isin"), ["isin", "venue"], "left_semi")
-    )
+    )
     day = Window.partitionBy("isin", "venue", F.to_date("time")).orderBy("time")
     changes = mids.select(
         "isin", "venue", F.lag("time").over(day).alias("since"), F.col("time").alias("until"),
         (F.log("mid") - F.log(F.lag("mid").over(day))).alias("change"),
-    ).where("since IS NOT NULL")
+    ).where("since IS NOT NULL")
     sizes = changes.groupBy("isin", "venue").agg(F.sum(F.col("change") * F.col("change")).alias("size"))
     a, b = (sizes.toDF("isin", f"market_{side}", f"size_{side}") for side in "ab")
     pairs = a.join(b, "isin").where("market_a < market_b").withColumn("lag_seconds", F.explode(F.array(*map(F.lit, lags))))
@@ -77,7 +77,7 @@ def market_lead_lag(best: DataFrame, refdata: DataFrame, lags: Sequence[int] = L
         return F.struct(
             F.col(at).alias("at"), F.lit(rank).alias("rank"), (asks * F.col("change")).alias("asks"),
             (begun * F.col("change")).alias("begun"), (ended * F.col("change")).alias("ended"),
-        )
+        )
 
     key = ["isin", "market_a", "market_b", "lag_seconds"]
     # At one second: ask for changes begun earlier, begin, end, ask for changes ended by then.
@@ -86,7 +86,7 @@ def market_lead_lag(best: DataFrame, refdata: DataFrame, lags: Sequence[int] = L
     )
     moved = changes.withColumnRenamed("venue", "market_b").join(pairs.select(*key), ["isin", "market_b"]).withColumns({
         c: F.col(c) - F.make_dt_interval(secs=F.col("lag_seconds")) for c in ("since", "until")
-    })
+    })
     dates = F.array_distinct(F.array(F.to_date("since"), F.to_date("until")))
     second = moved.withColumn("date", F.explode(dates)).select(
         *key, "date", F.explode(F.array(step("since", 1, 0, 1, 0), step("until", 2, 0, 0, 1))).alias("s")
@@ -120,7 +120,7 @@ CONSOLIDATED_QUOTES_SQL = sql_with(
        first(venue ORDER BY ask, venue) FILTER (WHERE ask IS NOT NULL) AS ask_mic,
        CAST(count(*) FILTER (WHERE bid IS NOT NULL OR ask IS NOT NULL) AS INTEGER) AS num_markets
 FROM shown GROUP BY ALL""",
-)
+)
 
 MARKET_LEAD_LAG_SQL = sql_with(
     [*QUOTE_CTES, """mids AS (
@@ -146,4 +146,4 @@ MARKET_LEAD_LAG_SQL = sql_with(
     """SELECT p.isin, p.market_a, p.market_b, p.lag_seconds,
        CASE WHEN size > 0 THEN coalesce(product, 0) / sqrt(size) END AS correlation
 FROM pairs p LEFT JOIN met USING (isin, market_a, market_b, lag_seconds)""",
-)
+)

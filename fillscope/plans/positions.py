@@ -59,7 +59,7 @@ def daily_profit(fills: DataFrame, refdata: DataFrame) -> DataFrame:
         *BOOK, F.to_date("tradetime").alias("date"), "tradetime", "trade_id",
         (F.col("quantity") < 0).alias("sold"), F.abs("quantity").cast(SIZE).alias("size"),
         (F.col("price").cast(PRICE) * F.abs("quantity").cast(SIZE)).alias("value"), F.col("price").cast(PRICE).alias("price"),
-    )
+    )
     traded = staged(traded, "positions")
     side = [*BOOK, "sold"]
     days = traded.groupBy(*side, "date").agg(F.sum("size").alias("size"), F.sum("value").alias("value"))
@@ -84,7 +84,7 @@ def daily_profit(fills: DataFrame, refdata: DataFrame) -> DataFrame:
     holding = last_before(
         days.select(*side, F.col("size_before").alias("at"), F.struct("date", "size_before", "value_before").alias("found")),
         asked.withColumn("at", F.col("closed")), side,
-    )
+    )
     in_day = Window.partitionBy(*side, "date").orderBy("tradetime", F.col("trade_id").asc_nulls_first())
     ranked = traded.select(*side, "date", "price", _before("size", in_day).alias("at"), _before("value", in_day).alias("before"))
     units = last_before(
@@ -94,7 +94,7 @@ def daily_profit(fills: DataFrame, refdata: DataFrame) -> DataFrame:
             F.col("found.value_before").alias("earlier"),
         ),
         [*side, "date"],
-    )
+    )
     value = F.col("earlier") + F.col("found.before") + (F.col("at") - F.col("found.at")).cast("decimal(16,0)") * F.col("found.price")
     profit = units.groupBy(*BOOK, F.col("asked").alias("date")).agg(
         F.sum(F.when(F.col("sold"), value).otherwise(-value)).alias("profit")
@@ -109,7 +109,7 @@ def daily_profit(fills: DataFrame, refdata: DataFrame) -> DataFrame:
         gained("closed").cast("long").alias("closed_quantity"),
         F.round(gained("profit"), PROFIT_DIGITS).cast("double").alias("realised_profit"),
         (F.col("all_bought") - F.col("all_sold")).cast("long").alias("open_quantity"),
-    )
+    )
 
 
 def last_before(rows: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
@@ -160,7 +160,7 @@ def self_crossing_fills(fills: DataFrame, seconds: int = 1) -> DataFrame:
         best = F.min(F.when(counted, entry)).over(reached)
         return F.when(best.isNotNull(), F.struct(
             (F.lit(sign) * F.col("_at") + best["at"]).alias("distance"), best["unnamed"].alias("unnamed"), best["id"].alias("id")
-        ))
+        ))
 
     def opposite(make) -> Column:
         return F.when(sells, make(False)).otherwise(make(True))
@@ -169,7 +169,7 @@ def self_crossing_fills(fills: DataFrame, seconds: int = 1) -> DataFrame:
     marked = events.select(
         "*", opposite(lambda s: total(s, F.lit(1))).alias("_n"), opposite(lambda s: total(s, size)).alias("_size"),
         F.least(opposite(lambda s: nearest(s, False)), opposite(lambda s: nearest(s, True))).alias("_near"),
-    )
+    )
 
     def at(step: int, c: str) -> Column:
         return F.max(F.when(F.col("_step") == step, F.col(c)))
@@ -177,7 +177,7 @@ def self_crossing_fills(fills: DataFrame, seconds: int = 1) -> DataFrame:
     found = marked.where("_own").groupBy(*band, "trade_id", "order_id", "tradetime", "quantity").agg(
         (at(1, "_n") - at(-1, "_n")).alias("crossing_fills"), (at(1, "_size") - at(-1, "_size")).alias("crossing_quantity"),
         at(0, "_near")["id"].alias("nearest_trade_id"),
-    )
+    )
     return found.where("crossing_fills > 0").select(*columns, "crossing_fills", "crossing_quantity", "nearest_trade_id")
 
 
@@ -213,7 +213,7 @@ DAILY_PROFIT_SQL = sql_with(
        CAST(coalesce(n, 0) AS BIGINT) AS closed_quantity, round(coalesce(profit, 0), {PROFIT_DIGITS}) AS realised_profit,
        CAST(sum(bought - parted) OVER (PARTITION BY d.isin, d.currency ORDER BY d.date) AS BIGINT) AS open_quantity
 FROM days d LEFT JOIN closed c ON c.isin = d.isin AND c.currency = d.currency AND c.date = d.date""",
-)
+)
 
 SELF_CROSSING_FILLS_SQL = sql_with(
     [_REPAIRED_CTE, """usable AS (
@@ -227,4 +227,4 @@ SELF_CROSSING_FILLS_SQL = sql_with(
 FROM usable a JOIN usable b ON a.isin = b.isin AND a.venue = b.venue AND a.price = b.price
  AND sign(a.quantity) = -sign(b.quantity) AND abs(date_diff('microsecond', a.tradetime, b.tradetime)) <= 1000000
 GROUP BY ALL""",
-)
+)

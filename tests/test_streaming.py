@@ -110,7 +110,7 @@ def test_a_run_scores_only_what_new_rows_can_change(spark, streamed_tables, scra
     late = {  # made up for this test: a bid above all others of that second
         "listing_id": listings[0], "event_timestamp": fill.time, "primary_mic": fill.venue,
         "market_state": "CONTINUOUS_TRADING", "best_bid_price": fill.best_bid + 1000, "best_ask_price": None,
-    }
+    }
     _add(os.path.join(tables, "marketdata.parquet"), [(90, pa.Table.from_pylist([late], quotes.schema))])
     after = job(spark, tables, work_dir=work)
     same = (F.col("isin") == fill.isin) & (F.col("venue") == fill.venue) & (F.col("time") == F.lit(fill.time))
