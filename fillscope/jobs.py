@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fillscope.functions import calendar_date, instrument_key, mid_price, trade_side
 from fillscope.functions.timing import as_wall_clock
 from fillscope.operators import coverage, listings, profile, seconds, ticks, validation
-from fillscope.plans import best_execution, context, diagnostics, markets, positions, quality, report
+from fillscope.plans import best_execution, context, diagnostics, impact, markets, positions, quality, report
 from fillscope.session import replace_table, run_dir, staged
 from fillscope.sources import csv as csv_sink
 from fillscope.sources.tables import (
@@ -347,6 +347,11 @@ def venue_slippage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.venue_slippage_summary(*_diagnostic_inputs(spark, tables_dir))
 
 
+def slippage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per venue and day, and per venue, the median and the tails of slippage."""
+    return diagnostics.slippage_quantiles(*_diagnostic_inputs(spark, tables_dir))
+
+
 def neighbour_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.neighbour_mode_differences(*_diagnostic_inputs(spark, tables_dir))
 
@@ -377,6 +382,11 @@ def order_life_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_execution.order_life_benchmark(*_diagnostic_inputs(spark, tables_dir))
 
 
+def burst_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each burst of the desk's fills moved the market, and how much of the move stayed."""
+    return impact.burst_impact(*_diagnostic_inputs(spark, tables_dir))
+
+
 def off_market_fills(spark: SparkSession, tables_dir: str, limit_pct: float = 5) -> DataFrame:
     """Fills of any phase reported at a price far from the market."""
     fills = quality.timed_trades(_executions(spark, tables_dir), phase=None)

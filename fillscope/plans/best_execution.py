@@ -70,6 +70,11 @@ def _signed(side: str, value: Column) -> Column:
     return F.when(F.col(side) == SELL, -value).otherwise(value)
 
 
+def signed_bps(side: str, difference: Column, base: Column | str) -> Column:
+    """``difference`` in basis points of ``base``, its sign turned for sells."""
+    return F.round(_signed(side, _bps(difference, base)), DIGITS)
+
+
 def fill_markouts(
     trades: DataFrame, best: DataFrame, quoted: DataFrame, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
@@ -274,12 +279,12 @@ def quoted_spread_by_day(best: DataFrame) -> DataFrame:
 
 # DuckDB SQL stating what these queries return.
 
-_MIDS_CTE = """mids AS (
+MIDS_CTE = """mids AS (
   SELECT isin, venue, time, (best_bid + best_ask) / 2 AS mid
   FROM quote_seconds WHERE time IS NOT NULL AND best_bid IS NOT NULL AND best_ask IS NOT NULL
 )"""
 
-_HOMED_CTES = [
+HOMED_CTES = [
     """markets AS (
   SELECT isin, list(DISTINCT primary_mic) FILTER (WHERE primary_mic IS NOT NULL) AS mics
   FROM refdata WHERE isin IS NOT NULL GROUP BY isin
@@ -293,7 +298,7 @@ _HOMED_CTES = [
 ]
 
 FILL_MARKOUTS_SQL = sql_with(
-    [*SECONDS_CTES, _MIDS_CTE, """asked AS (
+    [*SECONDS_CTES, MIDS_CTE, """asked AS (
   SELECT t.*, CASE WHEN quantity < 0 THEN 2 ELSE 1 END AS side, h.n AS horizon_seconds,
          time + to_seconds(h.n) AS target
   FROM covered_trades t, (VALUES (1), (60), (300)) AS h(n) WHERE tradetime IS NOT NULL
@@ -318,7 +323,7 @@ _PARENTS_CTE = """parents AS (
 )"""
 
 ORDER_SHORTFALL_SQL = sql_with(
-    [*QUOTE_CTES, _MIDS_CTE, *_HOMED_CTES, _PARENTS_CTE, """arrived AS (
+    [*QUOTE_CTES, MIDS_CTE, *HOMED_CTES, _PARENTS_CTE, """arrived AS (
   SELECT p.*, CASE WHEN CAST(m.time AS DATE) = CAST(p.first AS DATE) THEN m.mid END AS arrival_mid
   FROM parents p ASOF LEFT JOIN mids m ON m.isin = p.isin AND m.venue = p.market AND m.time < p.first
 )"""],
@@ -330,7 +335,7 @@ FROM arrived""",
 
 # Each quote stands from its second to the one before the next; an order meets those its life overlaps.
 ORDER_LIFE_BENCHMARK_SQL = sql_with(
-    [*QUOTE_CTES, _MIDS_CTE, *_HOMED_CTES, _PARENTS_CTE, """standing AS (
+    [*QUOTE_CTES, MIDS_CTE, *HOMED_CTES, _PARENTS_CTE, """standing AS (
   SELECT *, coalesce(lead(time) OVER (PARTITION BY isin, venue, CAST(time AS DATE) ORDER BY time) - INTERVAL 1 SECOND, time)
          AS until FROM mids
 )""", """lived AS (
@@ -347,8 +352,8 @@ FROM parents LEFT JOIN lived USING (order_id, isin, market, side)""",
 )
 
 OFF_MARKET_FILLS_SQL = sql_with(
-    [*QUOTE_CTES, _MIDS_CTE.replace("best_bid IS NOT NULL AND best_ask IS NOT NULL", "best_bid > 0 AND best_ask > 0"),
-     *[cte.replace("WHERE e.phase = 'CONTINUOUS_TRADING'", "") for cte in _HOMED_CTES], """judged AS (
+    [*QUOTE_CTES, MIDS_CTE.replace("best_bid IS NOT NULL AND best_ask IS NOT NULL", "best_bid > 0 AND best_ask > 0"),
+     *[cte.replace("WHERE e.phase = 'CONTINUOUS_TRADING'", "") for cte in HOMED_CTES], """judged AS (
   SELECT h.*, m.mid AS market_mid, round(100 * (price - m.mid) / m.mid, 6) AS deviation_pct
   FROM homed h ASOF JOIN mids m ON m.isin = h.isin AND m.venue = h.market AND m.time <= h.time
   WHERE h.time IS NOT NULL AND CAST(m.time AS DATE) = CAST(h.time AS DATE) AND price IS NOT NULL AND NOT isnan(price)
@@ -358,7 +363,7 @@ FROM judged WHERE abs(deviation_pct) > 5""",
 )
 
 VENUE_BEST_EXECUTION_SQL = sql_with(
-    [*QUOTE_CTES, *_HOMED_CTES, """judged AS (
+    [*QUOTE_CTES, *HOMED_CTES, """judged AS (
   SELECT h.venue, h.quantity < 0 AS sells, CASE WHEN isnan(h.price) THEN NULL ELSE h.price END AS paid,
          CASE WHEN h.quantity < 0 THEN q.best_bid ELSE q.best_ask END AS touch,
          (q.best_bid + q.best_ask) / 2 AS mid

@@ -11,9 +11,10 @@ from compare import assert_same_rows, duckdb_over
 from fillscope import jobs
 from fillscope.operators import validation
 from fillscope.operators.seconds import with_text_times
-from fillscope.plans import best_execution
+from fillscope.plans import best_execution, impact
 
 CASES = {
+    "burst_impact": (jobs.burst_impact, impact.BURST_IMPACT_SQL),
     "fill_markouts": (jobs.fill_markouts, best_execution.FILL_MARKOUTS_SQL),
     "order_shortfall": (jobs.order_shortfall, best_execution.ORDER_SHORTFALL_SQL),
     "venue_best_execution": (jobs.venue_best_execution, best_execution.VENUE_BEST_EXECUTION_SQL),
@@ -73,6 +74,38 @@ def test_home_market_and_standing_mid_by_hand(spark):
     assert (day.num_seconds, day.held_seconds, day.crossed_seconds) == (3, 6, 0)
 
 
+def test_bursts_end_after_more_than_the_quiet_time(spark):
+    """Made-up fills: 300 seconds apart still belong together, 301 do not, nor do other sides."""
+
+    def at(second, day=2):
+        return datetime(2026, 3, day, 9, second // 60, second % 60)
+
+    refdata = spark.createDataFrame([("I", "HOME")], "isin string, primary_mic string")
+    best = spark.createDataFrame(
+        [("I", "HOME", at(9), 99.0, 101.0), ("I", "HOME", at(300), 100.0, 102.0), ("I", "HOME", at(700), 99.5, 101.5)],
+        "isin string, venue string, time timestamp_ntz, best_bid double, best_ask double",
+    )
+    trades = spark.createDataFrame(
+        [("I", "HOME", at(10), 10, 101.0), ("I", "DARK", at(310), 30, 103.0), ("I", "HOME", at(611), 1, 100.0),
+         ("I", "HOME", at(310), -5, 100.0), ("I", "HOME", at(10, 3), 2, 100.0), ("I", "HOME", None, 2, 100.0),
+         ("I", "HOME", at(320), 0, 100.0), ("I", "HOME", at(330), 9, float("nan")), ("J", "DARK", at(10), 2, 100.0)],
+        "isin string, venue string, time timestamp_ntz, quantity long, price double",
+    )
+    rows = impact.burst_impact(trades, best, refdata).orderBy("side", "start_time").collect()
+    found = [(r.side, r.start_time, r.end_time, r.num_fills, r.quantity, r.avg_price) for r in rows]
+    assert found == [
+        (1, at(10), at(310), 2, 40, 102.5),
+        (1, at(611), at(611), 1, 1, 100.0),
+        (1, at(10, 3), at(10, 3), 1, 2, 100.0),
+        (2, at(310), at(310), 1, 5, 100.0),
+    ]
+    assert [(r.before_mid, r.end_mid, r.later_mid) for r in rows] == [
+        (100.0, 101.0, 101.0), (101.0, 101.0, 100.5), (None, None, None), (101.0, 101.0, 101.0),
+    ]
+    assert (rows[0].impact_bps, rows[0].lasting_bps, rows[2].impact_bps) == (100.0, 100.0, None)
+    assert math.isclose(rows[1].lasting_bps, -49.50495)
+
+
 FORMAT = "dd/MM/yyyy HH:mm:ss.SSSSSSSSS"
 
 

@@ -1,6 +1,8 @@
 """Sketch-based estimates stay within 5% of the exact counts and never count repeats."""
 
 import os
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from compare import duckdb_over
 from fillscope import jobs
 from fillscope.operators import profile
 from fillscope.operators.seconds import rounded_second_sql
+from fillscope.plans import diagnostics, quality
 
 
 def _within(estimate, exact, tolerance=0.05):
@@ -56,6 +59,29 @@ def test_trade_seconds_estimate_per_key(spark, data_root, folder):
     assert all(_within(got[k], exact[k]) for k in exact)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_slippage_quantiles_have_nearly_the_right_rank(spark, data_root, folder):
+    """Among all scored fills of a venue and date, and of a venue, sorted."""
+    path = os.path.join(data_root, folder)
+    values = defaultdict(list)
+    scored = duckdb_over(path).execute(
+        f"""SELECT venue, CAST(tradetime AS DATE), slippage FROM ({quality.OWN_SECOND_SLIPPAGE_SQL})
+        WHERE isfinite(slippage) ORDER BY slippage"""
+    )
+    for venue, date, slippage in scored.fetchall():
+        values[venue, date].append(slippage)
+        values[venue, None].append(slippage)
+    found = {(r.venue, r.date): r for r in jobs.slippage_quantiles(spark, path).collect()}
+    assert found.keys() == values.keys() and len(found) > 1
+    for key, row in found.items():
+        ordered = values[key]
+        assert row.scored_rows == len(ordered)
+        for name, rank in diagnostics.QUANTILES.items():
+            slack = 0.01 * len(ordered) + 1
+            low, high = bisect_left(ordered, row[name]), bisect_right(ordered, row[name])
+            assert low < high and low - slack <= rank * len(ordered) <= high + slack, (key, name)
+
+
 def test_large_cardinality_estimate(spark):
     """Beyond the exact range of the sketch the error stays within bounds."""
     df = spark.range(0, 2_000_000).select(

@@ -32,6 +32,8 @@ REPORT_JOBS = [
     jobs.off_market_fills,
     jobs.consolidated_quotes,
     jobs.market_lead_lag,
+    jobs.burst_impact,
+    jobs.slippage_quantiles,
     jobs.daily_profit,
     jobs.self_crossing_fills,
 ]
