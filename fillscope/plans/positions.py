@@ -121,31 +121,52 @@ def last_before(rows: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame
     return found.where("_asked").drop("_asked")
 
 
+def meeting_opposite(fills: DataFrame, group: list[str], span: int) -> DataFrame:
+    """Fills with a fill of the other sign in their ``group`` at most ``span`` before or after ``_at``.
+
+    The last opposite fill before each and the first one after it are found in one sort by time.
+    """
+    over = f"OVER (PARTITION BY {', '.join(group)} ORDER BY _at)"
+
+    def next_to(sign: str) -> tuple[Column, Column]:
+        of_sign = f"CASE WHEN quantity {sign} 0 THEN _at END"
+        return F.expr(f"lag({of_sign}) IGNORE NULLS {over}"), F.expr(f"lead({of_sign}) IGNORE NULLS {over}")
+
+    sells = F.col("quantity") < 0
+    before, after = (F.when(sells, buy).otherwise(sell) for buy, sell in zip(next_to(">"), next_to("<")))
+    met = fills.select("*", before.alias("_before"), after.alias("_after"))
+    close = (F.col("_at") - F.col("_before") <= span) | (F.col("_after") - F.col("_at") <= span)
+    return met.where(close).drop("_before", "_after")
+
+
 def self_crossing_fills(fills: DataFrame, seconds: int = 1) -> DataFrame:
     """Continuous fills that meet an opposite one of the same instrument, venue and price in time.
 
     At most ``seconds`` lie between the two. Counts come from running totals at both ends of a fill's
     time span, so a burst of fills costs no pairs. Fills are grouped by stretches of time that overlap
     by the span, so a busy instrument is spread over many tasks and midnight is no boundary.
+    Only fills that meet an opposite one are counted: meeting is mutual, so the others add to no count.
     """
     band = ["isin", "venue", "price", "_band"]
     columns = ["trade_id", "order_id", "isin", "venue", "tradetime", "quantity", "price"]
-    # Adding zero turns -0.0 into 0.0.
     usable = usable_fills(in_phase(fills, CONTINUOUS_TRADING)).where("venue IS NOT NULL").select(*columns)
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("tradetime"))
     timed = usable.withColumn("_at", micros)
     span, width = seconds * 1_000_000, max(BAND_SECONDS, 2 * seconds) * 1_000_000
     near = F.array_distinct(F.array(*[F.floor((F.col("_at") + d) / width) for d in (-span, 0, span)]))
     own = F.col("_band") == F.floor(F.col("_at") / width)
-    placed = timed.withColumn("_band", F.explode(near)).withColumn("_own", own)
+    placed = meeting_opposite(timed.withColumn("_band", F.explode(near)), band, span).withColumn("_own", own)
     # Each fill asks for the totals before its span (-1) and up to its end (1), and counts itself (0).
     steps = F.when(F.col("_own"), F.array(F.lit(-1), F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     events = placed.withColumn("_step", F.explode(steps)).withColumn("_when", F.col("_at") + F.col("_step") * span)
     sells = F.col("quantity") < 0
+    # One order serves the totals and the earlier neighbour, so that events are sorted once for both.
+    forward = Window.partitionBy(*band).orderBy("_when", "_step")
+    backward = Window.partitionBy(*band).orderBy(F.desc("_when"))
 
     def total(of_sells: bool, value: Column) -> Column:
         counted = (F.col("_step") == 0) & (sells == of_sells)
-        so_far = Window.partitionBy(*band).orderBy("_when", "_step").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = forward.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(F.when(counted, value).otherwise(0)).over(so_far)
 
     def nearest(of_sells: bool, later: bool) -> Column:
@@ -155,8 +176,7 @@ def self_crossing_fills(fills: DataFrame, seconds: int = 1) -> DataFrame:
         entry = F.struct(
             (-sign * F.col("_at")).alias("at"), F.col("trade_id").isNull().alias("unnamed"), F.col("trade_id").alias("id")
         )
-        order = F.desc("_when") if later else F.asc("_when")
-        reached = Window.partitionBy(*band).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        reached = (backward if later else forward).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         best = F.min(F.when(counted, entry)).over(reached)
         return F.when(best.isNotNull(), F.struct(
             (F.lit(sign) * F.col("_at") + best["at"]).alias("distance"), best["unnamed"].alias("unnamed"), best["id"].alias("id")
@@ -168,7 +188,7 @@ def self_crossing_fills(fills: DataFrame, seconds: int = 1) -> DataFrame:
     size = F.abs("quantity")
     marked = events.select(
         "*", opposite(lambda s: total(s, F.lit(1))).alias("_n"), opposite(lambda s: total(s, size)).alias("_size"),
-        F.least(opposite(lambda s: nearest(s, False)), opposite(lambda s: nearest(s, True))).alias("_near"),
+        F.least(opposite(lambda s: nearest(s, False)), opposite(lambda s: nearest(s, True)))["id"].alias("_near"),
     )
 
     def at(step: int, c: str) -> Column:
@@ -176,7 +196,7 @@ def self_crossing_fills(fills: DataFrame, seconds: int = 1) -> DataFrame:
 
     found = marked.where("_own").groupBy(*band, "trade_id", "order_id", "tradetime", "quantity").agg(
         (at(1, "_n") - at(-1, "_n")).alias("crossing_fills"), (at(1, "_size") - at(-1, "_size")).alias("crossing_quantity"),
-        at(0, "_near")["id"].alias("nearest_trade_id"),
+        at(0, "_near").alias("nearest_trade_id"),
     )
     return found.where("crossing_fills > 0").select(*columns, "crossing_fills", "crossing_quantity", "nearest_trade_id")
 

@@ -70,3 +70,18 @@ def test_bad_ticks_are_found_whatever_the_segments(spark, data_root, scratch, se
     con.execute(f"CREATE VIEW marketdata AS SELECT * FROM read_parquet('{scratch}/marketdata.parquet/*.parquet')")
     assert bad.count() > 300 and kept.count() + bad.count() == continuous.distinct().count()
     assert_same_rows(kept, con, ticks.CLEAN_QUOTES_SQL)
+
+
+def test_only_fills_that_meet_an_opposite_one_are_counted(spark):
+    """Made-up fills; those without an opposite one in time must not reach the counting, whose rows are many per fill."""
+    fills = [(1, 0, 5), (2, 10, -5), (3, 21, 5), (4, 40, 1), (5, 41, 1), (6, 60, -1), (7, 60, -1), (8, 60, 2), (9, 71, -3)]
+    df = spark.createDataFrame([("I", *f) for f in fills], "isin string, trade_id long, _at long, quantity long")
+    assert {r.trade_id for r in positions.meeting_opposite(df, ["isin"], 10).collect()} == {1, 2, 6, 7, 8}
+    seconds = [(i, None, "I", "M", at(s), q, 1.0, validation.CONTINUOUS_TRADING) for i, s, q in fills]
+    named = "trade_id long, order_id long, isin string, venue string, tradetime timestamp_ntz, quantity long, price double, phase string"
+    crossing = positions.self_crossing_fills(spark.createDataFrame(seconds, named), seconds=10)
+    plan = crossing._jdf.queryExecution().optimizedPlan().toString()
+    # Read from the top: events are made of the fills found here, and these are found in stretches of time.
+    assert plan.index("Generate explode(") < plan.index(" lead(") < plan.rindex("Generate explode(")
+    found = {r.trade_id: (r.crossing_fills, r.crossing_quantity, r.nearest_trade_id) for r in crossing.collect()}
+    assert found == {1: (1, 5, 2), 2: (1, 5, 1), 6: (1, 2, 8), 7: (1, 2, 8), 8: (2, 2, 6)}
