@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillscope.functions import as_wall_clock, calendar_date
-from fillscope.operators.coverage import traded_keys
 from fillscope.operators.seconds import quote_seconds
 from fillscope.plans.quality import keyed_quotes, score_own_second, score_trades, timed_trades
 from fillscope.session import run_dir
@@ -149,8 +148,8 @@ def own_second_slippage_stream(
     quotes = land_quote_seconds(spark, tables_dir, work, max_files_per_trigger)
     trades = land_trades(spark, tables_dir, work, max_files_per_trigger)
 
-    def score(fills: DataFrame, seconds: DataFrame) -> DataFrame:
-        return score_own_second(fills, seconds, scored=traded_keys(fills))
+    def score(fills: DataFrame, seconds: DataFrame, scored: DataFrame) -> DataFrame:
+        return score_own_second(fills, seconds, scored=scored)
 
     return current_scores(spark, work, quotes, trades, score, reach=0)
 
@@ -168,9 +167,9 @@ def _quality_stream(
     trades = land_trades(spark, tables_dir, work, max_files_per_trigger)
     refdata = read_named_table(spark, tables_dir, REFDATA)
 
-    def score(fills: DataFrame, seconds: DataFrame) -> DataFrame:
+    def score(fills: DataFrame, seconds: DataFrame, scored: DataFrame) -> DataFrame:
         base = [c for c in fills.columns if c != "time"]
-        return score_trades(fills, seconds, refdata, base, neighbours, scored=traded_keys(fills))
+        return score_trades(fills, seconds, refdata, base, neighbours, scored=scored)
 
     reach = 1 if neighbours == "exact" else None
     return current_scores(spark, work, quotes, trades, score, reach)

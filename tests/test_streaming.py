@@ -123,6 +123,19 @@ def test_a_run_scores_only_what_new_rows_can_change(spark, streamed_tables, scra
         assert all(abs((r.time - fill.time).total_seconds()) <= 1 for r in revised)
 
 
+@pytest.mark.parametrize("name", ["own_second_slippage_stream", "execution_quality_exact_stream"])
+def test_quote_seconds_without_fills_are_not_revised(spark, streamed_tables, scratch, name):
+    """Quotes outnumber fills by far; only seconds that hold a fill are kept as touched, in any run."""
+    tables, rest, src = streamed_tables
+    work = os.path.join(scratch, "work")
+    _run_twice(STREAM_CASES[name][0], spark, tables, rest, work)
+    unit = ["isin", "venue", "time"]
+    revised, fills = (spark.read.parquet(os.path.join(work, f)).select(BATCH_ID, *unit) for f in ("revised", "trades"))
+    assert revised.count() > 0
+    assert revised.select(*unit).exceptAll(revised.select(*unit).distinct()).count() > 0  # late quotes revise earlier fills
+    assert revised.select(*unit).subtract(fills.select(*unit)).count() == 0
+
+
 def test_stream_reads_a_single_table_file(spark, data_root, scratch):
     """A table stored as one file streams as one batch and gives the batch result."""
     folder = os.path.join(data_root, "sf0.001")
